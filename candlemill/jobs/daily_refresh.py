@@ -1,7 +1,7 @@
 """The whole day's work as one job: ingest, features, training, predictions and forecasts."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from datetime import date
 from functools import reduce
@@ -32,7 +32,7 @@ class DailyRefresh:
 
     feed: DataFrame
     store: BarStore
-    symbols: DataFrame | Iterable[str]
+    symbols: ingest.Symbols
     today: date
     cutoff: date
     work_dir: str

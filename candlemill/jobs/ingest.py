@@ -20,6 +20,9 @@ from candlemill.sources.files import scan_json, write_json
 
 logger = logging.getLogger(__name__)
 
+# A watchlist table with a ``symbol`` column, or a plain list.
+Symbols = DataFrame | Iterable[str]
+
 INSERTED_SCHEMA = "symbol string, inserted bigint"
 REJECTED_SCHEMA = "file_id bigint, line_number int, reason string, line string"
 
@@ -48,14 +51,14 @@ def load_history(downloads: DataFrame, store: BarStore, report_dir: str) -> Data
 def incremental_ingest(
     feed: DataFrame,
     store: BarStore,
-    symbols: DataFrame | Iterable[str],
+    symbols: Symbols,
     today: date,
     report_dir: str,
 ) -> DataFrame:
     """Append each symbol's quotes after its last stored date, and return the appended rows.
 
-    ``symbols`` is a watchlist table or a plain list. If the store is empty or absent, they get
-    their whole history. ``inserted_on`` reads the report that the run leaves in ``report_dir``.
+    If the store is empty or absent, every symbol gets its whole history. ``inserted_on`` reads the
+    report that the run leaves in ``report_dir``.
     """
     if not isinstance(symbols, DataFrame):
         symbols = store.spark.createDataFrame([[symbol] for symbol in symbols], "symbol string")
@@ -69,7 +72,7 @@ def incremental_ingest(
 def scheduled_ingest(
     feed: DataFrame,
     store: BarStore,
-    symbols: DataFrame | Iterable[str],
+    symbols: Symbols,
     run_time: datetime,
     report_dir: str,
 ) -> DataFrame:

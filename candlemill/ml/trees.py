@@ -28,7 +28,7 @@ from candlemill.schemas import BAR_KEY
 logger = logging.getLogger(__name__)
 
 # A fit makes a pass per tree level, so tiny tasks cost more in scheduling than they save.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _CONCURRENT_FITS = 6
 

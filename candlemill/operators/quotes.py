@@ -1,9 +1,11 @@
 """The vendor's quotes: live feed rows and downloaded history files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import is_midnight, parse_date
+from candlemill.functions.dates import exchange_time, is_midnight, parse_date
 from candlemill.functions.numbers import parse_decimal, parse_integer
 from candlemill.operators.bars import bar_values, rename_columns
 from candlemill.operators.hot_keys import (
@@ -71,6 +73,13 @@ def quote_revisions(feed: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFram
     )
 
 
+def versions_at(revisions: DataFrame, moment: datetime) -> DataFrame:
+    """The one row of ``quote_revisions`` per bar that held at a moment, if any had landed."""
+    then = exchange_time(moment)
+    still_held = F.col("valid_to").isNull() | (F.col("valid_to") > then)
+    return revisions.where((F.col("valid_from") <= then) & still_held)
+
+
 def download_lines(files: DataFrame) -> DataFrame:
     """Split history downloads into lines, with the text of each field under its header name.
 

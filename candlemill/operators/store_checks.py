@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import named
 from candlemill.functions.dates import format_date, parse_date
-from candlemill.functions.numbers import is_finite
+from candlemill.functions.numbers import is_finite, is_positive
 from candlemill.operators.bars import history_window, usable_rows
 from candlemill.operators.features import WARM_UP_BARS
 from candlemill.operators.ingest import side_by_side
@@ -108,6 +108,41 @@ def session_gaps(stored: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return gaps.select("symbol", "first_missing", "last_missing", length.alias("sessions"))
 
 
+def misspelled_symbols(stored: DataFrame) -> DataFrame:
+    """Symbols that differ only in case or padding from one with more rows, which is ``likely``.
+
+    Symbols compare exactly everywhere, so these rows are missing from the likely symbol's history.
+    """
+    spellings = (
+        stored.where(F.col("symbol").isNotNull())
+        .groupBy("symbol")
+        .agg(F.count("*").alias("stored_rows"))
+        .withColumn("plain", F.upper(F.trim("symbol")))
+    )
+    usual = newest(spellings, ["plain"], "stored_rows", "symbol").select(
+        "plain", F.col("symbol").alias("likely"), F.col("stored_rows").alias("likely_rows")
+    )
+    return spellings.join(usual, "plain").where(F.col("symbol") != F.col("likely")).drop("plain")
+
+
+def price_spikes(bars: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Closes that lie above, or below, both neighbouring closes by at least a factor.
+
+    A split or a crash moves the price for good; one that comes straight back is a slipped digit.
+    """
+    history, close = history_window(), F.col("close")
+    framed = bars.where(is_positive(close)).select(
+        *BAR_KEY,
+        F.lag(close).over(history).alias("previous_close"),
+        close,
+        F.lead(close).over(history).alias("next_close"),
+    )
+    before, after = F.col("previous_close"), F.col("next_close")
+    too_high = (close >= before * factor) & (close >= after * factor)
+    too_low = (close * factor <= before) & (close * factor <= after)
+    return framed.where(too_high | too_low)
+
+
 def estimated_coverage(stored: DataFrame) -> DataFrame:
     """Stored rows and estimated distinct symbols and bars per month, per year and in ``all``.
 

@@ -1,16 +1,18 @@
 """Looking after the bar store."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.jobs import upkeep
-from candlemill.operators import bars, store_checks
+from candlemill.operators import bars, quotes, store_checks
 from candlemill.plans.inputs import CUTOFF, TODAY, Inputs
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.sources.scratch import scratch_folder
 
+PAST_RUN = datetime(2024, 4, 1, 8, 43)
+
 
 def compact_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store with one typed row per bar, counting the versions that each replaces."""
@@ -55,6 +57,22 @@ def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.record_revisions(feed, scratch_folder(spark, "revisions"))
 
 
+def bars_as_known_then(spark: SparkSession, data_dir: str, then: datetime = PAST_RUN) -> DataFrame:
+    """The quoted bars as a past run saw them, and whether each has been revised since."""
+    known = quotes.versions_at(quote_revision_history(spark, data_dir), then)
+    return known.select(*BAR_KEY, "version", *BAR_VALUES, F.isnotnull("valid_to").alias("revised"))
+
+
+def misspelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored symbols that are probably another one in the wrong case or with stray spaces."""
+    return store_checks.misspelled_symbols(Inputs(spark, data_dir).table("stored_bars"))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes five times above or below both their neighbours, which poison 20 feature rows each."""
+    return store_checks.price_spikes(Inputs(spark, data_dir).bars())
+
+
 def approx_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many symbols and distinct bars the store holds per month, per year and in all."""
     return store_checks.estimated_coverage(Inputs(spark, data_dir).table("stored_bars"))

@@ -89,3 +89,25 @@ SELECT symbol, date, (row_number() OVER bar)::INT AS version, {VALUES},
        fetched_at AS valid_from, lead(fetched_at) OVER bar AS valid_to
 FROM starts WINDOW bar AS (PARTITION BY symbol, date ORDER BY n)
 """
+
+BARS_AS_KNOWN_THEN = f"""
+SELECT symbol, date, version, {VALUES}, valid_to IS NOT NULL AS revised
+FROM ({QUOTE_REVISION_HISTORY}) WHERE valid_from <= TIMESTAMP '2024-04-01 08:43:00'
+QUALIFY version = max(version) OVER (PARTITION BY symbol, date)
+"""
+
+MISSPELLED_SYMBOLS = """
+SELECT *, first(symbol) OVER alike AS likely, first(stored_rows) OVER alike AS likely_rows
+FROM (SELECT symbol, count(*) AS stored_rows FROM stored_bars GROUP BY symbol)
+WINDOW alike AS (PARTITION BY upper(trim(symbol, ' ')) ORDER BY stored_rows DESC, symbol DESC)
+QUALIFY symbol <> likely
+"""
+
+PRICE_SPIKES = f"""{INPUTS}
+SELECT symbol, date, lag(close) OVER history AS previous_close, close,
+       lead(close) OVER history AS next_close
+FROM bars WHERE isfinite(close) AND close > 0 {HISTORY}
+QUALIFY previous_close + next_close IS NOT NULL
+    AND (close >= 5 * greatest(previous_close, next_close)
+         OR 5 * close <= least(previous_close, next_close))
+"""
