@@ -22,16 +22,15 @@ def read_export(spark: SparkSession, feature_dir: str, infer_types: bool = False
     """Read a feature export.
 
     Inferring types costs a second pass, but accepts other column orders and extra columns. Known
-    columns get their usual types either way, so that a model sees the same 32-bit values.
+    columns keep their declared types, so that a symbol like ``0700`` does not become a number.
     """
-    features = scan_csv(spark, feature_dir, None if infer_types else FEATURE_SCHEMA)
+    schema = StructType.fromDDL(FEATURE_SCHEMA)
     if infer_types:
-        types = {field.name: field.dataType for field in StructType.fromDDL(FEATURE_SCHEMA)}
-        features = features.withColumns(
-            {name: F.col(name).cast(types[name]) for name in features.columns if name in types}
-        )
+        known = {field.name: field for field in schema}
+        inferred = scan_csv(spark, feature_dir).schema
+        schema = StructType([known.get(field.name, field) for field in inferred])
     # CSV reads an empty text as null, and no exported symbol is null.
-    return features.fillna({"symbol": ""})
+    return scan_csv(spark, feature_dir, schema).fillna({"symbol": ""})
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:

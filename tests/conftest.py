@@ -3,6 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from candlemill.ml.saved_models import save_model
+from candlemill.ml.trees import fit_gbt
+from candlemill.operators.features import time_split
+from candlemill.plans.inputs import CUTOFF, Inputs
+from candlemill.sources.scratch import materialize
+from tests.support.models import SMALL
 from tests.support.odd_tables import write_with_odd_rows
 from tests.support.spark import start_session
 from tests.support.sql import connect
@@ -33,6 +39,26 @@ def sql(tables):
     return connect(tables)
 
 
+@pytest.fixture(scope="session")
+def features(spark, tables):
+    """The training features of ``tables``."""
+    return materialize(Inputs(spark, tables).features())
+
+
+@pytest.fixture(scope="session")
+def model(features):
+    """A small boosted model of ``features``, fitted through the usual cutoff."""
+    return fit_gbt(time_split(features, CUTOFF)[0], settings=SMALL)
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, model, tmp_path_factory):
+    """Where ``model`` is saved."""
+    path = str(tmp_path_factory.mktemp("model"))
+    save_model(spark, model, path)
+    return path
+
+
 @pytest.fixture
 def folder(tmp_path):
     """Makes paths below a new temporary folder."""

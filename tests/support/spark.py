@@ -1,5 +1,6 @@
 """The test session, and small DataFrames."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -33,6 +34,19 @@ def start_session(shared_folder):
     return spark
 
 
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples."""
     fields = StructType.fromDDL(schema)
