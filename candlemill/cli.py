@@ -86,7 +86,9 @@ def _store(spark: SparkSession, args: Arguments) -> BarStore:
     return BarStore(spark, args.store, args.store_format, options)
 
 
-def _load_sources(spark: SparkSession, args: Arguments) -> tuple[DataFrame, BarStore, ingest.Symbols]:
+def _load_sources(
+    spark: SparkSession, args: Arguments
+) -> tuple[DataFrame, BarStore, ingest.Symbols]:
     if bool(args.symbols) == bool(args.watchlist):
         raise ValueError("Give either --symbols or --watchlist")
     symbols = args.symbols or spark.read.schema(schemas.WATCHLIST).parquet(args.watchlist)

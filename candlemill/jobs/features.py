@@ -8,9 +8,11 @@ from candlemill.operators.bars import current_bars
 from candlemill.operators.features import FEATURE_SCHEMA, reached_features, training_features
 from candlemill.operators.ingest import overlay_quotes
 from candlemill.operators.quotes import current_quotes
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.files import scan_csv, write_csv
 from candlemill.sources.keyed_table import KeyedTable
+from candlemill.sources.scratch import materialize
 
 
 def export_features(store: BarStore, output_dir: str, single_file: bool = False) -> None:
@@ -44,12 +46,15 @@ def rebuild_features(table: KeyedTable, store: BarStore) -> None:
 
 
 def refresh_features(table: KeyedTable, store: BarStore, feed: DataFrame) -> DataFrame:
-    """Update the table built from a store for quotes that add or change bars.
+    """Bring quotes that add or change bars into a store and the feature table built from it.
 
-    Only the histories of quoted symbols are recomputed, and only the rows that a change reaches
-    are written. They are returned as read back.
+    Only the feature rows that a change reaches are written; they are returned as read back. The
+    store is updated last, so after a stop the next run still finds the changes.
     """
     quotes = current_quotes(feed)
     symbols = quotes.select("symbol").distinct()
     bars = current_bars(store.read()).join(symbols, "symbol", "left_semi")
-    return table.upsert(reached_features(overlay_quotes(bars, quotes), F.col("changed")))
+    reached = materialize(reached_features(overlay_quotes(bars, quotes), F.col("changed")))
+    replaced = table.upsert(reached)
+    store.append(quotes.join(reached.where("changed"), list(BAR_KEY), "left_semi"))
+    return replaced

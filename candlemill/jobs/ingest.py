@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import exchange_time
 from candlemill.functions.numbers import is_finite
 from candlemill.operators import ingest, quotes
-from candlemill.operators.bars import current_bars, usable_rows
+from candlemill.operators.bars import usable_rows
 from candlemill.operators.keyed import newest
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.sources import folders
@@ -107,7 +107,7 @@ def merge_corrections(feed: DataFrame, store: BarStore) -> Merge:
     """
     last_id = store.last_id()
     priced = quotes.current_quotes(feed).where(is_finite("close"))
-    store.append(ingest.changed_quotes(priced, current_bars(store.read(missing_ok=True))))
+    store.append(ingest.changed_quotes(priced, store.read(missing_ok=True)))
 
     stored = usable_rows(store.read(missing_ok=True))
     merged = newest(stored, BAR_KEY, "bar_id", totals=[F.min("bar_id").alias("first_id")])

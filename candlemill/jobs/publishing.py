@@ -44,11 +44,11 @@ def publish_predictions(
     The model gets the features it was trained on. Without ``as_trained`` it gets the
     ``serving_features`` instead, which need no older bars but give the lags another meaning.
     """
-    bars = current_bars(store.read())
+    stored = store.read()
     if as_trained:
-        features = scoring_period(training_features(bars), cutoff)
+        features = scoring_period(training_features(current_bars(stored)), cutoff)
     else:
-        features = serving_features(bars, cutoff)
+        features = serving_features(current_bars(scoring_period(stored, cutoff)), cutoff)
     publish_scores(features, model_dir, output_dir, formatted)
 
 

@@ -163,7 +163,7 @@ def evaluate(model: Model, test: DataFrame) -> Evaluation:
 
 
 def require_test_rows(test: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> None:
-    """Fail before a costly fit if there will be nothing to judge the model on."""
+    """Fail before a costly fit if there will be nothing to test the model on."""
     if complete_rows(test, inputs).isEmpty():
         raise ValueError("The test set is empty: no row after the cutoff has all inputs")
 
@@ -175,7 +175,7 @@ def train_and_evaluate(
     settings: TreeSettings = TreeSettings(),
     inputs: Sequence[str] = MODEL_INPUTS,
 ) -> Evaluation:
-    """Fit one of ``ALGORITHMS`` on the rows through the cutoff and judge it on the later ones."""
+    """Fit one of ``ALGORITHMS`` on the rows through the cutoff and test it on the later ones."""
     inputs = select_features(features, inputs)
     train, test = time_split(features, cutoff)
     require_test_rows(test, inputs)

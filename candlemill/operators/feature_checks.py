@@ -62,28 +62,29 @@ def feature_drift(features: DataFrame, cutoff: date) -> DataFrame:
 
     Trees cannot extrapolate, so those rows get the estimate of the nearest range they know.
     """
-    is_test, by_symbol = F.col("date") > cutoff, Window.partitionBy("symbol")
-    ranges, figures = {}, {}
-    for name in MODEL_INPUTS:
-        value = F.col(name).cast("double")
-        trained, tested = F.when(~is_test, value), F.when(is_test, value)
-        ranges[f"least_{name}"] = F.min(trained).over(by_symbol)
-        ranges[f"most_{name}"] = F.max(trained).over(by_symbol)
-        least, most = F.col(f"least_{name}"), F.col(f"most_{name}")
-        figures[name] = F.struct(
-            F.min(least).alias("train_min"),
-            F.max(most).alias("train_max"),
-            F.avg(trained).alias("train_mean"),
-            F.avg(tested).alias("test_mean"),
-            F.count_if(is_test).alias("test_rows"),
-            F.count_if(F.greatest(least - tested, tested - most) > _DRIFT_MARGIN).alias(
-                "outside_rows"
-            ),
+    is_train, by_symbol = F.col("date") <= cutoff, Window.partitionBy("symbol")
+    summaries = {"train_min": F.min, "train_max": F.max, "train_mean": F.avg}
+    trained = {
+        f"{figure}_{name}": summary(F.when(is_train, F.col(name).cast("double"))).over(by_symbol)
+        for name in MODEL_INPUTS
+        for figure, summary in summaries.items()
+    }
+    per_input = {
+        name: {"value": F.col(name).cast("double")} | {key: f"{key}_{name}" for key in summaries}
+        for name in MODEL_INPUTS
+    }
+    tested = past_warm_up(features).withColumns(trained).where(~is_train)
+    value = F.col("value")
+    excess = F.greatest(F.col("train_min") - value, value - F.col("train_max"))
+    return (
+        tested.select("symbol", stacked("feature", per_input))
+        .where(F.col("train_mean").isNotNull())
+        .groupBy("symbol", "feature", *summaries)
+        .agg(
+            F.avg(value).alias("test_mean"),
+            F.count("*").alias("test_rows"),
+            F.count_if(excess > _DRIFT_MARGIN).alias("outside_rows"),
         )
-    per_symbol = past_warm_up(features).withColumns(ranges).groupBy("symbol").agg(*named(figures))
-    per_feature = per_symbol.unpivot("symbol", list(MODEL_INPUTS), "feature", "figures")
-    return per_feature.select("symbol", "feature", "figures.*").dropna(
-        subset=["train_mean", "test_mean"]
     )
 
 

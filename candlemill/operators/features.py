@@ -7,7 +7,7 @@ days. All of them come from one sort of each symbol's history.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of_week, month_of_year
@@ -85,8 +85,8 @@ def lag_differences(bars: DataFrame, offsets: Sequence[int] = LAG_OFFSETS) -> Da
 
 
 def scoring_period(rows: DataFrame, after: date) -> DataFrame:
-    """The rows dated strictly after a day."""
-    return rows.where(F.col("date") > after)
+    """The rows dated strictly after a day. On stored date text, the scan itself can skip files."""
+    return rows.where(F.col("date") > after.isoformat())
 
 
 def time_split(rows: DataFrame, cutoff: date, on: str = "date") -> tuple[DataFrame, DataFrame]:
@@ -123,10 +123,25 @@ def serving_features(bars: DataFrame, after: date) -> DataFrame:
     return lag_differences(moving_averages(recent))
 
 
+def history_around(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each changed symbol's bars from its first change on, and the few before that they draw on.
+
+    Older bars are dropped in the task that reads them, so however long the histories are, the
+    shuffle is about the size of the changes. A bar may still come in several versions.
+    """
+    day, first_change = F.col("date"), F.col("_first_change")
+    firsts = changes.groupBy("symbol").agg(F.min(day).alias("_first_change"))
+    touched = bars.join(firsts, "symbol")
+    bars_back = F.dense_rank().over(Window.partitionBy("symbol").orderBy(day.desc()))
+    lead_in = touched.where(day < first_change).withColumn("_back", bars_back)
+    lead_in = lead_in.where(F.col("_back") <= REACH_BARS).drop("_back")
+    return touched.where(day >= first_change).union(lead_in).drop("_first_change")
+
+
 def reached_features(bars: DataFrame, changed: Column) -> DataFrame:
     """The training features of the changed bars and of the later bars that draw on them.
 
-    ``bars`` must hold the whole history of every symbol with a change.
+    ``bars`` must hold at least the ``history_around`` the changes.
     """
     reached = F.bool_or(changed).over(history_window().rowsBetween(-REACH_BARS, 0))
     features = training_features(bars).withColumn("_reached", reached)

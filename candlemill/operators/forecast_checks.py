@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import is_finite
 from candlemill.functions.statistics import mae, quantiles, rmse
 from candlemill.operators.hot_keys import HOT_GROUP_ROWS, OrderedGroups, greatest_before
-from candlemill.operators.keyed import newest, with_usable_key, within_range_of
+from candlemill.operators.keyed import newest, with_usable_key
 from candlemill.operators.quotes import normalize_quotes
 from candlemill.schemas import BAR_KEY
 
@@ -33,16 +33,11 @@ def latest_forecasts(log: DataFrame) -> DataFrame:
     return current_forecasts(log).join(origins, ["symbol", "origin_date"], "left_semi")
 
 
-def _with_real_close(forecasts: DataFrame, bars: DataFrame, how: str) -> DataFrame:
-    closes = within_range_of(bars, forecasts).select(*BAR_KEY, "close")
-    return forecasts.join(closes, list(BAR_KEY), how)
-
-
 def accuracy_by_horizon(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """Errors of current forecasts against sound bars of the very same day, by days ahead."""
     error = F.col("close") - F.col("predicted_close")
     return (
-        _with_real_close(forecasts, bars, "left")
+        forecasts.join(bars, list(BAR_KEY), "left")
         .groupBy(horizon())
         .agg(
             F.count("*").alias("forecasts"),
@@ -60,7 +55,7 @@ def interval_factors(forecasts: DataFrame, bars: DataFrame, coverage: float = 0.
     ratio = F.col("close") / F.col("predicted_close")
     factors = quantiles(ratio, [tail, 0.5, 1 - tail])
     return (
-        _with_real_close(forecasts, bars, "inner")
+        forecasts.join(bars, list(BAR_KEY))
         .where(F.col("predicted_close") > 0)
         .groupBy(horizon())
         .agg(

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import add_days
-from candlemill.operators.bars import bar_values, latest_date
-from candlemill.operators.keyed import with_usable_key, within_range_of
+from candlemill.operators.bars import bar_values, current_bars, latest_date
+from candlemill.operators.keyed import since_first_of, with_usable_key
 from candlemill.schemas import BAR_KEY
 
 
@@ -67,9 +67,14 @@ def inserted_count(appended: DataFrame) -> DataFrame:
 
 
 def not_stored(quotes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The quotes for whose symbol and date the store has no row."""
-    keys = within_range_of(with_usable_key(stored.select(*BAR_KEY)), quotes)
-    return quotes.join(keys.distinct(), list(BAR_KEY), "left_anti")
+    """The quotes for whose symbol and date the store has no row.
+
+    An anti join alone would always shuffle the store. Going through a semi join lets Spark take a
+    small batch of quotes to the store's files instead.
+    """
+    keys = with_usable_key(since_first_of(stored, quotes).select(*BAR_KEY)).distinct()
+    taken = keys.join(quotes, list(BAR_KEY), "left_semi")
+    return quotes.join(taken, list(BAR_KEY), "left_anti")
 
 
 def hole_filling_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -78,9 +83,10 @@ def hole_filling_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
     return missing.where(F.col("date") < F.col("last_date")).drop("last_date")
 
 
-def changed_quotes(quotes: DataFrame, bars: DataFrame) -> DataFrame:
+def changed_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
     """The quotes that would add a bar or change any of a bar's five values."""
-    known = within_range_of(bars, quotes).select(*BAR_KEY, bar_values().alias("stored"))
+    bars = current_bars(since_first_of(stored, quotes))
+    known = bars.select(*BAR_KEY, bar_values().alias("stored"))
     compared = quotes.join(known, list(BAR_KEY), "left")
     return compared.where(~bar_values().eqNullSafe(F.col("stored"))).drop("stored")
 

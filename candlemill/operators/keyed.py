@@ -67,11 +67,11 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def within_range_of(rows: DataFrame, other: DataFrame, column: str = "date") -> DataFrame:
-    """The rows whose ``column`` lies between the least and the greatest in ``other``.
+def since_first_of(rows: DataFrame, other: DataFrame, column: str = "date") -> DataFrame:
+    """The rows whose ``column`` is not before the earliest in ``other``.
 
-    Used before a join on that column, it changes no result, but years of history that cannot
-    match are dropped at the scan instead of being shuffled.
+    Used before a join on that column, it changes no result, but the bound reaches the scan, which
+    skips years of history that cannot match. Valid date text sorts like the dates it names.
     """
-    span = other.agg(F.struct(F.min(column).alias("first"), F.max(column).alias("last"))).scalar()
-    return rows.where(F.col(column).between(span["first"], span["last"]))
+    first = other.agg(F.min(column).cast(rows.schema[column].dataType))
+    return rows.where(F.col(column) >= first.scalar())

@@ -40,8 +40,10 @@ class ReportKind:
         return F.col(name) if name in self.numbers else F.lit(None).cast("double")
 
 
-PREDICTIONS = ReportKind("prediction", "predictions.json", ("date", "predicted_close", "real_close"))
-FORECASTS = ReportKind("forecast", "forecasts.json", ("date",), ("predicted_close",))
+PREDICTIONS = ReportKind(
+    "prediction", "predictions.json", texts=("date", "predicted_close", "real_close")
+)
+FORECASTS = ReportKind("forecast", "forecasts.json", texts=("date",), numbers=("predicted_close",))
 REPORT_KINDS = (PREDICTIONS, FORECASTS)
 
 

@@ -14,7 +14,7 @@ from candlemill.functions.dates import format_date
 from candlemill.functions.numbers import format_price, is_finite
 from candlemill.functions.statistics import error_metrics, quantiles, rmse
 from candlemill.operators.bars import history_window
-from candlemill.operators.keyed import newest, top_per_group, with_usable_key, within_range_of
+from candlemill.operators.keyed import newest, top_per_group, with_usable_key
 from candlemill.operators.market import TOLERANCE, with_previous_close
 from candlemill.operators.metrics import regression_metrics
 from candlemill.schemas import BAR_KEY
@@ -36,8 +36,7 @@ def current_scores(log: DataFrame) -> DataFrame:
 def attach_predictions(bars: DataFrame, scores: DataFrame) -> DataFrame:
     """Each score's ``model`` and ``predicted_close`` beside the bar or feature row it estimates."""
     estimates = scores.select(*SCORE_KEY, F.col("prediction").alias("predicted_close"))
-    joined = within_range_of(bars, scores).join(estimates, list(BAR_KEY))
-    return joined.select("model", *bars.columns, "predicted_close")
+    return bars.join(estimates, list(BAR_KEY)).select("model", *bars.columns, "predicted_close")
 
 
 def prediction_report(scored: DataFrame, formatted: bool = True) -> DataFrame:
@@ -106,8 +105,8 @@ def error_quantiles(scores: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 def best_models(scores: DataFrame) -> DataFrame:
     """Per symbol, the model with the least error on the days that all its models scored.
 
-    Errors are summed in date order, so models with equal predictions tie exactly and the smaller
-    name wins.
+    A symbol has at most one score per model and day, which bounds its window. Errors are summed in
+    date order, so models with equal predictions tie exactly and the smaller name wins.
     """
     by_symbol = Window.partitionBy("symbol")
     shared = (
@@ -150,7 +149,7 @@ def baseline_metrics(
 ) -> DataFrame:
     """Per symbol, how well the mean of so many preceding sound closes predicts the next one.
 
-    All lookbacks are judged on the same bars: those after the cutoff with history for the longest.
+    All lookbacks are measured on the same bars: those after the cutoff with history for the longest.
     """
     history, close = history_window(), F.col("close")
     guessed = bars.select(

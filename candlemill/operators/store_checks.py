@@ -30,9 +30,9 @@ def check_rows(stored: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Add to every stored row the first ``reason`` that makes it unfit for training, or null.
 
     Winners are matched by ``bar_id``, which is unique, so a key stored countless times does not
-    pile up in one task.
+    pile up in one task. They are nearly as many as the rows, so they are never broadcast.
     """
-    winners = stored.groupBy(*BAR_KEY).agg(F.max("bar_id").alias("bar_id"))
+    winners = stored.groupBy(*BAR_KEY).agg(F.max("bar_id").alias("bar_id")).hint("merge")
     rows = stored.join(winners.select("bar_id", F.lit(True).alias("_wins")), "bar_id", "left")
     rows = calendar.with_number(rows.withColumn("_day", parse_date("date")), "_day")
     low, high = F.col("low"), F.col("high")

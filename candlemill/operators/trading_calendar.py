@@ -20,11 +20,10 @@ class TradingCalendar:
 
     def __init__(self, trading_days: DataFrame):
         day = F.col("session_date")
-        years = sorted(
-            trading_days.groupBy(F.year(day).alias("year"))
-            .agg(F.count("*").alias("sessions"), F.min(day).alias("first"), F.max(day).alias("last"))
-            .collect()
+        per_year = trading_days.groupBy(F.year(day).alias("year")).agg(
+            F.count("*").alias("sessions"), F.min(day).alias("first"), F.max(day).alias("last")
         )
+        years = sorted(per_year.collect())
         self._first = years[0].first if years else date.max
         self._is_small = not years or (years[-1].last - self._first).days < _MAX_BROADCAST_DAYS
 
@@ -52,17 +51,14 @@ class TradingCalendar:
         The array is shorter near the calendar's end, and rows with no session left are dropped.
         """
         number, sessions = F.col("session_number"), F.col("sessions")
+        preceding = F.sequence(F.greatest(number - steps, F.lit(0)), number - 1)
         ahead = (
-            self._sessions.select(
-                "session_date",
-                F.explode(F.sequence(F.greatest(number - steps, F.lit(0)), number - 1)).alias(
-                    "session_number"
-                ),
-            )
+            self._sessions.withColumn("session_number", F.explode(preceding))
             .groupBy("session_number")
             .agg(F.sort_array(F.collect_list("session_date")).alias("sessions"))
             .join(self._sessions, "session_number", "left")
         )
+        # Closed days share the list of the session before them; number 0 stands before the first.
         eve = add_days(sessions[0], -1)
         days = F.sequence(F.coalesce("session_date", eve), eve)
         by_day = ahead.select(F.explode(days).alias("_day"), "sessions")

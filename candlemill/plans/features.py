@@ -20,7 +20,7 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Features from the bars after the cutoff alone: uncleaned, and with differences as lags."""
-    return features.serving_features(Inputs(spark, data_dir).bars(), cutoff)
+    return features.serving_features(Inputs(spark, data_dir).bars_after(cutoff), cutoff)
 
 
 def model_inputs(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -31,9 +31,10 @@ def model_inputs(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> D
 def refresh_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, update it for the vendor's quotes, and return the rows replaced."""
     inputs = Inputs(spark, data_dir)
+    store = inputs.working_store()
     table = jobs.feature_table(spark, scratch_folder(spark, "features"))
-    jobs.rebuild_features(table, inputs.store())
-    return jobs.refresh_features(table, inputs.store(), inputs.table("vendor_quotes"))
+    jobs.rebuild_features(table, store)
+    return jobs.refresh_features(table, store, inputs.table("vendor_quotes"))
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

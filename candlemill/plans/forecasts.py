@@ -8,7 +8,7 @@ from candlemill.functions.numbers import is_finite
 from candlemill.ml.forecasting import fit_recursive_model, recursive_forecast
 from candlemill.ml.trees import TreeSettings
 from candlemill.operators import forecast_checks, forecasts
-from candlemill.operators.features import scoring_period
+from candlemill.operators.bars import sound_bars
 from candlemill.operators.forecasts import FORECAST_DAYS, PathSettings
 from candlemill.plans.inputs import CUTOFF, Inputs
 from candlemill.schemas import BAR_KEY
@@ -48,7 +48,7 @@ def recursive_model_forecast(
 def history_with_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each symbol's real closes after the cutoff and its newest logged forecast, as two series."""
     inputs = Inputs(spark, data_dir)
-    history = scoring_period(inputs.bars(), cutoff).where(is_finite("close"))
+    history = inputs.bars_after(cutoff).where(is_finite("close"))
     newest = forecast_checks.latest_forecasts(inputs.table("forecast_log"))
     return forecasts.history_with_forecast(history, newest)
 
@@ -56,13 +56,15 @@ def history_with_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUT
 def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the logged forecasts missed the closes that followed, by days ahead."""
     inputs = Inputs(spark, data_dir)
-    return forecast_checks.accuracy_by_horizon(inputs.forecasts(), inputs.sound_bars())
+    logged = inputs.forecasts()
+    return forecast_checks.accuracy_by_horizon(logged, sound_bars(inputs.bars_for(logged)))
 
 
 def approx_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors that, going by past misses, turn a forecast into a 90% price range."""
     inputs = Inputs(spark, data_dir)
-    return forecast_checks.interval_factors(inputs.forecasts(), inputs.sound_bars())
+    logged = inputs.forecasts()
+    return forecast_checks.interval_factors(logged, sound_bars(inputs.bars_for(logged)))
 
 
 def forecast_instability(spark: SparkSession, data_dir: str) -> DataFrame:

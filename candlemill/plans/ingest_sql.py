@@ -67,7 +67,8 @@ def _morning_run(day: int) -> str:
     SELECT symbol, date, {VALUES}, {run_date}
     FROM (
         SELECT * FROM quote_versions
-        WHERE fetched_at <= {run_date} + TIME '08:43:00' AND symbol IN (SELECT symbol FROM watchlist)
+        WHERE fetched_at <= {run_date} + TIME '08:43:00'
+          AND symbol IN (SELECT symbol FROM watchlist)
         QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY quote_id DESC) = 1
     )
     LEFT JOIN (

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.bars import current_bars, sound_bars
-from candlemill.operators.features import training_features
+from candlemill.operators.features import scoring_period, training_features
 from candlemill.operators.forecast_checks import current_forecasts
+from candlemill.operators.keyed import since_first_of
 from candlemill.operators.quotes import current_quotes
 from candlemill.operators.scores import current_scores
 from candlemill.operators.trading_calendar import TradingCalendar
@@ -41,6 +42,14 @@ class Inputs:
         """The newest version of each stored bar."""
         return current_bars(self.table("stored_bars"))
 
+    def bars_after(self, day: date) -> DataFrame:
+        """The bars after a day, without reading the older part of the store."""
+        return current_bars(scoring_period(self.table("stored_bars"), day))
+
+    def bars_for(self, rows: DataFrame) -> DataFrame:
+        """The bars that are recent enough to match any of some dated rows."""
+        return current_bars(since_first_of(self.table("stored_bars"), rows))
+
     def sound_bars(self) -> DataFrame:
         """The bars whose close is a believable price."""
         return sound_bars(self.bars())

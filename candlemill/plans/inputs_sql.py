@@ -51,7 +51,9 @@ def features_of(bars: str) -> str:
     """The training features of a table of bars."""
     return f"""
         SELECT symbol, date, {VALUES}, {CALENDAR_FIELDS}, {MOVING_AVERAGES}, {LAG_LEVELS}
-        FROM (SELECT symbol, date, {ZERO_FILLED} FROM (SELECT symbol, date, {AS_FLOATS} FROM {bars}))
+        FROM (
+            SELECT symbol, date, {ZERO_FILLED} FROM (SELECT symbol, date, {AS_FLOATS} FROM {bars})
+        )
         {HISTORY}"""
 
 

@@ -3,8 +3,6 @@
 Steps that work with any model use the forest, which needs far fewer passes than boosting.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions import dates, numbers
@@ -32,7 +30,9 @@ def _tree_sizes(spark: SparkSession, model: Model) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def fit_gbt(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def fit_gbt(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Fit boosted trees on the training rows, and describe each tree."""
     train, _ = _split(spark, data_dir)
     return _tree_sizes(spark, trees.fit_gbt(train, settings=settings))

@@ -20,7 +20,8 @@ SELECT score_id, prediction, printf('%.3f', prediction)::DOUBLE AS rounded FROM
 """
 
 FORECAST_HORIZON = f"""{PRICE_PATHS}
-SELECT * REPLACE (date + step AS date) FROM (SELECT *, unnest(range(1, 11))::INT AS step FROM starts)
+SELECT * REPLACE (date + step AS date)
+FROM (SELECT *, unnest(range(1, 11))::INT AS step FROM starts)
 """
 
 FORECAST_WEEKDAYS = f"SELECT symbol, date, day_of_week FROM ({FORECAST_INPUTS})"

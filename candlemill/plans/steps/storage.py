@@ -8,8 +8,8 @@ from candlemill.functions import dates
 from candlemill.jobs import features as feature_jobs
 from candlemill.jobs import ingest as ingest_jobs
 from candlemill.operators import bars, ingest, quotes
-from candlemill.operators.scores import attach_predictions
 from candlemill.plans.inputs import TODAY, Inputs
+from candlemill.plans.scores import attach_predictions
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.sources import files, tables
 from candlemill.sources.bar_store import BarStore
@@ -96,8 +96,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the bars with their logged predictions as JSON, and read them back."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "history")
-    history = attach_predictions(inputs.bars(), inputs.scores())
+    history, folder = attach_predictions(spark, data_dir), scratch_folder(spark, "history")
     files.write_json(history, folder)
     return files.scan_json(spark, folder, history.schema)
 

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.numbers import is_positive
 from candlemill.operators.bars import history_window
-from candlemill.operators.features import FEATURE_COLUMNS, FEATURE_SCHEMA, reached_features
+from candlemill.operators.features import (
+    FEATURE_COLUMNS,
+    FEATURE_SCHEMA,
+    history_around,
+    reached_features,
+)
 from candlemill.operators.ingest import not_stored
 from candlemill.operators.keyed import newest, with_typed_date
 from candlemill.operators.quotes import current_quotes, first_quotes, normalize_quotes
@@ -108,9 +113,8 @@ class LiveFeatures(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         columns = [*BAR_KEY, "quote_id", *[F.col(name).cast("float") for name in BAR_VALUES]]
         quotes = normalize_quotes(batch).select(*columns)
-        stored = self._features.matching(quotes, ["symbol"]).select(
-            *columns, F.col("quote_id").alias("stored_id")
-        )
+        history = self._features.read_part(lambda rows: history_around(rows, quotes))
+        stored = history.select(*columns, F.col("quote_id").alias("stored_id"))
         versions = quotes.unionByName(stored, allowMissingColumns=True)
         bars = newest(versions, BAR_KEY, "quote_id", totals=[F.max("stored_id").alias("replaced")])
         changed = ~F.col("quote_id").eqNullSafe(F.col("replaced"))

@@ -7,7 +7,7 @@ from candlemill.functions.dates import hour_start
 from candlemill.functions.numbers import is_finite
 from candlemill.operators.forecast_checks import horizon, usable_forecasts
 from candlemill.operators.hot_keys import Salting
-from candlemill.operators.keyed import newest, within_range_of
+from candlemill.operators.keyed import newest, since_first_of
 from candlemill.operators.metrics import regression_metrics
 from candlemill.operators.quotes import normalize_quotes
 from candlemill.operators.scores import current_scores
@@ -115,7 +115,7 @@ class ForecastOutcomes(StreamJob):
 
         touched = new_forecasts.select(*BAR_KEY).union(new_closes.select(*BAR_KEY))
         closes = self._closes.matching(touched, BAR_KEY).withColumnRenamed("close", "real_close")
-        forecasts = within_range_of(self._forecasts.read(), touched)
+        forecasts = since_first_of(self._forecasts.read(), touched)
         outcomes = Salting(forecasts, BAR_KEY).join(forecasts, closes, "forecast_id", "inner")
         error = F.col("real_close") - F.col("predicted_close")
         self._outcomes.upsert(outcomes.withColumn("error", error), label)

@@ -86,7 +86,8 @@ class _OddRows:
             for day in (first + timedelta(days=offset) for offset in range(length)):
                 versions = 1 if symbol in CLEAN else self._pick([0, *[1] * 12, 2, 4])
                 rows += [(symbol, str(day), *self._bar(symbol, day)) for _ in range(versions)]
-        rows += [(name, text, *self._bar(name, None)) for text in ODD_DATES for name in (HOT, "BAD")]
+        for symbol in (HOT, "UNDATED"):
+            rows += [(symbol, text, *self._bar(symbol, None)) for text in ODD_DATES]
         rows += [(None, "2024-01-05", *self._bar(None, None))] * 2
         return [(bar_id, {"oid": f"{bar_id:024x}"}, *row) for bar_id, *row in self._numbered(rows)]
 
@@ -94,9 +95,10 @@ class _OddRows:
         rows = []
         for _ in range(600):
             symbol, day = self._pick(SYMBOLS), self._day()
-            quoted_at = datetime.combine(day, self._pick([time(), time(), time(11), time(0, 0, 0, 1)]))
+            clock = self._pick([time(), time(), time(11), time(0, 0, 0, 1)])
+            quoted_at = self._odd(datetime.combine(day, clock), [None])
             *prices, volume = self._bar(symbol, day)
-            rows.append((symbol, self._odd(quoted_at, [None]), *prices, 1.0, volume, self._after(day)))
+            rows.append((symbol, quoted_at, *prices, 1.0, volume, self._after(day)))
         numbered = self._numbered(rows)
         return numbered + self._random.choices(numbered, k=60)
 
@@ -171,9 +173,8 @@ class _OddRows:
         return round(self._random.uniform(48, 52), 2)
 
     def _day(self):
-        return self._pick([date(2024, 4, 14), date(2024, 3, 12), date(2024, 1, 5)]) - timedelta(
-            days=self._random.randrange(16)
-        )
+        latest = self._pick([date(2024, 4, 14), date(2024, 3, 12), date(2024, 1, 5)])
+        return latest - timedelta(days=self._random.randrange(16))
 
     def _after(self, day):
         """A later moment: at the morning run, just after it, or in the hour that clocks skip."""

@@ -40,7 +40,8 @@ def test_from_quotes_to_looked_up_predictions_and_forecasts(spark, run, folder):
 
 def test_any_ready_made_query_can_be_run_by_name(spark, tables, run, folder):
     run(f"query --name scores.regression_metrics --tables {tables} --output ~/metrics")
-    assert scan_parquet(spark, folder("metrics")).columns == ["model", "scores", "rmse", "mae", "r2"]
+    published = scan_parquet(spark, folder("metrics"))
+    assert published.columns == ["model", "scores", "rmse", "mae", "r2"]
 
 
 @pytest.mark.parametrize(

@@ -91,8 +91,9 @@ def test_importances_are_ranked_shares(features):
         assert sum(r.importance for r in rows if r.feature in ("volume", *CALENDAR_FIELDS)) < 0.5
 
 
-def test_both_contestants_are_judged_on_the_same_unseen_bars(spark, tables, sql):
-    challenger, incumbent = sorted(models.retrain_and_promote(spark, tables, settings=SMALL).collect())
+def test_both_contestants_are_tested_on_the_same_unseen_bars(spark, tables, sql):
+    decision = models.retrain_and_promote(spark, tables, settings=SMALL)
+    challenger, incumbent = sorted(decision.collect())
     later = models.RETRAINING_CUTOFF
     unseen = rows_through(sql, date(9999, 1, 1)) - rows_through(sql, later)
     assert incumbent[1:4] == (CUTOFF, rows_through(sql, CUTOFF), unseen)

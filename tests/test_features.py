@@ -127,8 +127,11 @@ def test_a_refresh_replaces_the_rows_it_reaches_and_equals_a_rebuild(spark, fold
     rebuilt = training_features(current_bars(stored(spark, rows + changes)))
     table = jobs.feature_table(spark, folder("features"))
     jobs.rebuild_features(table, store)
-    for _ in range(2):
+    reached = [("A", day(number)) for number in range(5, 25)] + [("C", day(1))]
+    for expected in (reached, []):
         replaced = jobs.refresh_features(table, store, feed(spark, changes))
+        assert tuples(replaced, "symbol", "date") == expected
         assert_same_rows(table.read(), rebuilt)
-    reached = [("A", day(number)) for number in range(5, 25)] + [("C", day(1))]
-    assert tuples(replaced, "symbol", "date") == reached
+
+    jobs.refresh_features(table, store, feed(spark, [("A", str(day(5)), 5.0)]))
+    assert values(table.read().where("symbol = 'A'"), "lag_1") == [None, *range(1, 40)]

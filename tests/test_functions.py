@@ -82,5 +82,6 @@ def test_metrics_agree_with_spark_ml(spark):
 
 
 def test_r2_is_null_for_a_constant_close(spark):
-    scored = frame(spark, [(0.1, number / 7) for number in range(30)], "close double, prediction double")
+    rows = [(0.1, number / 7) for number in range(30)]
+    scored = frame(spark, rows, "close double, prediction double")
     assert regression_metrics(scored).first().r2 is None

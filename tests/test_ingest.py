@@ -36,11 +36,11 @@ def test_history_load_sets_bad_lines_aside_and_adds_nothing_twice(spark, folder)
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
 def test_an_absent_store_gets_whole_histories_once(spark, folder, tmp_path, format):
     store = BarStore(spark, folder("store"), format)
-    quotes = feed(spark, [*QUOTES, (" E ", "2024-01-02", None)])
-    ingest.incremental_ingest(quotes, store, ["A", " E "], day(9), folder("report"))
+    quotes, symbols = feed(spark, [*QUOTES, (" E ", "2024-01-02", None)]), ["A", " E "]
+    ingest.incremental_ingest(quotes, store, symbols, day(9), folder("report"))
     written = set((tmp_path / "store").iterdir())
 
-    assert ingest.incremental_ingest(quotes, store, ["A", " E "], day(9), folder("report")).isEmpty()
+    assert ingest.incremental_ingest(quotes, store, symbols, day(9), folder("report")).isEmpty()
     assert set((tmp_path / "store").iterdir()) == written
     assert tuples(store.read(), *CLOSES) == [(" E ", "2024-01-02", None), *QUOTES[:3]]
     assert tuples(ingest.inserted_on(spark, folder("report"), day(9))) == [(" E ", 1), ("A", 3)]
@@ -50,7 +50,8 @@ def test_each_symbol_continues_from_its_own_last_date(spark, folder):
     rows = [("A", "2024-01-02", 9.0), ("B", "2024-01-03", 9.0), ("C", "2024-1-9", 9.0)]
     original = store_of(spark, folder("store"), rows)
     store = original.working_copy(folder("copy"))
-    added = ingest.incremental_ingest(feed(spark, QUOTES), store, list("ABC"), day(3), folder("report"))
+    quotes = feed(spark, QUOTES)
+    added = ingest.incremental_ingest(quotes, store, ["A", "B", "C"], day(3), folder("report"))
 
     assert tuples(added, *CLOSES) == QUOTES[1:3] + QUOTES[6:9]
     assert tuples(original.read(), *CLOSES) == rows
@@ -68,8 +69,8 @@ def test_a_run_stopped_between_files_is_finished_by_the_next(spark, folder, monk
         raise InterruptedError
 
     def run():
-        run_time = datetime(2024, 1, 5, 8, 43)
-        ingest.scheduled_ingest(feed(spark, QUOTES), store, list("ABCD"), run_time, folder("report"))
+        quotes, run_time = feed(spark, QUOTES), datetime(2024, 1, 5, 8, 43)
+        ingest.scheduled_ingest(quotes, store, list("ABCD"), run_time, folder("report"))
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -91,8 +92,9 @@ def test_backfill_fills_holes_without_moving_the_last_date(spark, folder):
 def test_merging_the_same_quotes_again_changes_nothing(spark, folder):
     store = store_of(spark, folder("store"), [QUOTES[0], ("A", "2024-01-03", 9.0), QUOTES[3]])
     quotes = feed(spark, [*QUOTES[:3], ("B", "2024-01-02", None)])
-    assert ingest.merge_corrections(quotes, store).counts == {"inserted": 1, "updated": 1, "kept": 2}
-    assert ingest.merge_corrections(quotes, store).counts == {"inserted": 0, "updated": 0, "kept": 4}
+    first, second = (ingest.merge_corrections(quotes, store) for _ in range(2))
+    assert first.counts == {"inserted": 1, "updated": 1, "kept": 2}
+    assert second.counts == {"inserted": 0, "updated": 0, "kept": 4}
     assert tuples(current_bars(store.read()), "close") == [(2,), (2,), (3,), (4,)]
 
 
@@ -106,7 +108,8 @@ def test_compaction_accounts_for_every_row_and_is_stable(spark, folder):
 def test_validation_keeps_every_row_whole_on_one_side_or_the_other(spark, tables, folder):
     inputs = Inputs(spark, tables)
     result = upkeep.validate_store(inputs.store(), inputs.calendar(), folder("validated"))
-    assert_same_rows(result.accepted.union(result.quarantined.drop("reason")), inputs.store().read())
+    both_sides = result.accepted.union(result.quarantined.drop("reason"))
+    assert_same_rows(both_sides, inputs.store().read())
     assert result.accepted.groupBy("symbol", "date").count().where("count > 1").isEmpty()
     assert len(result.reasons) == 7 and sum(result.reasons.values()) == result.quarantined.count()
 

@@ -81,7 +81,9 @@ def test_a_loaded_model_predicts_like_the_saved_one(spark, model, model_dir, uns
         load_model(spark, folder("nothing"))
 
 
-def test_only_a_better_challenger_is_promoted(spark, model, weak_model, unseen, folder, monkeypatch):
+def test_only_a_better_challenger_is_promoted(
+    spark, model, weak_model, unseen, folder, monkeypatch
+):
     def contest(challenger):
         decision = training.promote_if_better(challenger, unseen, folder("model"))
         recorded = scan_json(spark, folder("model/decisions"), training.DECISION_SCHEMA)

@@ -48,11 +48,12 @@ def test_every_symbol_is_either_scored_or_listed_as_untrained(spark, scored, out
     report = f"{output_dir}/report"
     untrained = f"{INPUTS} SELECT symbol FROM bars EXCEPT SELECT symbol FROM ({TRAINED})"
     assert_matches(scan_json(spark, report, "symbol string", "untrained"), sql.sql(untrained))
-    reported = scan_json(spark, report, "symbol string, rmse double, mae double, r2 double", "metrics")
+    figures = "symbol string, rmse double, mae double, r2 double"
+    reported = scan_json(spark, report, figures, "metrics")
     assert_matches(reported, sql.from_arrow(scored.toArrow()).aggregate(f"symbol, {metrics()}"))
 
 
-def test_a_model_loads_by_symbol_and_owes_nothing_to_the_others(spark, features, scored, output_dir):
+def test_a_model_loads_by_symbol_and_ignores_the_others(spark, features, scored, output_dir):
     is_hot = F.col("symbol") == "HOT"
     train, test = time_split(features, CUTOFF)
     loaded = load_symbol_models(spark, output_dir, ["HOT"])

@@ -80,3 +80,7 @@ def test_a_lookup_reads_only_its_symbol_and_parses_the_file_once(spark, tables,
     plan = plan_of(reports.prediction_by_date(spark, tables, symbol="HOT"))
     assert "EqualTo(symbol,HOT)" in plan
     assert plan.count("from_json") == 1
+
+
+def test_a_cutoff_reaches_the_files(spark, tables, plan_of):
+    assert "GreaterThan(date,2023-12-31)" in plan_of(features.serving_features(spark, tables))
