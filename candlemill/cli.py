@@ -37,6 +37,9 @@ _OPTIONS = {
     "store": {"help": "location of the bar store; leave out for a connector that has none"},
     "store-format": {"default": "parquet", "help": "any Spark data source (default: parquet)"},
     "store-option": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
+    "source": {"help": "location of the collection to import"},
+    "source-format": {"default": "parquet"},
+    "source-option": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
     "quotes": {"required": True, "help": "landed vendor quotes, as Parquet"},
     "downloads": {"required": True, "help": "table of downloaded history files, as Parquet"},
     "calendar": {"required": True, "help": "table of trading days, as Parquet"},
@@ -79,11 +82,14 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _pairs(options: Sequence[str]) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in options)
+
+
 def _store(spark: SparkSession, args: Arguments) -> BarStore:
     if not args.store and not args.store_option:
         raise ValueError("Name the bar store with --store or --store-option")
-    options = dict(option.split("=", 1) for option in args.store_option)
-    return BarStore(spark, args.store, args.store_format, options)
+    return BarStore(spark, args.store, args.store_format, _pairs(args.store_option))
 
 
 def _load_sources(
@@ -102,6 +108,13 @@ def _load_history(spark: SparkSession, args: Arguments) -> None:
     ingest.load_history(downloads, _store(spark, args), args.reports)
 
 
+@_command("import-bars", f"source source-format source-option {_STORE}")
+def _import_bars(spark: SparkSession, args: Arguments) -> None:
+    """Take over the bars of an existing collection."""
+    rows = spark.read.load(args.source, args.source_format, **_pairs(args.source_option))
+    ingest.import_bars(rows, _store(spark, args))
+
+
 @_command("ingest", f"quotes {_STORE} symbols watchlist today reports")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Append each symbol's quotes after its last stored date."""

@@ -1,7 +1,6 @@
 """Jobs that add bars to the store. Run again after a stop, each adds only what is still missing."""
 
 import logging
-from collections.abc import Iterable
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import exchange_time
 from candlemill.functions.numbers import is_finite
 from candlemill.operators import ingest, quotes
-from candlemill.operators.bars import usable_rows
+from candlemill.operators.bars import foreign_bars, usable_rows
 from candlemill.operators.keyed import newest
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.sources import folders
@@ -21,7 +20,7 @@ from candlemill.sources.files import scan_json, write_json
 logger = logging.getLogger(__name__)
 
 # A watchlist table with a ``symbol`` column, or a plain list.
-Symbols = DataFrame | Iterable[str]
+Symbols = DataFrame | list[str]
 
 INSERTED_SCHEMA = "symbol string, inserted bigint"
 REJECTED_SCHEMA = "file_id bigint, line_number int, reason string, line string"
@@ -48,6 +47,12 @@ def load_history(downloads: DataFrame, store: BarStore, report_dir: str) -> Data
     return appended
 
 
+def import_bars(rows: DataFrame, store: BarStore) -> DataFrame:
+    """Take over from another collection the bars that are not stored yet, and return them."""
+    bars = foreign_bars(rows).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    return store.append(ingest.not_stored(bars, store.read(missing_ok=True)))
+
+
 def incremental_ingest(
     feed: DataFrame,
     store: BarStore,

@@ -72,24 +72,24 @@ def _grow(codes: np.ndarray, target: np.ndarray, depth: int, bins: int) -> tuple
     """Grow one tree level by level; return each node's input and bin, and each row's leaf."""
     count, width = codes.shape
     cells, weights = codes + np.arange(width) * bins, np.repeat(target, width)
-    node = np.zeros(count, dtype=np.intp)
+    row, node = np.arange(count), np.zeros(count, dtype=np.intp)
     chosen = []
-    for level in range(depth):
-        shape = (2**level, width, bins)
-        index = (cells + node[:, None] * width * bins).ravel()
+    for nodes in 2 ** np.arange(depth):
+        # Per node, input and bin: the rows that a split there sends left, and their target sum.
+        index = (cells + (node * width * bins)[:, None]).ravel()
         sizes, sums = (
-            np.bincount(index, each, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
+            np.bincount(index, each, nodes * width * bins).reshape(-1, bins).cumsum(1, float)
             for each in (None, weights)
         )
-        size, total = sizes[:, :1, -1:], sums[:, :1, -1:]
-        scale = sizes * (size - sizes) * size
-        gain = np.divide(
-            (sums * size - total * sizes) ** 2, scale, out=np.zeros(shape), where=scale > 0
-        ).reshape(2**level, -1)
-        best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), bins - 1)
-        chosen.append(best)
-        node = 2 * node + (codes[np.arange(count), best[node] // bins] > best[node] % bins)
-    return *np.divmod(np.concatenate(chosen), bins), node
+        size, total = sizes[:, -1:], sums[:, -1:]
+        gain = (sums * size - total * sizes) ** 2 / np.maximum(sizes * (size - sizes), 1)
+        gain = gain.reshape(nodes, -1)
+        split_input, split_bin = np.divmod(
+            np.where(gain.any(axis=1), gain.argmax(axis=1), bins - 1), bins
+        )
+        chosen.append((split_input, split_bin))
+        node = 2 * node + (codes[row, split_input[node]] > split_bin[node])
+    return *np.concatenate(chosen, axis=1), node
 
 
 def _predict(

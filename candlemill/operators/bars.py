@@ -65,6 +65,17 @@ def current_bars(stored: DataFrame) -> DataFrame:
     return newest(usable_rows(stored), BAR_KEY, "bar_id").drop("bar_id")
 
 
+def foreign_bars(rows: DataFrame) -> DataFrame:
+    """Bars from a collection that has no ``bar_id`` and may spell or type its columns otherwise.
+
+    Object ids grow with time, so where there are any, they tell which version is the newest.
+    """
+    typed = cast_bars(rename_columns(rows), "double")
+    typed = with_usable_key(typed.withColumn("volume", F.col("volume").try_cast("bigint")))
+    order = ["_id", *BAR_VALUES] if "_id" in rows.columns else BAR_VALUES
+    return drop_store_id(newest(typed.select(*BAR_KEY, *order), BAR_KEY, *order))
+
+
 def sound_bars(bars: DataFrame) -> DataFrame:
     """The bars whose close is a believable price: finite, positive and within the day's range."""
     low, close, high = F.col("low"), F.col("close"), F.col("high")

@@ -149,7 +149,7 @@ def baseline_metrics(
 ) -> DataFrame:
     """Per symbol, how well the mean of so many preceding sound closes predicts the next one.
 
-    All lookbacks are measured on the same bars: those after the cutoff with history for the longest.
+    All lookbacks are tested on the same bars: those after the cutoff with history for the longest.
     """
     history, close = history_window(), F.col("close")
     guessed = bars.select(

@@ -80,7 +80,7 @@ class BarStore:
         return self.read(missing_ok=True).agg(F.max("bar_id")).first()[0] or 0
 
     def appended_rows(self) -> DataFrame:
-        """Every row that ``append`` has put here, as opposed to those the store began with."""
+        """The fetched quotes appended here, as opposed to the rows that the store began with."""
         return self._own_rows(missing_ok=True).where(F.col("fetched_at").isNotNull())
 
     def append(self, bars: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ class BarStore:
         )
         append_bars(rows, self.format, self._all_options())
         logger.info("Stored %d new bars%s", count, f" in the run of {run_date}" if run_date else "")
-        return self.appended_rows().where(F.col("bar_id") > last_id)
+        return self._own_rows(missing_ok=False).where(F.col("bar_id") > last_id)
 
     def _own_rows(self, missing_ok: bool) -> DataFrame:
         if self.location is None or folders.exists(self.spark, self.location):
