@@ -26,13 +26,21 @@ from candlemill.sources.bar_store import BarStore
 from candlemill.sources.files import write_parquet
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import scan_quotes
-from candlemill.streaming.bars import ingest_available
+from candlemill.streaming.bars import CurrentBars, LatestBoard, LiveFeatures, ingest_available
 from candlemill.streaming.job import landed_files
+from candlemill.streaming.monitoring import ErrorMetrics, FeedHealth, ForecastOutcomes
 from candlemill.streaming.scoring import QuoteScorer, RetrainingScorer
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+_LIVE_TABLES = {
+    "bars": (CurrentBars, schemas.VENDOR_QUOTES),
+    "board": (LatestBoard, schemas.VENDOR_QUOTES),
+    "features": (LiveFeatures, schemas.VENDOR_QUOTES),
+    "feed-health": (FeedHealth, schemas.VENDOR_QUOTES),
+    "error-metrics": (ErrorMetrics, schemas.SCORE_LOG),
+}
 _OPTIONS = {
     "store": {"help": "location of the bar store; leave out for a connector that has none"},
     "store-format": {"default": "parquet", "help": "any Spark data source (default: parquet)"},
@@ -52,6 +60,8 @@ _OPTIONS = {
     "forecasts": {"required": True, "help": "output folder of publish-forecasts"},
     "output": {"required": True, "help": "folder to write"},
     "work": {"required": True, "help": "folder for the job's progress and outputs"},
+    "landing": {"required": True, "help": "folder in which a log's Parquet files appear"},
+    "table": {"required": True, "choices": list(_LIVE_TABLES), "help": "what to keep current"},
     "tables": {"required": True, "help": "folder of input tables"},
     "name": {"required": True, "help": "module and function, such as market.top_daily_movers"},
     "today": {"required": True, "type": date.fromisoformat},
@@ -60,6 +70,9 @@ _OPTIONS = {
     "date": {"required": True, "help": "yyyy-MM-dd"},
     "symbol": {"required": True},
     "algorithm": {"choices": list(ALGORITHMS), "default": "boosted_trees"},
+    "trees": {"type": int, "default": TreeSettings.trees},
+    "depth": {"type": int, "default": TreeSettings.depth},
+    "bins": {"type": int, "default": TreeSettings.bins},
     "seed": {"type": int, "default": DEFAULT_SEED},
     "days": {"type": int, "default": FORECAST_DAYS},
     "volatility": {"type": float, "default": DAILY_VOLATILITY},
@@ -71,6 +84,7 @@ _OPTIONS = {
     "retrain": {"action": "store_true", "help": "refit the model in the background"},
 }
 _STORE = "store store-format store-option"
+_TREES = "trees depth bins seed"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -92,6 +106,10 @@ def _store(spark: SparkSession, args: Arguments) -> BarStore:
     return BarStore(spark, args.store, args.store_format, _pairs(args.store_option))
 
 
+def _settings(args: Arguments) -> TreeSettings:
+    return TreeSettings(args.trees, args.depth, args.bins, seed=args.seed)
+
+
 def _load_sources(
     spark: SparkSession, args: Arguments
 ) -> tuple[DataFrame, BarStore, ingest.Symbols]:
@@ -158,7 +176,7 @@ def _export_features(spark: SparkSession, args: Arguments) -> None:
     features.export_features(_store(spark, args), args.output, args.single_file)
 
 
-@_command("train", "features cutoff model algorithm seed infer-types")
+@_command("train", f"features cutoff model algorithm {_TREES} infer-types")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train on a feature export, report the test errors and save the model."""
     training.train_model(
@@ -167,16 +185,16 @@ def _train(spark: SparkSession, args: Arguments) -> None:
         args.cutoff,
         args.model,
         args.algorithm,
-        TreeSettings(seed=args.seed),
+        _settings(args),
         infer_types=args.infer_types,
     )
 
 
-@_command("retrain", "features cutoff model seed")
+@_command("retrain", f"features cutoff model {_TREES}")
 def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Train a new model, and serve it if it beats the saved one on later days."""
     export = materialize(features.read_export(spark, args.features))
-    training.retrain_and_promote(export, args.cutoff, args.model, TreeSettings(seed=args.seed))
+    training.retrain_and_promote(export, args.cutoff, args.model, _settings(args))
 
 
 @_command("publish-predictions", f"{_STORE} model cutoff output serving-features")
@@ -193,10 +211,10 @@ def _publish_forecasts(spark: SparkSession, args: Arguments) -> None:
     publishing.publish_forecasts(spark, args.predictions, args.model, args.output, settings)
 
 
-@_command("daily-refresh", f"quotes {_STORE} symbols watchlist today cutoff work seed")
+@_command("daily-refresh", f"quotes {_STORE} symbols watchlist today cutoff work {_TREES}")
 def _daily_refresh(spark: SparkSession, args: Arguments) -> None:
     """Ingest, export features, train, score and forecast, resuming after any stop."""
-    sources, settings = _load_sources(spark, args), TreeSettings(seed=args.seed)
+    sources, settings = _load_sources(spark, args), _settings(args)
     refresh = DailyRefresh(*sources, args.today, args.cutoff, args.work, settings)
     write_parquet(refresh.run(), refresh.path("summary"))
 
@@ -228,6 +246,22 @@ def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     ingest_available(args.quotes, _store(spark, args), args.work)
 
 
+@_command("stream-table", "table landing work every")
+def _stream_table(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current as quotes land, or as scores do for error-metrics."""
+    job, schema = _LIVE_TABLES[args.table]
+    job(spark, args.work).run(landed_files(spark, args.landing, schema), args.every)
+
+
+@_command("stream-outcomes", "landing quotes work every")
+def _stream_outcomes(spark: SparkSession, args: Arguments) -> None:
+    """Match the forecasts that land with the real closes in the quotes that do."""
+    forecasts = landed_files(spark, args.landing, schemas.FORECAST_LOG)
+    quotes = landed_files(spark, args.quotes, schemas.VENDOR_QUOTES)
+    job = ForecastOutcomes(spark, args.work)
+    job.run(job.interleave(forecasts, quotes), args.every)
+
+
 @_command("stream-score", f"quotes {_STORE} model work every retrain")
 def _stream_score(spark: SparkSession, args: Arguments) -> None:
     """Score quotes with the saved model as their files land."""

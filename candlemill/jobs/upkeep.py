@@ -6,9 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.bars import current_bars
 from candlemill.operators.quotes import quote_revisions
 from candlemill.operators.store_checks import check_rows, compact_bars
 from candlemill.operators.trading_calendar import TradingCalendar
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.files import write_parquet
 
@@ -42,6 +44,18 @@ def compact_store(store: BarStore, output_dir: str) -> Compaction:
     return result
 
 
+def bucket_store(store: BarStore, table: str, location: str, buckets: int) -> DataFrame:
+    """Save the current bars as a new catalog table that is bucketed by symbol, and return it.
+
+    Features and other per-symbol operators take two shuffles from the raw store and none from this
+    table, which pays off when many of them run on the same bars.
+    """
+    bars = current_bars(store.read()).repartition(buckets, "symbol")
+    writer = bars.write.bucketBy(buckets, "symbol").sortBy(*BAR_KEY)
+    writer.saveAsTable(table, format="parquet", mode="errorifexists", path=location)
+    return store.spark.table(table)
+
+
 def validate_store(store: BarStore, calendar: TradingCalendar, output_dir: str) -> Validation:
     """Publish every stored row, whole, under ``verdict=accepted`` or ``verdict=quarantined``."""
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")

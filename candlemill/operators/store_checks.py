@@ -19,6 +19,7 @@ from candlemill.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Distinct counts use sketches of 2^14 registers, whose standard error is about 0.8%.
 _SKETCH_BITS = 14
+_MERGERS_PER_MONTH = 64
 
 
 def compact_bars(stored: DataFrame) -> DataFrame:
@@ -146,12 +147,13 @@ def price_spikes(bars: DataFrame, factor: float = 5.0) -> DataFrame:
 def estimated_coverage(stored: DataFrame) -> DataFrame:
     """Stored rows and estimated distinct symbols and bars per month, per year and in ``all``.
 
-    The store is scanned once into a pair of sketches per month; years and the total are unions
-    of those, so no rows are shuffled.
+    The store is scanned once into sketches per month, and years and the total are unions of those,
+    so no rows are shuffled. They merge in two steps, so that no task takes one from every file.
     """
     months = (
         with_usable_key(stored)
-        .groupBy(F.trunc("date", "month").alias("month"))
+        .withColumn("merger", F.spark_partition_id() % _MERGERS_PER_MONTH)
+        .groupBy(F.trunc("date", "month").alias("month"), "merger")
         .agg(
             F.count("*").alias("stored_rows"),
             F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_BITS).alias("symbols"),

@@ -25,9 +25,9 @@ def start_session(shared_folder):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.maxPlanStringLength": "100000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")

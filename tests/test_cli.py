@@ -1,11 +1,16 @@
 import json
 import shlex
+import shutil
 
 import pytest
 
 from candlemill.cli import main
+from candlemill.sources.bar_store import BarStore
 from candlemill.sources.files import scan_parquet
-from tests.support.spark import day, feed
+from candlemill.sources.tables import table_path
+from candlemill.streaming.bars import LatestBoard
+from candlemill.streaming.monitoring import ForecastOutcomes
+from tests.support.spark import day, feed, tuples
 
 
 @pytest.fixture
@@ -26,7 +31,8 @@ def test_from_quotes_to_looked_up_predictions_and_forecasts(spark, run, folder):
     model = "--model ~/model --cutoff 2023-12-31"
     run(f"ingest --quotes ~/quotes {store} --symbols A --today 2024-01-06 --reports ~/reports")
     run(f"export-features {store} --output ~/features")
-    run(f"train --features ~/features {model} --algorithm random_forest")
+    run(f"train --features ~/features {model} --algorithm random_forest --trees 2")
+    run(f"retrain --features ~/features {model} --trees 1")
     run(f"publish-predictions {store} {model} --output ~/scored")
     run("publish-forecasts --predictions ~/scored --model ~/model --output ~/ahead --days 2")
 
@@ -38,6 +44,32 @@ def test_from_quotes_to_looked_up_predictions_and_forecasts(spark, run, folder):
         run("forecast --forecasts ~/ahead --symbol A --date 2024-01-08")
 
 
+def test_store_upkeep(spark, tables, run, folder):
+    quotes = [("A", "2024-01-03", 1.0), ("A", "2024-01-02", 2.0, "2024-01-05")]
+    feed(spark, [*quotes, ("A", "2024-01-03", 3.0, "2024-01-05")]).write.parquet(folder("quotes"))
+    both = "--quotes ~/quotes --store ~/store"
+    run(f"scheduled-ingest {both} --symbols A --run-time 2024-01-04T08:43 --reports ~/reports")
+    run(f"backfill {both}")
+    run(f"merge-corrections {both}")
+    assert tuples(BarStore(spark, folder("store")).read(), "close") == [(1,), (2,), (3,)]
+
+    run("compact --store ~/store --output ~/compacted")
+    calendar = table_path(tables, "trading_days")
+    run(f"validate --store ~/store --calendar {calendar} --output ~/valid")
+    assert tuples(scan_parquet(spark, folder("compacted")), "close") == [(2,), (3,)]
+    assert tuples(scan_parquet(spark, folder("valid")), "close", "reason")[0] == (1, "superseded")
+
+
+def test_streams(spark, tables, run, folder, tmp_path):
+    feed(spark, [("HOT", "2024-04-08", 2.0)]).write.parquet(folder("quotes"))
+    (tmp_path / "issued").mkdir()
+    shutil.copy(table_path(tables, "forecast_log"), folder("issued"))
+    run("stream-table --table board --landing ~/quotes --work ~/board")
+    run("stream-outcomes --landing ~/issued --quotes ~/quotes --work ~/outcomes")
+    assert tuples(LatestBoard(spark, folder("board")).read(), "close") == [(2,)]
+    assert set(tuples(ForecastOutcomes(spark, folder("outcomes")).read(), "real_close")) == {(2,)}
+
+
 def test_any_ready_made_query_can_be_run_by_name(spark, tables, run, folder):
     run(f"query --name scores.regression_metrics --tables {tables} --output ~/metrics")
     published = scan_parquet(spark, folder("metrics"))

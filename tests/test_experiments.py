@@ -1,3 +1,4 @@
+import logging
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from candlemill.ml import experiments
 from candlemill.ml.saved_models import load_model
 from candlemill.ml.trees import TreeSettings, evaluate, score
 from candlemill.operators.features import CALENDAR_FIELDS, MODEL_INPUTS, time_split
+from candlemill.operators.metrics import regression_metrics
 from candlemill.plans import models
 from candlemill.plans.inputs import CUTOFF
 from candlemill.plans.inputs_sql import HISTORY, INPUTS
@@ -16,6 +18,13 @@ from tests.support.spark import tuples
 from tests.support.sql import assert_matches, assert_same_rows
 
 
+@pytest.fixture
+def reported(caplog):
+    """Gives the metrics that experiments have logged, by variant."""
+    caplog.set_level(logging.INFO, logger=experiments.__name__)
+    return lambda: dict(r.args[1:] for r in caplog.records if r.name == experiments.__name__)
+
+
 def test_methods_are_compared_on_the_same_bars(spark, tables, sql):
     compared = models.compare_tree_models(spark, tables, settings=SMALL)
     expected = f"""SELECT unnest(['boosted_trees', 'random_forest', 'previous_close']) AS method, *
@@ -32,32 +41,41 @@ def test_methods_are_compared_on_the_same_bars(spark, tables, sql):
     assert_matches(repeated, sql.sql(previous))
 
 
-def test_the_next_close_is_split_by_its_own_date(features, sql):
-    targets = experiments.with_next_close(features)
-    scored, metrics = experiments.predict_next_close(targets, CUTOFF, SMALL)
+def test_the_next_close_is_split_by_its_own_date(spark, tables, sql, reported):
+    scored = models.next_close_model(spark, tables, settings=SMALL)
     expected = sql.sql(f"""{INPUTS}
         SELECT symbol, date, lead(date) OVER history AS target_date,
                lead(close) OVER history AS next_close
         FROM complete_features {HISTORY} QUALIFY target_date > '{CUTOFF}' AND next_close > 0""")
     assert_matches(scored.drop("prediction"), expected)
-    counts = {method: figures.scores for method, figures in metrics.items()}
-    assert counts == {"boosted_trees": len(expected), "own_close": len(expected)}
+
+    metrics = reported()
+    assert metrics["own_close"].scores == len(expected)
+    measured = regression_metrics(scored, actual="next_close").first()
+    assert metrics["boosted_trees"] == pytest.approx(tuple(measured))
 
 
-def test_a_backtest_scores_each_bar_with_the_latest_earlier_model(features, model, sql):
-    scored, metrics = experiments.walk_forward(features, models.MONTH_ENDS, SMALL)
+def test_a_backtest_uses_the_latest_earlier_model(spark, tables, sql, features, model, reported):
+    scored = models.walk_forward_backtest(spark, tables, settings=SMALL)
     assert_matches(scored.select("symbol", "date", "close"), sql.sql(HELD_OUT))
     fitted = {cutoff: rows_through(sql, cutoff) for cutoff in models.MONTH_ENDS}
     for day, cutoff, train_rows in tuples(scored, "date", "cutoff", "train_rows"):
         assert cutoff == max(end for end in fitted if end < day)
         assert train_rows == fitted[cutoff]
-    assert list(metrics) == list(fitted)
+    assert list(reported()) == list(fitted)
 
     in_january = F.col("date").between(date(2024, 1, 1), date(2024, 1, 31))
     january = scored.where(in_january).select("symbol", "date", "prediction")
     assert_same_rows(january, score(model, features.where(in_january)))
 
 
+def test_one_of_six_settings_is_chosen(spark, tables):
+    trials = models.tune_boosted_trees(spark, tables, settings=TreeSettings(trees=1))
+    ranked = tuples(trials, "validation_rmse", "depth", "bins", "chosen")
+    assert sorted(row[1:3] for row in ranked) == [(d, b) for d in (3, 5, 7) for b in (32, 128)]
+    assert [row[3] for row in ranked] == [True] + [False] * 5
+
+
 def test_tuning_saves_the_setting_with_the_least_validation_error(spark, features, sql, folder):
     early = models.TUNING_CUTOFF
     trials, winner = training.tune_model(
@@ -74,15 +92,15 @@ def test_tuning_saves_the_setting_with_the_least_validation_error(spark, feature
     assert winner.metrics.scores == len(sql.sql(HELD_OUT))
 
 
-def test_the_error_curve_falls_to_the_error_of_the_whole_model(features, model):
-    first, last = tuples(experiments.error_curve(features, CUTOFF, SMALL))
+def test_the_error_curve_falls_to_the_error_of_the_whole_model(spark, tables, features, model):
+    first, last = tuples(models.boosting_error_curve(spark, tables, settings=SMALL))
     train, test = (evaluate(model, rows).metrics for rows in time_split(features, CUTOFF))
     assert last == pytest.approx((2, train.scores, test.scores, train.rmse, test.rmse))
     assert first[3] > train.rmse
 
 
-def test_importances_are_ranked_shares(features):
-    ranked = experiments.feature_importances(features, CUTOFF, SMALL).collect()
+def test_importances_are_ranked_shares(spark, tables):
+    ranked = models.feature_importances(spark, tables, settings=SMALL).collect()
     for algorithm in ("boosted_trees", "random_forest"):
         rows = [row for row in ranked if row.algorithm == algorithm]
         rows.sort(key=lambda row: (-row.importance, MODEL_INPUTS.index(row.feature)))

@@ -7,6 +7,7 @@ from candlemill import schemas
 from candlemill.jobs import ingest, upkeep
 from candlemill.jobs.prediction_store import merge_predictions, prediction_store
 from candlemill.operators.bars import current_bars, latest_date
+from candlemill.operators.quotes import normalize_quotes
 from candlemill.operators.store_checks import compact_bars
 from candlemill.plans.inputs import Inputs
 from candlemill.sources import bar_store
@@ -19,6 +20,11 @@ CLOSES = ("symbol", "date", "close")
 QUOTES = [(name, f"2024-01-0{number}", float(number)) for name in "ABCD" for number in (2, 3, 4)]
 
 
+def test_a_feed_of_one_symbol_need_not_name_it(spark):
+    unnamed = feed(spark, [("A", "2024-01-02 15:30", 1.0)]).drop("symbol")
+    assert tuples(normalize_quotes(unnamed, "B"), *CLOSES, "is_final") == [("B", day(2), 1, False)]
+
+
 def test_history_load_sets_bad_lines_aside_and_adds_nothing_twice(spark, folder):
     # A download with lines that were damaged on purpose.
     body = "Date\n2024-01-02,1,1,1,1,1,1\n\n01/03/2024,1,1,1,1,1,1\n2024-01-02,2,2,2,2,2,2\n2024-01"

@@ -9,7 +9,7 @@ from candlemill.ml import forecasting, saved_models
 from candlemill.ml.saved_models import load_model, save_model
 from candlemill.ml.trees import TreeSettings, fit_gbt, score, train_and_evaluate
 from candlemill.operators.features import MODEL_INPUTS, time_split
-from candlemill.plans import models
+from candlemill.plans import forecasts, models
 from candlemill.plans.inputs import CUTOFF, Inputs
 from candlemill.plans.inputs_sql import INPUTS, metrics
 from candlemill.sources.files import scan_json
@@ -104,9 +104,9 @@ def test_only_a_better_challenger_is_promoted(
 
 
 def test_a_recursive_forecast_equals_a_plain_loop(spark, tables, sql):
-    inputs = Inputs(spark, tables)
-    model = forecasting.fit_recursive_model(inputs.sound_bars(), TreeSettings(trees=2))
-    steps = forecasting.recursive_forecast(model, inputs.sound_bars(), inputs.calendar())
+    settings = TreeSettings(trees=2)
+    steps = forecasts.recursive_model_forecast(spark, tables, settings=settings)
+    model = forecasting.fit_recursive_model(Inputs(spark, tables).sound_bars(), settings)
 
     sessions = sorted(day for (day,) in sql.sql("SELECT * FROM trading_days").fetchall())
     histories = sql.sql(f"""{INPUTS} SELECT symbol, max(date), list(close ORDER BY date)
@@ -118,5 +118,5 @@ def test_a_recursive_forecast_equals_a_plain_loop(spark, tables, sql):
             lags = [closes[-offset] for offset in (1, 2, 3, 5, 7, 14)]
             vector = Vectors.dense([day.isoweekday() % 7 + 1, day.month, *means, *lags])
             closes.append(model.ensemble.predict(vector))
-            expected.append((symbol, step, origin, day, closes[-1]))
+            expected.append((symbol, step, day, closes[-1]))
     assert tuples(steps) == sorted(expected)

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from candlemill.jobs.upkeep import bucket_store
+from candlemill.operators.features import training_features
 from candlemill.plans import features, forecasts, ingest, market, reports, scores, store
 from candlemill.plans.inputs import Inputs
 from tests.support.spark import settings
+from tests.support.sql import assert_same_rows
 
 LAZY_QUERIES = [
     features.feature_drift,
@@ -62,6 +65,13 @@ def test_all_features_come_from_one_sort_of_bars_that_were_reduced_first(spark,
     assert "oid" not in plan
 
 
+def test_features_of_a_bucketed_store_need_no_shuffle(spark, tables, plan_of, folder):
+    inputs = Inputs(spark, tables)
+    bucketed = training_features(bucket_store(inputs.store(), "bucketed_bars", folder("bars"), 4))
+    assert nodes(plan_of(bucketed), "Exchange") == 0
+    assert_same_rows(bucketed, inputs.features())
+
+
 @pytest.mark.parametrize("query", [market.top_daily_movers, scores.worst_predictions])
 def test_rankings_are_cut_down_before_the_shuffle(spark, tables, plan_of, query):
     assert "row_number(), 10, Partial" in plan_of(query(spark, tables))

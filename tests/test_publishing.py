@@ -14,7 +14,7 @@ from candlemill.plans.inputs import CUTOFF, TODAY, Inputs
 from candlemill.plans.inputs_sql import HISTORY, INPUTS
 from tests.support.models import SMALL
 from tests.support.spark import tuples
-from tests.support.sql import assert_matches
+from tests.support.sql import assert_matches, assert_same_rows
 
 SERVED_BARS = f"""{INPUTS}
 SELECT symbol, date, close::FLOAT::DOUBLE AS close FROM bars WHERE date > '{CUTOFF}' {HISTORY}
@@ -104,5 +104,8 @@ def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, tables, sql, f
 
     monkeypatch.setattr(daily_refresh.ingest, "incremental_ingest", stop)
     monkeypatch.setattr(daily_refresh.features, "export_features", stop)
-    summary = refresh.run().withColumn("rmse", F.isnotnull("rmse"))
-    assert_matches(summary, sql.sql(REFRESHED_COUNTS))
+    summary = refresh.run()
+    assert_matches(summary.withColumn("rmse", F.isnotnull("rmse")), sql.sql(REFRESHED_COUNTS))
+
+    monkeypatch.undo()
+    assert_same_rows(summary, queries.daily_refresh(spark, tables, settings=SMALL))
