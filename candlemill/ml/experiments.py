@@ -22,9 +22,9 @@ from candlemill.ml.trees import (
     Model,
     TreeSettings,
     evaluate,
-    fit_concurrently,
     fit_gbt,
     require_test_rows,
+    run_concurrently,
     score,
 )
 from candlemill.operators.bars import history_window
@@ -61,7 +61,7 @@ def _metrics_by(scored: DataFrame, variant: str, actual: str = LABEL) -> dict[ob
 
 def _fit_all_algorithms(train: DataFrame, settings: TreeSettings) -> dict[str, Model]:
     fits = [partial(fit, train, settings=settings) for fit in ALGORITHMS.values()]
-    return dict(zip(ALGORITHMS, fit_concurrently(train.sparkSession, fits)))
+    return dict(zip(ALGORITHMS, run_concurrently(train.sparkSession, fits)))
 
 
 def compare_methods(
@@ -116,7 +116,7 @@ def walk_forward(
     cutoffs = sorted(set(cutoffs))
     splits = [time_split(features, cutoff) for cutoff in cutoffs]
     fits = [partial(fit_gbt, train, settings=settings) for train, _ in splits]
-    models = fit_concurrently(features.sparkSession, fits)
+    models = run_concurrently(features.sparkSession, fits)
     parts = []
     for model, (_, later), cutoff, until in zip_longest(models, splits, cutoffs, cutoffs[1:]):
         period = later if until is None else later.where(F.col("date") <= until)
@@ -148,12 +148,14 @@ def search_settings(
     train, later = time_split(features, fit_through)
     validation, _ = time_split(later, validate_through)
     require_test_rows(validation)
-    grid = [replace(settings, depth=depth, bins=count) for depth, count in product(depths, bins)]
-    fits = [partial(fit_gbt, train, settings=candidate) for candidate in grid]
-    trials = [
-        Trial(candidate, model.train_rows, evaluate(model, validation).metrics)
-        for candidate, model in zip(grid, fit_concurrently(features.sparkSession, fits))
-    ]
+
+    def attempt(depth: int, bin_count: int) -> Trial:
+        candidate = replace(settings, depth=depth, bins=bin_count)
+        model = fit_gbt(train, settings=candidate)
+        return Trial(candidate, model.train_rows, evaluate(model, validation).metrics)
+
+    attempts = [partial(attempt, *choice) for choice in product(depths, bins)]
+    trials = run_concurrently(features.sparkSession, attempts)
     return sorted(trials, key=lambda t: (t.validation.rmse, t.settings.depth, t.settings.bins))
 
 

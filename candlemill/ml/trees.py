@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -27,6 +27,8 @@ from candlemill.schemas import BAR_KEY
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 # A fit makes a pass per tree level, so tiny tasks cost more in scheduling than they save.
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -142,7 +144,7 @@ def _task_count(spark: SparkSession, rows: int) -> int:
     return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
-def fit_concurrently(spark: SparkSession, fits: Iterable[Callable[[], Model]]) -> list[Model]:
+def run_concurrently(spark: SparkSession, fits: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent fits side by side; each one alone leaves the cluster idle between passes."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]

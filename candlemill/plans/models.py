@@ -12,7 +12,7 @@ from candlemill.jobs import training
 from candlemill.jobs.features import export_features
 from candlemill.ml import experiments
 from candlemill.ml.saved_models import save_model
-from candlemill.ml.trees import Evaluation, TreeSettings, fit_concurrently, fit_gbt
+from candlemill.ml.trees import Evaluation, TreeSettings, fit_gbt, run_concurrently
 from candlemill.operators.features import scoring_period, time_split, training_features
 from candlemill.plans.inputs import CUTOFF, Inputs
 from candlemill.schemas import BAR_KEY
@@ -176,7 +176,7 @@ def retrain_and_promote(
     cutoffs = {"incumbent": cutoff, "challenger": new_cutoff}
     trains = [time_split(features, day)[0] for day in cutoffs.values()]
     fits = [partial(fit_gbt, train, settings=settings) for train in trains]
-    incumbent, challenger = fit_concurrently(spark, fits)
+    incumbent, challenger = run_concurrently(spark, fits)
     save_model(spark, incumbent, model_dir)
     unseen = scoring_period(features, new_cutoff)
     return training.promote_if_better(challenger, unseen, model_dir).select(
