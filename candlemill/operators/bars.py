@@ -57,7 +57,9 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def usable_rows(stored: DataFrame) -> DataFrame:
     """The stored rows that have a symbol and a valid date: every version of every bar."""
-    return with_usable_key(stored.select(*BAR_KEY, *BAR_VALUES, "bar_id"))
+    unnumbered = F.raise_error("A stored row has no bar_id; import such a collection first")
+    bar_id = F.coalesce("bar_id", unnumbered).alias("bar_id")
+    return with_usable_key(stored.select(*BAR_KEY, *BAR_VALUES, bar_id))
 
 
 def current_bars(stored: DataFrame) -> DataFrame:

@@ -39,11 +39,15 @@ def test_history_load_sets_bad_lines_aside_and_adds_nothing_twice(spark, folder)
     assert tuples(store.read(), *CLOSES) == [("A", "2024-01-02", 2.0)]
 
 
-def test_a_collection_without_bar_ids_can_be_imported(spark, folder):
+def test_a_collection_without_bar_ids_must_be_imported(spark, folder):
     versions = [("02", "2024-01-02", "2"), ("01", "2024-01-02", "9"), ("03", "", "")]
     documents = [({"oid": oid}, "A", text, 1, 1, 1, close, 100) for oid, text, close in versions]
     prices = "Open double, High double, Low double, Close string, Volume int"
     rows = frame(spark, documents, f"_id struct<oid: string>, symbol string, date string, {prices}")
+    rows.write.json(folder("foreign"))
+    with pytest.raises(Exception, match="no bar_id"):
+        current_bars(BarStore(spark, folder("foreign"), "json").read()).collect()
+
     store = BarStore(spark, folder("store"))
     assert tuples(ingest.import_bars(rows, store), *CLOSES, "volume") == [(*QUOTES[0], 100)]
     assert ingest.import_bars(rows.drop("_id"), store).isEmpty()
