@@ -5,7 +5,8 @@ import posixpath
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in that system's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
@@ -18,13 +19,13 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    files, location = _resolve(spark, folder)
+    files, location = resolve(spark, folder)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
@@ -32,14 +33,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    files, location = _resolve(spark, folder)
+    files, location = resolve(spark, folder)
     files.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
-    files, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
+    files, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
     files.mkdirs(destination.getParent())
     if files.exists(destination) or not files.rename(origin, destination):
         raise OSError(f"Cannot move {source} to {target}")
@@ -47,7 +48,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fail if it exists."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     stream = files.create(location, False)
     try:
         stream.write(text.encode())
@@ -55,11 +56,18 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small file."""
-    files, location = _resolve(spark, path)
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = 16 << 20) -> bytes:
+    """Read a small file; fail if it is longer than ``max_bytes``."""
+    files, location = resolve(spark, path)
+    if files.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} is longer than {max_bytes} bytes")
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    return read_bytes(spark, path).decode()

@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
     if context.getCheckpointDir() is None:
@@ -44,3 +47,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, for results with several readers."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and readers skip columns and row groups."""
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A new scratch folder, for tables that nothing reads once their job is done."""
+
+    path: str
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and keep them until the workspace closes."""
+        return _write_and_read(rows, folders.join(self.path, uuid.uuid4().hex))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """Make a workspace, and remove it with its tables when the block ends."""
+    made = scratch_folder(spark, purpose)
+    folders.make_folder(spark, made)
+    try:
+        yield Workspace(made)
+    finally:
+        files, location = folders.resolve(spark, made)
+        files.delete(location, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
