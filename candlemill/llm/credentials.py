@@ -83,7 +83,11 @@ RULES = (
         hints=_ASSIGNED,
     ),
     PartRule(
-        "url_password", SECRET, r"://[^\s/:@]*+:([^\s/@\[]++)(?=@)", needs=(ENDPOINT,), hints=_IN_URL
+        "url_password",
+        SECRET,
+        r"://[^\s/:@]*+:([^\s/@\[]++)(?=@)",
+        needs=(IDENTIFIER, ENDPOINT),
+        hints=_IN_URL,
     ),
     PartRule(
         "account",
@@ -196,7 +200,7 @@ def _parts(texts: DataFrame, rules: Sequence[PartRule]) -> DataFrame:
 
 
 def _linked(parts: DataFrame, rules: Sequence[PartRule], max_gap: int) -> DataFrame:
-    """The parts that have a partner.
+    """The parts that have a partner: a part nearby such that each completes the other.
 
     Intervals meet in bins of about ``max_gap`` code points, so the work per part is bounded
     however many parts its scope has.
@@ -208,18 +212,18 @@ def _linked(parts: DataFrame, rules: Sequence[PartRule], max_gap: int) -> DataFr
 
     roles = sorted({rule.role for rule in rules})
     wanted = [list(rule.needs) or [role for role in roles if role != rule.role] for rule in rules]
-    seeker = parts.select(
-        "*", _of_rule(wanted).alias("wanted"), bins(F.col("start") - max_gap, F.col("end") + max_gap)
-    )
-    partner = parts.select(
-        "*", _of_rule([rule.role for rule in rules]).alias("role"), bins(F.col("start"), F.col("end"))
+    described = parts.withColumns(
+        {"role": _of_rule([rule.role for rule in rules]), "wanted": _of_rule(wanted)}
     )
+    seeker = described.select("*", bins(F.col("start") - max_gap, F.col("end") + max_gap))
+    partner = described.select("*", bins(F.col("start"), F.col("end")))
     gap = F.greatest(
         F.col("partner.start") - F.col("seeker.end"), F.col("seeker.start") - F.col("partner.end")
     )
     fits = [
         *[F.col(f"seeker.{key}") == F.col(f"partner.{key}") for key in ("row", "scope", "bin")],
-        F.array_contains("wanted", F.col("role")),
+        F.array_contains("seeker.wanted", F.col("partner.role")),
+        F.array_contains("partner.wanted", F.col("seeker.role")),
         gap.between(0, max_gap),
     ]
     linked = seeker.alias("seeker").join(partner.alias("partner"), fits, "left_semi")
