@@ -88,6 +88,8 @@ class _PageReader:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._slots: list[Slot] = []
+        self._open_furniture = 0
+        self._content_digest = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -100,7 +102,11 @@ class _PageReader:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            slot = Slot(len(text), min(self._link_chars, len(text)), zlib.crc32(text.encode()))
+            encoded = text.encode()
+            # Copies of an article may differ in their adverts and menus, yet count as one page.
+            if not (self._open_furniture or self._link_chars >= len(text)):
+                self._content_digest = zlib.crc32(encoded, self._content_digest)
+            slot = Slot(len(text), min(self._link_chars, len(text)), zlib.crc32(encoded))
             slot.blocks.append(len(self.blocks))
             self._open[-1].children.append(Pattern(TEXT, [], slot))
             self._slots.append(slot)
@@ -116,6 +122,7 @@ class _PageReader:
             self._close_last()
         self._tags.append(tag)
         self._open.append(Pattern(_token(tag, attributes), []))
+        self._open_furniture += self._open[-1].token.endswith(FURNITURE)
 
     def close(self, tag: str) -> None:
         if tag in self._tags:
@@ -126,16 +133,15 @@ class _PageReader:
         self.end_block()
         while len(self._tags) > 1:
             self._close_last()
-        # Copies of an article differ in their adverts and menus, but not in their longest block.
-        digest = zlib.crc32(max(self.blocks, key=len, default="").encode())
         root = self._open[0]
         root.children = fold_repeats(root.children)
         for slot in self._slots:
-            slot.page, slot.pages = digest, 1
+            slot.page, slot.pages = self._content_digest, 1
         return root
 
     def _close_last(self) -> str:
         element = self._open.pop()
+        self._open_furniture -= element.token.endswith(FURNITURE)
         if element.children:
             if len(element.children) > 1:
                 element.children = fold_repeats(element.children)
