@@ -44,6 +44,7 @@ _MIN_DOCUMENTS = 3
 _MIN_LIFT, _HARMLESS_LIFT = 5.0, 2.0
 _MIN_G_STATISTIC = 10.83
 _VOTES_PER_DOCUMENT = 3
+_MIN_VOTE_STRENGTH = 0.2
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class ToxicityModel:
 
 
 def match_lexicon(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
-    """Add the distinct ``terms`` in each whole text, heaviest first, and their ``density``.
+    """Add each whole text's distinct ``hits`` (weight and term, heaviest first) and ``density``.
 
     A lexicon over ``MAX_LEXICON_CHARACTERS`` is refused, which bounds the broadcast.
     """
@@ -71,17 +72,18 @@ def match_lexicon(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Data
     def prepare() -> Compute:
         matcher = Matcher(Lexicon(*shared.value))
 
-        def compute(texts: pa.Array) -> tuple[list[list[str]], list[float]]:
-            terms, densities = [], []
+        def compute(texts: pa.Array) -> tuple[list[list[tuple[float, str]]], list[float]]:
+            distinct, densities = [], []
             for words in map(folded_words, strings(texts)):
                 hits = matcher.hits(words)
-                terms.append([term for _, term in sorted(set(hits), reverse=True)])
+                distinct.append(sorted(set(hits), reverse=True))
                 densities.append(sum(weight for weight, _ in hits) / (len(words) + _PRIOR_WORDS))
-            return terms, densities
+            return distinct, densities
 
         return compute
 
-    return with_computed(docs, [as_text(text)], "terms array<string>, density double", prepare)
+    fields = "hits array<struct<weight:double,term:string>>, density double"
+    return with_computed(docs, [as_text(text)], fields, prepare)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -182,11 +184,14 @@ def _elect(sample: DataFrame, shortlist: list[Row]) -> dict[str, float]:
     """The weights of the terms that are among the strongest in several toxic texts.
 
     Every rare word of a much-copied toxic text looks significant. Its insults also occur
-    elsewhere, so they are stronger and take that text's votes.
+    elsewhere, so they are stronger and take that text's votes. A term that is far weaker than
+    another in the same text explains nothing more, and gets no vote either.
     """
     strengths = Lexicon({row.term: row.strength for row in shortlist})
     matched = match_lexicon(sample.where(F.col("label") == 1), strengths)
-    votes = matched.select(F.explode(F.slice("terms", 1, _VOTES_PER_DOCUMENT)).alias("term"))
+    strongest = F.get("hits", 0)["weight"].alias("strongest")
+    votes = matched.select(strongest, F.inline(F.slice("hits", 1, _VOTES_PER_DOCUMENT)))
+    votes = votes.where(F.col("weight") >= _MIN_VOTE_STRENGTH * F.col("strongest"))
     elected = votes.groupBy("term").count().where(F.col("count") >= _MIN_DOCUMENTS)
     names = {row.term for row in elected.collect()}
     return {row.term: float(np.log(row.lift)) for row in shortlist if row.term in names}
