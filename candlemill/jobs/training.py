@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.jobs.features import read_export
-from candlemill.ml.experiments import Trial, search_settings
+from candlemill.ml.experiments import Experiment, Trial, search_settings
 from candlemill.ml.inputs import select_features
 from candlemill.ml.per_symbol import fit_per_symbol, score_per_symbol
 from candlemill.ml.saved_models import load_model, save_model
@@ -27,10 +27,11 @@ from candlemill.operators.metrics import regression_metrics
 from candlemill.sources import folders
 from candlemill.sources.files import scan_parquet, write_json, write_json_parts, write_parquet
 from candlemill.sources.literals import small_table
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import scratch_table
 
 logger = logging.getLogger(__name__)
 
+EXPERIMENT_SCHEMA = "variant string, scores bigint, rmse double, mae double, r2 double"
 DECISION_SCHEMA = (
     "role string, last_train_date date, train_rows bigint, test_rows bigint, "
     "rmse double, mae double, r2 double, serving boolean"
@@ -60,12 +61,19 @@ def train_model(
     """
     export = read_export(spark, feature_dir, infer_types)
     inputs = select_features(export, inputs)
-    evaluation = train_and_evaluate(materialize(export), cutoff, algorithm, settings, inputs)
+    features = scratch_table(export, "features")
+    evaluation = train_and_evaluate(features, cutoff, algorithm, settings, inputs)
     if model_dir is not None:
         save_model(spark, evaluation.model, model_dir, evaluation.metrics)
     return evaluation
 
 
+def report_experiment(experiment: Experiment, report_dir: str) -> None:
+    """Publish the accuracy of each method or cutoff that an experiment tried."""
+    rows = [(str(variant), *metrics) for variant, metrics in experiment.metrics.items()]
+    write_json(small_table(experiment.scored.sparkSession, rows, EXPERIMENT_SCHEMA), report_dir)
+
+
 def tune_model(
     features: DataFrame,
     fit_through: date,

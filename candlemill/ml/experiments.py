@@ -20,12 +20,14 @@ from candlemill.ml.trees import (
     ALGORITHMS,
     Metrics,
     Model,
+    TrainingSet,
     TreeSettings,
     evaluate,
     fit_gbt,
     require_test_rows,
     run_concurrently,
     score,
+    training_set,
 )
 from candlemill.operators.bars import history_window
 from candlemill.operators.features import lag_name, past_warm_up, time_split
@@ -149,13 +151,14 @@ def search_settings(
     validation, _ = time_split(later, validate_through)
     require_test_rows(validation)
 
-    def attempt(depth: int, bin_count: int) -> Trial:
+    def attempt(examples: TrainingSet, depth: int, bin_count: int) -> Trial:
         candidate = replace(settings, depth=depth, bins=bin_count)
-        model = fit_gbt(train, settings=candidate)
+        model = examples.fit_gbt(candidate)
         return Trial(candidate, model.train_rows, evaluate(model, validation).metrics)
 
-    attempts = [partial(attempt, *choice) for choice in product(depths, bins)]
-    trials = run_concurrently(features.sparkSession, attempts)
+    with training_set(train, partitions=settings.partitions) as examples:
+        attempts = [partial(attempt, examples, *choice) for choice in product(depths, bins)]
+        trials = run_concurrently(features.sparkSession, attempts)
     return sorted(trials, key=lambda t: (t.validation.rmse, t.settings.depth, t.settings.bins))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import is_finite
-from candlemill.operators.features import MODEL_INPUTS
+from candlemill.operators.features import MODEL_INPUTS, split_name
 from candlemill.schemas import BAR_KEY
 
 LABEL = "close"
@@ -64,7 +64,7 @@ def model_inputs(
     inputs = select_features(features, inputs)
     return complete_rows(features, inputs).select(
         *BAR_KEY,
-        F.when(F.col("date") <= cutoff, "train").otherwise("test").alias("split"),
+        split_name(cutoff),
         F.col(LABEL).cast("double").alias("label"),
         input_array(inputs),
     )

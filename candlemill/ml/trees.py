@@ -2,9 +2,10 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple, TypeVar
 
@@ -29,30 +30,35 @@ logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-# A fit makes a pass per tree level, so tiny tasks cost more in scheduling than they save.
-_MIN_ROWS_PER_TASK = 50_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_ROWS_IN_ONE_PARTITION = 25_000
 _CONCURRENT_FITS = 6
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of an ensemble. ``step`` is the learning rate and applies to boosting only."""
+    """The size of an ensemble. ``step`` is the learning rate and applies to boosting only.
+
+    Spark draws bin edges and bootstraps per partition, so the number of ``partitions`` shapes a
+    model just as the seed does. By default it follows from the number of training rows alone, and
+    the same rows and settings give the same model on any cluster.
+    """
 
     trees: int = 20
     depth: int = 5
     bins: int = 32
     step: float = 0.1
     seed: int = DEFAULT_SEED
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted pipeline, with the number of rows it learned from and the last of their dates."""
+    """A fitted pipeline, with its number of training rows, their last date and its settings."""
 
     pipeline: PipelineModel
     train_rows: int | None = None
     last_train_date: date | None = None
+    settings: TreeSettings | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -82,15 +88,85 @@ class Evaluation(NamedTuple):
     metrics: Metrics
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Complete rows as vectors, laid out once for any number of fits."""
+
+    examples: DataFrame
+    inputs: Sequence[str]
+    label: str
+    rows: int
+    last_date: date
+    partitions: int
+
+    def fit_gbt(self, settings: TreeSettings) -> Model:
+        """Fit gradient-boosted trees with squared loss."""
+        regressor = GBTRegressor(maxIter=settings.trees, stepSize=settings.step, lossType="squared")
+        return self._fit(regressor, settings)
+
+    def fit_random_forest(self, settings: TreeSettings) -> Model:
+        """Fit bootstrapped trees, trying a third of the inputs at each split."""
+        regressor = RandomForestRegressor(numTrees=settings.trees, featureSubsetStrategy="onethird")
+        return self._fit(regressor, settings)
+
+    def _fit(
+        self, regressor: GBTRegressor | RandomForestRegressor, settings: TreeSettings
+    ) -> Model:
+        regressor.setParams(
+            featuresCol=VECTOR,
+            labelCol=self.label,
+            maxDepth=settings.depth,
+            maxBins=settings.bins,
+            seed=settings.seed,
+        )
+        pipeline = PipelineModel([assembler(self.inputs), regressor.fit(self.examples)])
+        used = replace(settings, partitions=self.partitions)
+        return Model(pipeline, self.rows, self.last_date, used)
+
+
+@contextmanager
+def training_set(
+    train: DataFrame,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    label: str = LABEL,
+    partitions: int | None = None,
+) -> Iterator[TrainingSet]:
+    """Lay out the complete rows, and cache them until the block ends."""
+    inputs = select_features(train, inputs, label=label)
+    rows = complete_rows(train, [*inputs, label])
+    count, last_date = rows.agg(F.count("*"), F.max("date")).first()
+    if count == 0:
+        raise ValueError("The training set is empty: no row has the label and all inputs")
+
+    # Spark samples by position, both for bin edges and for bootstraps. Laying the rows out by
+    # their keys keeps the model independent of how they were stored or what was stored with them.
+    partitions = partitions or default_partitions(count)
+    laid_out = rows.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    examples = assembler(inputs).transform(laid_out).select(VECTOR, label).persist()
+    try:
+        yield TrainingSet(examples, inputs, label, count, last_date, partitions)
+    finally:
+        examples.unpersist()
+
+
+def default_partitions(rows: int) -> int:
+    """One partition for 25,000 rows, 12 for a million, and 1,170 for a billion.
+
+    A fit makes a pass per tree level, so partitions grow in size as well as in number; countless
+    small tasks would cost more in scheduling than they save.
+    """
+    return math.ceil((rows / _ROWS_IN_ONE_PARTITION) ** (2 / 3))
+
+
 def fit_gbt(
     train: DataFrame,
     inputs: Sequence[str] = MODEL_INPUTS,
     settings: TreeSettings = TreeSettings(),
     label: str = LABEL,
 ) -> Model:
-    """Fit gradient-boosted trees with squared loss on the complete rows."""
-    regressor = GBTRegressor(maxIter=settings.trees, stepSize=settings.step, lossType="squared")
-    return _fit(regressor, train, inputs, settings, label)
+    """Fit gradient-boosted trees on the complete rows."""
+    with training_set(train, inputs, label, settings.partitions) as examples:
+        return examples.fit_gbt(settings)
 
 
 def fit_random_forest(
@@ -99,51 +175,14 @@ def fit_random_forest(
     settings: TreeSettings = TreeSettings(),
     label: str = LABEL,
 ) -> Model:
-    """Fit bootstrapped trees on the complete rows, trying a third of the inputs at each split."""
-    regressor = RandomForestRegressor(numTrees=settings.trees, featureSubsetStrategy="onethird")
-    return _fit(regressor, train, inputs, settings, label)
+    """Fit a random forest on the complete rows."""
+    with training_set(train, inputs, label, settings.partitions) as examples:
+        return examples.fit_random_forest(settings)
 
 
 ALGORITHMS = {"boosted_trees": fit_gbt, "random_forest": fit_random_forest}
 
 
-def _fit(
-    regressor: GBTRegressor | RandomForestRegressor,
-    train: DataFrame,
-    inputs: Sequence[str],
-    settings: TreeSettings,
-    label: str,
-) -> Model:
-    inputs = select_features(train, inputs, label=label)
-    rows = complete_rows(train, [*inputs, label])
-    count, last_date = rows.agg(F.count("*"), F.max("date")).first()
-    if count == 0:
-        raise ValueError("The training set is empty: no row has the label and all inputs")
-
-    # Spark samples by position, both for bin edges and for bootstraps. Laying the rows out by
-    # their keys keeps the model independent of how they were stored or what was stored with them.
-    tasks = _task_count(train.sparkSession, count)
-    laid_out = rows.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    packer = assembler(inputs)
-    examples = packer.transform(laid_out).select(VECTOR, label).persist()
-    regressor.setParams(
-        featuresCol=VECTOR,
-        labelCol=label,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-    try:
-        return Model(PipelineModel([packer, regressor.fit(examples)]), count, last_date)
-    finally:
-        examples.unpersist()
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
-
-
 def run_concurrently(spark: SparkSession, fits: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent fits side by side; each one alone leaves the cluster idle between passes."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:

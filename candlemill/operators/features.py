@@ -90,8 +90,13 @@ def scoring_period(rows: DataFrame, after: date) -> DataFrame:
 
 
 def time_split(rows: DataFrame, cutoff: date, on: str = "date") -> tuple[DataFrame, DataFrame]:
-    """Training rows up to and including the cutoff, and test rows after it."""
-    return rows.where(F.col(on) <= cutoff), rows.where(F.col(on) > cutoff)
+    """Training rows through the cutoff and test rows after it; ``on`` may be stored date text."""
+    return rows.where(F.col(on) <= cutoff.isoformat()), rows.where(F.col(on) > cutoff.isoformat())
+
+
+def split_name(cutoff: date) -> Column:
+    """On which side of the cutoff a row falls: ``train`` or ``test``."""
+    return F.when(F.col("date") <= cutoff, "train").otherwise("test").alias("split")
 
 
 def training_features(
@@ -131,11 +136,10 @@ def history_around(bars: DataFrame, changes: DataFrame) -> DataFrame:
     """
     day, first_change = F.col("date"), F.col("_first_change")
     firsts = changes.groupBy("symbol").agg(F.min(day).alias("_first_change"))
-    touched = bars.join(firsts, "symbol")
-    bars_back = F.dense_rank().over(Window.partitionBy("symbol").orderBy(day.desc()))
-    lead_in = touched.where(day < first_change).withColumn("_back", bars_back)
-    lead_in = lead_in.where(F.col("_back") <= REACH_BARS).drop("_back")
-    return touched.where(day >= first_change).union(lead_in).drop("_first_change")
+    # All bars from the first change on share one rank, so a single pass finds both kinds.
+    latest_first = Window.partitionBy("symbol").orderBy(F.least(day, first_change).desc())
+    ranked = bars.join(firsts, "symbol").withColumn("_rank", F.dense_rank().over(latest_first))
+    return ranked.where(F.col("_rank") <= REACH_BARS + 1).drop("_rank", "_first_change")
 
 
 def reached_features(bars: DataFrame, changed: Column) -> DataFrame:

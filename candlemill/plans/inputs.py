@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.bars import current_bars, sound_bars
-from candlemill.operators.features import scoring_period, training_features
+from candlemill.operators.features import scoring_period, time_split, training_features
 from candlemill.operators.forecast_checks import current_forecasts
 from candlemill.operators.keyed import since_first_of
 from candlemill.operators.quotes import current_quotes
@@ -46,6 +46,10 @@ class Inputs:
         """The bars after a day, without reading the older part of the store."""
         return current_bars(scoring_period(self.table("stored_bars"), day))
 
+    def bars_through(self, day: date) -> DataFrame:
+        """The bars up to and including a day, without reading the newer part of the store."""
+        return current_bars(time_split(self.table("stored_bars"), day)[0])
+
     def bars_for(self, rows: DataFrame) -> DataFrame:
         """The bars that are recent enough to match any of some dated rows."""
         return current_bars(since_first_of(self.table("stored_bars"), rows))

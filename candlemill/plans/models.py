@@ -40,6 +40,12 @@ def _with_metrics(evaluation: Evaluation) -> DataFrame:
     return evaluation.scored.select(*BAR_KEY, "close", "prediction", *figures)
 
 
+def _reported(experiment: experiments.Experiment, report_dir: str | None) -> DataFrame:
+    report_dir = report_dir or scratch_folder(experiment.scored.sparkSession, "metrics")
+    training.report_experiment(experiment, report_dir)
+    return experiment.scored
+
+
 def saved_model_dir(
     spark: SparkSession, data_dir: str, cutoff: date, settings: TreeSettings
 ) -> str:
@@ -47,7 +53,7 @@ def saved_model_dir(
 
     Features only look back, so the later bars are dropped at the scan.
     """
-    bars, _ = time_split(Inputs(spark, data_dir).bars(), cutoff)
+    bars = Inputs(spark, data_dir).bars_through(cutoff)
     model_dir = scratch_folder(spark, "model")
     save_model(spark, fit_gbt(materialize(training_features(bars)), settings=settings), model_dir)
     return model_dir
@@ -84,10 +90,15 @@ def compare_tree_models(
     data_dir: str,
     cutoff: date = CUTOFF,
     settings: TreeSettings = TreeSettings(),
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """The held-out bars as estimated by boosted trees, a forest and the previous close."""
-    scored, metrics = experiments.compare_methods(_features(spark, data_dir), cutoff, settings)
-    errors = {method: figures.rmse for method, figures in metrics.items()}
+    """The held-out bars as estimated by boosted trees, a forest and the previous close.
+
+    Each method's accuracy is published in ``report_dir``, by default a scratch folder.
+    """
+    comparison = experiments.compare_methods(_features(spark, data_dir), cutoff, settings)
+    errors = {method: figures.rmse for method, figures in comparison.metrics.items()}
+    scored = _reported(comparison, report_dir)
     return scored.withColumn("method_rmse", mapped("method", errors).cast("double"))
 
 
@@ -107,10 +118,11 @@ def next_close_model(
     data_dir: str,
     cutoff: date = CUTOFF,
     settings: TreeSettings = TreeSettings(),
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Predict each next close from the bar before it, for an accuracy figure free of leakage."""
+    """Predict each next close from the bar before it, and report an accuracy free of leakage."""
     targets = materialize(experiments.with_next_close(Inputs(spark, data_dir).features()))
-    return experiments.predict_next_close(targets, cutoff, settings).scored
+    return _reported(experiments.predict_next_close(targets, cutoff, settings), report_dir)
 
 
 def walk_forward_backtest(
@@ -118,9 +130,11 @@ def walk_forward_backtest(
     data_dir: str,
     cutoffs: Sequence[date] = MONTH_ENDS,
     settings: TreeSettings = TreeSettings(),
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Retrain at each month's end and score the month that follows."""
-    return experiments.walk_forward(_features(spark, data_dir), cutoffs, settings).scored
+    """Retrain at each month's end, score the month that follows, and report each one's accuracy."""
+    backtest = experiments.walk_forward(_features(spark, data_dir), cutoffs, settings)
+    return _reported(backtest, report_dir)
 
 
 def tune_boosted_trees(

@@ -1,7 +1,4 @@
-"""Steps that fit, save and apply models, measure them and forecast with them.
-
-Steps that work with any model use the forest, which needs far fewer passes than boosting.
-"""
+"""Steps that fit, save and apply models, measure them and forecast with them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,26 +41,32 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_sizes(spark, trees.fit_random_forest(train))
 
 
-def score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete held-out feature row with a model's prediction."""
+def score(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Every complete held-out feature row with the boosted model's prediction."""
     train, test = _split(spark, data_dir)
-    return trees.score(trees.fit_random_forest(train), test)
+    return trees.score(trees.fit_gbt(train, settings=settings), test)
 
 
-def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model, and list the inputs in the order that was recorded with it."""
+def save_model(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Save the boosted model, and list the inputs in the order that was recorded with it."""
     train, _ = _split(spark, data_dir)
-    model = trees.fit_random_forest(train)
+    model = trees.fit_gbt(train, settings=settings)
     version = saved_models.save_model(spark, model, scratch_folder(spark, "model"))
     notes = saved_models.training_notes(spark, version)
     rows = [(*numbered, notes["train_rows"]) for numbered in enumerate(notes["inputs"], start=1)]
     return small_table(spark, rows, "position int, input string, train_rows bigint")
 
 
-def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Each held-out bar's prediction by a model ``before_saving`` it and after loading it again."""
     train, test = _split(spark, data_dir)
-    model, model_dir = trees.fit_random_forest(train), scratch_folder(spark, "model")
+    model, model_dir = trees.fit_gbt(train, settings=settings), scratch_folder(spark, "model")
     saved_models.save_model(spark, model, model_dir)
     before = trees.score(model, test).withColumnRenamed("prediction", "before_saving")
     after = trees.score(saved_models.load_model(spark, model_dir), before)
@@ -131,8 +134,10 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_features(forecast_path(spark, data_dir), training_weekdays=True)
 
 
-def forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model's estimate for every symbol and day to forecast."""
+def forecast_scores(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """The boosted model's estimate for every symbol and day to forecast."""
     train, _ = _split(spark, data_dir)
-    model = trees.fit_random_forest(train)
+    model = trees.fit_gbt(train, settings=settings)
     return forecasting.forecast_scores(model, forecast_features(spark, data_dir))

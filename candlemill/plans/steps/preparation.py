@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.functions import dates
 from candlemill.ml import inputs as ml_inputs
@@ -81,13 +80,12 @@ def lag_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each bar with the ``split`` it falls in."""
-    train, test = features.time_split(Inputs(spark, data_dir).bars(), cutoff)
-    return train.withColumn("split", F.lit("train")).union(test.withColumn("split", F.lit("test")))
+    return Inputs(spark, data_dir).bars().select("*", features.split_name(cutoff))
 
 
 def scoring_period(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The bars after the cutoff."""
-    return features.scoring_period(Inputs(spark, data_dir).bars(), cutoff)
+    return Inputs(spark, data_dir).bars_after(cutoff)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,36 @@
-import logging
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.jobs import training
-from candlemill.ml import experiments
+from candlemill.ml import trees
 from candlemill.ml.saved_models import load_model
-from candlemill.ml.trees import TreeSettings, evaluate, score
+from candlemill.ml.trees import Metrics, TreeSettings, evaluate, score
 from candlemill.operators.features import CALENDAR_FIELDS, MODEL_INPUTS, time_split
 from candlemill.operators.metrics import regression_metrics
 from candlemill.plans import models
 from candlemill.plans.inputs import CUTOFF
 from candlemill.plans.inputs_sql import HISTORY, INPUTS
+from candlemill.sources.files import scan_json
 from tests.support.models import HELD_OUT, SMALL, rows_through
 from tests.support.spark import tuples
 from tests.support.sql import assert_matches, assert_same_rows
 
 
 @pytest.fixture
-def reported(caplog):
-    """Gives the metrics that experiments have logged, by variant."""
-    caplog.set_level(logging.INFO, logger=experiments.__name__)
-    return lambda: dict(r.args[1:] for r in caplog.records if r.name == experiments.__name__)
+def reported(spark, folder):
+    """Reads back the metrics that an experiment has published, by variant."""
 
+    def read():
+        report = scan_json(spark, folder("metrics"), training.EXPERIMENT_SCHEMA)
+        return {variant: Metrics(*figures) for variant, *figures in tuples(report)}
 
-def test_methods_are_compared_on_the_same_bars(spark, tables, sql):
-    compared = models.compare_tree_models(spark, tables, settings=SMALL)
+    return read
+
+
+def test_methods_are_compared_on_the_same_bars(spark, tables, sql, folder, reported):
+    compared = models.compare_tree_models(spark, tables, CUTOFF, SMALL, folder("metrics"))
     expected = f"""SELECT unnest(['boosted_trees', 'random_forest', 'previous_close']) AS method, *
         FROM ({HELD_OUT})"""
     assert_matches(compared.drop("prediction", "method_rmse"), sql.sql(expected))
@@ -35,14 +39,16 @@ def test_methods_are_compared_on_the_same_bars(spark, tables, sql):
         "method, sqrt(avg(pow(close - prediction, 2))) AS method_rmse"
     )
     assert_matches(compared.select("method", "method_rmse").distinct(), errors)
+    written = {method: metrics.rmse for method, metrics in reported().items()}
+    assert written == pytest.approx(dict(errors.fetchall()))
     repeated = compared.where("method = 'previous_close'").select("symbol", "date", "prediction")
     previous = f"""{INPUTS} SELECT symbol, date, lag_1::DOUBLE AS prediction
         FROM complete_features WHERE date > '{CUTOFF}'"""
     assert_matches(repeated, sql.sql(previous))
 
 
-def test_the_next_close_is_split_by_its_own_date(spark, tables, sql, reported):
-    scored = models.next_close_model(spark, tables, settings=SMALL)
+def test_the_next_close_is_split_by_its_own_date(spark, tables, sql, folder, reported):
+    scored = models.next_close_model(spark, tables, CUTOFF, SMALL, folder("metrics"))
     expected = sql.sql(f"""{INPUTS}
         SELECT symbol, date, lead(date) OVER history AS target_date,
                lead(close) OVER history AS next_close
@@ -55,22 +61,29 @@ def test_the_next_close_is_split_by_its_own_date(spark, tables, sql, reported):
     assert metrics["boosted_trees"] == pytest.approx(tuple(measured))
 
 
-def test_a_backtest_uses_the_latest_earlier_model(spark, tables, sql, features, model, reported):
-    scored = models.walk_forward_backtest(spark, tables, settings=SMALL)
+def test_a_backtest_uses_the_latest_earlier_model(
+    spark, tables, sql, features, model, folder, reported
+):
+    scored = models.walk_forward_backtest(
+        spark, tables, settings=SMALL, report_dir=folder("metrics")
+    )
     assert_matches(scored.select("symbol", "date", "close"), sql.sql(HELD_OUT))
     fitted = {cutoff: rows_through(sql, cutoff) for cutoff in models.MONTH_ENDS}
     for day, cutoff, train_rows in tuples(scored, "date", "cutoff", "train_rows"):
         assert cutoff == max(end for end in fitted if end < day)
         assert train_rows == fitted[cutoff]
-    assert list(reported()) == list(fitted)
+    assert list(reported()) == list(map(str, fitted))
 
     in_january = F.col("date").between(date(2024, 1, 1), date(2024, 1, 31))
     january = scored.where(in_january).select("symbol", "date", "prediction")
     assert_same_rows(january, score(model, features.where(in_january)))
 
 
-def test_one_of_six_settings_is_chosen(spark, tables):
+def test_one_of_six_settings_is_chosen_and_all_share_one_layout(spark, tables, sql, monkeypatch):
+    layouts = []
+    monkeypatch.setattr(trees, "default_partitions", lambda rows: layouts.append(rows) or 1)
     trials = models.tune_boosted_trees(spark, tables, settings=TreeSettings(trees=1))
+    assert layouts == [rows_through(sql, models.TUNING_CUTOFF), rows_through(sql, CUTOFF)]
     ranked = tuples(trials, "validation_rmse", "depth", "bins", "chosen")
     assert sorted(row[1:3] for row in ranked) == [(d, b) for d in (3, 5, 7) for b in (32, 128)]
     assert [row[3] for row in ranked] == [True] + [False] * 5

@@ -1,5 +1,9 @@
+import inspect
+
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 
+from candlemill.ml.saved_models import load_model
 from candlemill.ml.trees import evaluate
 from candlemill.operators.features import MODEL_INPUTS, scoring_period
 from candlemill.plans.forecasts_sql import FORECAST_INPUTS
@@ -17,16 +21,24 @@ def test_later_boosted_trees_count_less_while_a_forest_weighs_all_alike(spark, t
     assert tuples(forest.drop("tree", "nodes")) == [(1, 5, rows_through(sql, CUTOFF))] * 20
 
 
-def test_a_model_is_saved_with_its_input_order(spark, tables):
-    saved = modelling.save_model(spark, tables)
+@pytest.mark.parametrize("name", ["score", "save_model", "load_model", "forecast_scores"])
+def test_steps_use_the_full_model_by_default(name):
+    assert inspect.signature(getattr(modelling, name)).parameters["settings"].default.trees == 20
+
+
+def test_the_boosted_model_is_saved_with_its_input_order(spark, tables, folder, monkeypatch):
+    monkeypatch.setattr(modelling, "scratch_folder", lambda _, purpose: folder(purpose))
+    saved = modelling.save_model(spark, tables, SMALL)
+    assert isinstance(load_model(spark, folder("model")).ensemble, GBTRegressionModel)
     assert tuples(saved, "position", "input") == list(enumerate(MODEL_INPUTS, start=1))
 
 
-def test_scores_survive_saving_and_loading(spark, tables, sql):
-    reloaded = modelling.load_model(spark, tables)
+def test_scores_survive_saving_and_loading(spark, tables, sql, features, model):
+    reloaded = modelling.load_model(spark, tables, SMALL)
     assert reloaded.where("prediction != before_saving").isEmpty()
 
-    scored = modelling.score(spark, tables)
+    scored = modelling.score(spark, tables, SMALL)
+    assert_same_rows(scored, evaluate(model, scoring_period(features, CUTOFF)).scored)
     assert_matches(scored.select("symbol", "date", "close"), sql.sql(HELD_OUT))
     assert_same_rows(reloaded.drop("before_saving"), scored)
 

@@ -7,7 +7,8 @@ import pytest
 from candlemill.jobs.upkeep import bucket_store
 from candlemill.operators.features import training_features
 from candlemill.plans import features, forecasts, ingest, market, reports, scores, store
-from candlemill.plans.inputs import Inputs
+from candlemill.plans.inputs import CUTOFF, Inputs
+from candlemill.plans.steps import preparation
 from tests.support.spark import settings
 from tests.support.sql import assert_same_rows
 
@@ -43,7 +44,7 @@ def plan_of(spark, capsys):
     def explain(rows):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             rows.explain("formatted")
-        return capsys.readouterr().out.partition("===== Subqueries")[0]
+        return capsys.readouterr().out
 
     return explain
 
@@ -55,7 +56,9 @@ def nodes(plan, name):
 @pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda query: query.__name__)
 def test_no_single_task_no_pairing_of_all_rows_and_no_python(spark, tables, plan_of, query):
     plan = plan_of(query(spark, tables))
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+    # Only a subquery that finds a date bound may end in one task, which gets one row per task.
+    assert plan.count("SinglePartition") == plan.count("Functions [1]: [partial_min(date")
 
 
 def test_all_features_come_from_one_sort_of_bars_that_were_reduced_first(spark, tables, plan_of):
@@ -92,5 +95,18 @@ def test_a_lookup_reads_only_its_symbol_and_parses_the_file_once(spark, tables,
     assert plan.count("from_json") == 1
 
 
-def test_a_cutoff_reaches_the_files(spark, tables, plan_of):
-    assert "GreaterThan(date,2023-12-31)" in plan_of(features.serving_features(spark, tables))
+@pytest.mark.parametrize("query", [features.serving_features, preparation.scoring_period])
+def test_a_cutoff_reaches_the_files(spark, tables, plan_of, query):
+    assert re.search(
+        r"PushedFilters: .*GreaterThan\(date,2023-12-31", plan_of(query(spark, tables))
+    )
+
+
+def test_training_for_publication_skips_the_later_files(spark, tables, plan_of):
+    plan = plan_of(Inputs(spark, tables).bars_through(CUTOFF))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(date,2023-12-31", plan)
+
+
+def test_splitting_by_date_takes_one_scan_and_one_shuffle(spark, tables, plan_of):
+    plan = plan_of(preparation.time_split(spark, tables))
+    assert (plan.count("ReadSchema"), nodes(plan, "Exchange")) == (1, 1)
