@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.sources import folders
@@ -30,13 +31,16 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path, mode="errorifexists")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read CSV with a header. Without a schema, types are inferred in an extra pass.
 
-    A header that disagrees with the schema, or a value that does not fit it, fails the read.
+    A header that disagrees with the schema, or a value that does not fit it, fails the read. If no
+    value holds a line break, turning ``multi_line`` off lets several tasks share one large file.
     """
     reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=multi_line)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -58,20 +62,42 @@ def scan_json(
     schema: str | StructType,
     part: str | None = None,
     missing_ok: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read the JSON published at a path, or one named part of it.
+    """Read the JSON that is published at a path or plainly lies there, or one named part of it.
 
-    A path that ends in ``.json`` is read as a plain file of JSON Lines or of one-line arrays.
-    If nothing is there, the result is empty with ``missing_ok`` and an error without.
+    A plain file holds an object or array per line, or with ``multi_line`` one array over many
+    lines. Unless that is given, an extra pass finds out which files do. If nothing is there, the
+    result is empty with ``missing_ok`` and an error without. Malformed JSON fails the read.
     """
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
-    if version := VersionedFolder(spark, path).latest():
-        return reader.json(folders.join(version.path, part or ""))
-    if path.endswith(".json") and folders.exists(spark, path):
-        return reader.json(path)
-    if missing_ok:
-        return empty_table(spark, schema)
-    raise FileNotFoundError(f"No {part or 'JSON'} has been published in {path}")
+
+    def read(location: str, multi_line: bool) -> DataFrame:
+        return spark.read.json(location, schema, mode="FAILFAST", multiLine=multi_line)
+
+    published, plain = VersionedFolder(spark, path), folders.join(path, part) if part else path
+    if version := published.latest():
+        return read(folders.join(version.path, part or ""), multi_line=False)
+    if published.is_versioned() or not folders.exists(spark, plain):
+        if missing_ok:
+            return empty_table(spark, schema)
+        raise FileNotFoundError(f"No {part or 'JSON'} has been published in {path}")
+    if multi_line is not None:
+        return read(plain, multi_line)
+    layouts = _json_layouts(spark, plain)
+    spread = [file for file, is_spread in layouts if is_spread]
+    if len(spread) in (0, len(layouts)):
+        return read(plain, multi_line=bool(spread))
+    is_spread = F.col("_metadata.file_path").isin(spread)
+    return read(plain, True).where(is_spread).union(read(plain, False).where(~is_spread))
+
+
+def _json_layouts(spark: SparkSession, path: str) -> list[Row]:
+    """Each file that is not blank, and whether its first line opens an array and leaves it open."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    opens = F.col("value").rlike(r"^\uFEFF?\s*\[") & ~F.col("value").rlike(r"\]\s*$")
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    lines = lines.select("_metadata.file_path", place, opens.alias("opens"))
+    return lines.groupBy("file_path").agg(F.min_by("opens", "place")).collect()
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

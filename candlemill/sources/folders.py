@@ -1,5 +1,6 @@
 """File system access through Hadoop, so that paths may be local, on HDFS or in object storage."""
 
+import json
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -28,7 +29,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = resolve(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    # Joined inside the JVM, since every call into it is a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    files, location = resolve(spark, path)
+    return files.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -71,3 +81,21 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int = 16 << 20) -> byt
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     return read_bytes(spark, path).decode()
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Create or update a job's own small file of bookkeeping."""
+    files, location = resolve(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_note`` wrote; None if there is no note or its writing was cut short."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None

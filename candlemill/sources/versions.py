@@ -2,14 +2,14 @@
 
 Spark's overwrite mode deletes the old files first, so a failed job loses both. Here each write
 goes to a new numbered subfolder and counts only once an empty marker file stands beside it.
-Older versions stay until the storage's retention rules expire them. A folder has one writer at a
-time.
+A long-running writer can expire the versions that it wrote itself; all others stay until the
+storage's retention rules remove them. A folder has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +35,11 @@ class VersionedFolder:
 
     spark: SparkSession
     path: str
+    _published: set[Version] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def is_versioned(self) -> bool:
+        """Whether any version has been started here, finished or not."""
+        return bool(self._names())
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -64,6 +69,15 @@ class VersionedFolder:
         version = self._version(last + 1, label)
         yield version
         folders.write_text(self.spark, version.path + _MARKER)
+        self._published.add(version)
+
+    def expire(self, versions: Iterable[Version]) -> None:
+        """Remove those of some versions that this very object published, and leave the rest."""
+        for version in sorted(self._published.intersection(versions)):
+            for made in (version.path + _MARKER, version.path):
+                files, location = folders.resolve(self.spark, made)
+                files.delete(location, True)
+            self._published.remove(version)
 
     def _names(self) -> list[re.Match]:
         matches = map(_NAME.fullmatch, folders.list_names(self.spark, self.path))
