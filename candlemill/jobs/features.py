@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.bars import current_bars
-from candlemill.operators.features import FEATURE_SCHEMA, reached_features, training_features
-from candlemill.operators.ingest import overlay_quotes
-from candlemill.operators.quotes import current_quotes
+from candlemill.operators.bars import current_bars, usable_rows
+from candlemill.operators.features import (
+    FEATURE_SCHEMA,
+    history_around,
+    reached_features,
+    training_features,
+)
+from candlemill.operators.ingest import changed_quotes, overlay_quotes
+from candlemill.operators.keyed import newest
+from candlemill.operators.quotes import current_quotes, normalize_quotes
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.files import scan_csv, write_csv
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import workspace
+from candlemill.sources.versions import VersionedFolder
 
 
 def export_features(store: BarStore, output_dir: str, single_file: bool = False) -> None:
@@ -21,16 +28,17 @@ def export_features(store: BarStore, output_dir: str, single_file: bool = False)
 
 
 def read_export(spark: SparkSession, feature_dir: str, infer_types: bool = False) -> DataFrame:
-    """Read a feature export.
+    """Read a feature export, or the current one of a folder in which exports are published.
 
-    Inferring types costs a second pass, but accepts other column orders and extra columns. Known
-    columns keep their declared types, so that a symbol like ``0700`` does not become a number.
+    Inferring types costs a second pass, but accepts other column orders and extra columns. Only
+    the symbol is then taken as text regardless, so that ``0700`` does not become a number.
     """
+    if version := VersionedFolder(spark, feature_dir).latest():
+        feature_dir = version.path
     schema = StructType.fromDDL(FEATURE_SCHEMA)
     if infer_types:
-        known = {field.name: field for field in schema}
-        inferred = scan_csv(spark, feature_dir).schema
-        schema = StructType([known.get(field.name, field) for field in inferred])
+        inferred, symbol = scan_csv(spark, feature_dir).schema, schema["symbol"]
+        schema = StructType([symbol if field.name == "symbol" else field for field in inferred])
     # CSV reads an empty text as null, and no exported symbol is null.
     return scan_csv(spark, feature_dir, schema).fillna({"symbol": ""})
 
@@ -48,13 +56,14 @@ def rebuild_features(table: KeyedTable, store: BarStore) -> None:
 def refresh_features(table: KeyedTable, store: BarStore, feed: DataFrame) -> DataFrame:
     """Bring quotes that add or change bars into a store and the feature table built from it.
 
-    Only the feature rows that a change reaches are written; they are returned as read back. The
-    store is updated last, so after a stop the next run still finds the changes.
+    Only the bars around a change are shuffled, and only the feature rows that it reaches are
+    written; they are returned as read back. The store is updated last, so after a stop the next
+    run still finds the changes.
     """
-    quotes = current_quotes(feed)
-    symbols = quotes.select("symbol").distinct()
-    bars = current_bars(store.read()).join(symbols, "symbol", "left_semi")
-    reached = materialize(reached_features(overlay_quotes(bars, quotes), F.col("changed")))
-    replaced = table.upsert(reached)
-    store.append(quotes.join(reached.where("changed"), list(BAR_KEY), "left_semi"))
+    stored = store.read_months_of(normalize_quotes(feed))
+    with workspace(store.spark, "refresh") as work:
+        changes = work.table(changed_quotes(current_quotes(feed), stored))
+        bars = newest(history_around(usable_rows(store.read()), changes), BAR_KEY, "bar_id")
+        replaced = table.upsert(reached_features(overlay_quotes(bars, changes), F.col("changed")))
+        store.append(changes)
     return replaced

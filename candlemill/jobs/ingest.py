@@ -67,10 +67,14 @@ def incremental_ingest(
     """
     if not isinstance(symbols, DataFrame):
         symbols = store.spark.createDataFrame([[symbol] for symbol in symbols], "symbol string")
-    marks = ingest.load_marks(store.read(missing_ok=True), symbols)
-    appended = store.append(ingest.new_quotes(quotes.current_quotes(feed), marks, today), today)
-    stored_today = store.appended_rows().where(F.col("run_date") == today)
-    write_json(ingest.inserted_count(stored_today), report_path(report_dir, today))
+    due = ingest.due_quotes(feed, store.last_dates(), today)
+    due = due.join(ingest.watched_symbols(symbols), "symbol", "left_semi")
+    if store.has_unfinished_append():
+        due = ingest.not_stored(due, store.read_months_of(due))
+    appended = store.append(due, today)
+    # Move the last dates now, so that the next run need not read the months of this one.
+    store.last_dates()
+    write_json(ingest.inserted_count(store.appended_rows(today)), report_path(report_dir, today))
     return appended
 
 
@@ -101,7 +105,9 @@ def inserted_on(spark: SparkSession, report_dir: str, day: date) -> DataFrame:
 
 def backfill(feed: DataFrame, store: BarStore) -> DataFrame:
     """Append the late quotes that fill holes behind each symbol's last date, and return them."""
-    return store.append(ingest.hole_filling_quotes(quotes.current_quotes(feed), store.read()))
+    stored = store.read_months_of(quotes.normalize_quotes(feed))
+    late = ingest.hole_filling_quotes(quotes.current_quotes(feed), stored, store.last_dates())
+    return store.append(late)
 
 
 def merge_corrections(feed: DataFrame, store: BarStore) -> Merge:
@@ -112,7 +118,7 @@ def merge_corrections(feed: DataFrame, store: BarStore) -> Merge:
     """
     last_id = store.last_id()
     priced = quotes.current_quotes(feed).where(is_finite("close"))
-    store.append(ingest.changed_quotes(priced, store.read(missing_ok=True)))
+    store.append(ingest.changed_quotes(priced, store.read_months_of(quotes.normalize_quotes(feed))))
 
     stored = usable_rows(store.read(missing_ok=True))
     merged = newest(stored, BAR_KEY, "bar_id", totals=[F.min("bar_id").alias("first_id")])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import finite_or, is_finite
+from candlemill.functions.numbers import finite_or, is_finite, is_positive
 from candlemill.operators.keyed import newest, with_usable_key
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 
@@ -78,6 +78,11 @@ def foreign_bars(rows: DataFrame) -> DataFrame:
     return drop_store_id(newest(typed.select(*BAR_KEY, *order), BAR_KEY, *order))
 
 
+def priced_bars(bars: DataFrame) -> DataFrame:
+    """The bars whose close is finite and positive."""
+    return bars.where(is_positive("close"))
+
+
 def sound_bars(bars: DataFrame) -> DataFrame:
     """The bars whose close is a believable price: finite, positive and within the day's range."""
     low, close, high = F.col("low"), F.col("close"), F.col("high")

@@ -1,7 +1,8 @@
 """Deciding which quotes belong in the bar store.
 
-``stored`` is always the store's raw rows. ``quotes`` and ``bars`` have one row per symbol and
-date, which is what keeps the joins here balanced.
+``stored`` is always the store's raw rows; where it is matched with quotes, those of their months
+are enough. ``quotes`` and ``bars`` have one row per symbol and date, which is what keeps the joins
+here balanced.
 """
 
 from datetime import date
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import add_days
 from candlemill.operators.bars import bar_values, current_bars, latest_date
-from candlemill.operators.keyed import since_first_of, with_usable_key
+from candlemill.operators.keyed import newest, with_usable_key
+from candlemill.operators.quotes import current_quotes, normalize_quotes
 from candlemill.schemas import BAR_KEY
 
+_MAX_BROADCAST_SYMBOLS = 1_000_000
+
 
 def watched_symbols(watchlist: DataFrame) -> DataFrame:
     """Each symbol on a hand-kept list, once."""
@@ -34,6 +38,21 @@ def new_quotes(quotes: DataFrame, marks: DataFrame, as_of: date) -> DataFrame:
     return quotes.join(marks, "symbol").where(_is_due(as_of)).select(*quotes.columns)
 
 
+def due_quotes(feed: DataFrame, last_dates: DataFrame, as_of: date) -> DataFrame:
+    """The ``new_quotes`` of every symbol in a raw feed, given a stored table of last dates.
+
+    If that table is short enough to broadcast, old quotes are dropped where they are read and only
+    the due ones are shuffled. Otherwise versions are reduced first, which keeps the join balanced.
+    """
+
+    def due(quotes: DataFrame, marks: DataFrame) -> DataFrame:
+        return quotes.join(marks, "symbol", "left").where(_is_due(as_of)).drop("last_date")
+
+    if last_dates.count() > _MAX_BROADCAST_SYMBOLS:
+        return due(current_quotes(feed), last_dates)
+    return newest(due(normalize_quotes(feed), F.broadcast(last_dates)), BAR_KEY, "quote_id")
+
+
 def _is_due(as_of: date) -> Column:
     last_date = F.col("last_date")
     return last_date.isNull() | ((last_date < as_of) & (F.col("date") > last_date))
@@ -72,21 +91,20 @@ def not_stored(quotes: DataFrame, stored: DataFrame) -> DataFrame:
     An anti join alone would always shuffle the store. Going through a semi join lets Spark take a
     small batch of quotes to the store's files instead.
     """
-    keys = with_usable_key(since_first_of(stored, quotes).select(*BAR_KEY)).distinct()
+    keys = with_usable_key(stored.select(*BAR_KEY)).distinct()
     taken = keys.join(quotes, list(BAR_KEY), "left_semi")
     return quotes.join(taken, list(BAR_KEY), "left_anti")
 
 
-def hole_filling_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
+def hole_filling_quotes(quotes: DataFrame, stored: DataFrame, last_dates: DataFrame) -> DataFrame:
     """The quotes for days that the store lacks although it has later ones of their symbol."""
-    missing = not_stored(quotes, stored).join(latest_date(stored), "symbol")
+    missing = not_stored(quotes, stored).join(last_dates, "symbol")
     return missing.where(F.col("date") < F.col("last_date")).drop("last_date")
 
 
 def changed_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
     """The quotes that would add a bar or change any of a bar's five values."""
-    bars = current_bars(since_first_of(stored, quotes))
-    known = bars.select(*BAR_KEY, bar_values().alias("stored"))
+    known = current_bars(stored).select(*BAR_KEY, bar_values().alias("stored"))
     compared = quotes.join(known, list(BAR_KEY), "left")
     return compared.where(~bar_values().eqNullSafe(F.col("stored"))).drop("stored")
 

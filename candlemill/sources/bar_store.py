@@ -2,29 +2,43 @@
 
 The store does not enforce its key. Among the rows of one symbol and date, that with the greatest
 ``bar_id`` is the bar, so a correction is simply a later row.
+
+A store in files gets its appended rows in one folder per month, beside any files that it began
+with. A small ledger holds its last id and points to each symbol's last date, so a load reads only
+the months that it touches. The ledger is a cache: without it, the same facts come from a scan.
 """
 
+import hashlib
+import json
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import operator
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.functions.dates import format_date
+from candlemill.operators.bars import latest_date
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.sources import folders
 from candlemill.sources.files import CSV_OPTIONS
 from candlemill.sources.literals import empty_table
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import workspace
 
 logger = logging.getLogger(__name__)
 
 # Appended rows also record when they were fetched and which day's run stored them.
 _SCHEMA = f"{schemas.STORED_BARS}, fetched_at timestamp_ntz, run_date date"
+_LEDGER = "_ledger/state.json"
+_MONTH = "month="
+_MAX_PUSHED_RANGES = 64
 
 
 def _schema_for(format: str) -> StructType:
@@ -36,7 +50,9 @@ def _options_for(format: str, options: Mapping[str, str]) -> dict[str, str]:
     return {**(CSV_OPTIONS if format == "csv" else {}), **options}
 
 
-def scan_bars(spark: SparkSession, format: str, options: Mapping[str, str]) -> DataFrame:
+def scan_bars(
+    spark: SparkSession, format: str, options: Mapping[str, str | Sequence[str]]
+) -> DataFrame:
     """Read every stored row under the declared schema. CSV has no room for the object id."""
     return spark.read.load(
         format=format, schema=_schema_for(format), **_options_for(format, options)
@@ -48,6 +64,40 @@ def append_bars(rows: DataFrame, format: str, options: Mapping[str, str]) -> Non
     rows.write.save(format=format, mode="append", **_options_for(format, options))
 
 
+def _month_of(day: str) -> Column:
+    return F.substring(day, 1, len("yyyy-MM"))
+
+
+def _within(months: Collection[str]) -> Column:
+    """Whether date text lies in one of some months, as ranges that a columnar file can skip by."""
+    numbered = enumerate(sorted(months))
+    runs = groupby(numbered, key=lambda pair: 12 * int(pair[1][:4]) + int(pair[1][5:]) - pair[0])
+    spans = [[month for _, month in run] for _, run in runs]
+    if len(spans) > _MAX_PUSHED_RANGES:
+        return _month_of("date").isin(list(months))
+    ranges = [F.col("date").between(f"{span[0]}-01", f"{span[-1]}-31") for span in spans]
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
+@dataclass(frozen=True)
+class _Ledger:
+    """What is known of a store as of its last finished append.
+
+    ``months`` has each month folder with an id that none of its rows exceeds. The table
+    ``last_dates`` covers the rows through ``last_dates_id``, and the rows of ``run_date`` all come
+    after ``run_start_id``. ``other_files`` is a digest that shows if another writer has been there.
+    """
+
+    other_files: str
+    last_id: int
+    months: dict[str, int]
+    unfinished: bool = False
+    last_dates: str | None = None
+    last_dates_id: int = 0
+    run_date: str = ""
+    run_start_id: int = 0
+
+
 @dataclass(frozen=True)
 class BarStore:
     """Where bars are kept: a ``location`` for file formats, or just ``options`` for a connector.
@@ -65,58 +115,173 @@ class BarStore:
         """A store that starts with this one's rows and keeps its own appends at ``location``.
 
         The rows are shared instead of copied, so this costs nothing however large the store is.
+        This store must not change while the copy is in use.
         """
         return BarStore(self.spark, location, base=self)
 
-    def read(self, missing_ok: bool = False) -> DataFrame:
-        """Every stored row. With ``missing_ok``, a store that does not exist yet is empty."""
+    def read(self, missing_ok: bool = False, months: Collection[str] | None = None) -> DataFrame:
+        """Every stored row, or those of some ``months`` such as ``2024-01``.
+
+        With ``missing_ok``, a store that does not exist yet is empty.
+        """
+        rows = self._own_rows(missing_ok or self.base is not None, months)
+        if months is not None:
+            rows = rows.where(_within(months))
+        if self.base is None:
+            return rows
+        return self.base.read(missing_ok, months).unionByName(rows, allowMissingColumns=True)
+
+    def read_months_of(self, bars: DataFrame) -> DataFrame:
+        """The stored rows, if any, of the months in which some dated rows fall."""
+        storable = bars.where(F.year("date").between(1, 9999))
+        months = storable.select(_month_of("date")).distinct().collect()
+        return self.read(missing_ok=True, months={month for (month,) in months})
+
+    def rows_after(self, bar_id: int) -> DataFrame:
+        """The rows stored later than an id, from just the months that have changed since."""
+        ledger, months = self._saved_ledger(), None
+        if ledger and not ledger.unfinished:
+            months = {month for month, last_id in ledger.months.items() if last_id > bar_id}
+        rows = self._own_rows(True, months).where(F.col("bar_id") > bar_id)
         if self.base is None:
-            return self._own_rows(missing_ok)
-        appended = self._own_rows(missing_ok=True)
-        return self.base.read(missing_ok).unionByName(appended, allowMissingColumns=True)
+            return rows
+        return self.base.rows_after(bar_id).unionByName(rows, allowMissingColumns=True)
+
+    def appended_rows(self, run_date: date | None = None) -> DataFrame:
+        """The fetched quotes appended here, by any run or by those of one day."""
+        ledger, months = self._saved_ledger(), None
+        if ledger and not ledger.unfinished and ledger.run_date == str(run_date):
+            months = {month for month, last in ledger.months.items() if last > ledger.run_start_id}
+        rows = self._own_rows(True, months).where(F.col("fetched_at").isNotNull())
+        return rows if run_date is None else rows.where(F.col("run_date") == run_date)
 
     def last_id(self) -> int:
         """The greatest ``bar_id`` stored, or 0 for an empty store."""
+        ledger = self._saved_ledger()
+        if ledger and not ledger.unfinished:
+            return ledger.last_id
         return self.read(missing_ok=True).agg(F.max("bar_id")).first()[0] or 0
 
-    def appended_rows(self) -> DataFrame:
-        """The fetched quotes appended here, as opposed to the rows that the store began with."""
-        return self._own_rows(missing_ok=True).where(F.col("fetched_at").isNotNull())
+    def has_unfinished_append(self) -> bool:
+        """Whether the last append stopped halfway, so that only some of its rows may be there."""
+        ledger = self._saved_ledger()
+        return bool(ledger and ledger.unfinished)
+
+    def last_dates(self) -> DataFrame:
+        """Each symbol's ``last_date`` as of the last finished append. Only the writer may ask.
+
+        The table is kept with the ledger, and updated from the rows appended since it was made.
+        """
+        if self.location is None:
+            return latest_date(self.read())
+        ledger = self._ledger()
+        if ledger.last_dates and ledger.last_dates_id == ledger.last_id:
+            return self._saved_last_dates(ledger)
+        rows = self.rows_after(ledger.last_dates_id) if ledger.last_dates else self.read(True)
+        keys = rows.where(F.zeroifnull("bar_id") <= ledger.last_id).select(*BAR_KEY)
+        if ledger.last_dates:
+            known = self._saved_last_dates(ledger)
+            keys = keys.union(known.select("symbol", format_date("last_date")))
+        name = f"_ledger/last-dates-{uuid.uuid4().hex}"
+        latest_date(keys).write.parquet(folders.join(self.location, name))
+        ledger = replace(ledger, last_dates=name, last_dates_id=ledger.last_id)
+        self._save(ledger)
+        return self._saved_last_dates(ledger)
 
     def append(self, bars: DataFrame, run_date: date | None = None) -> DataFrame:
         """Append bars, one per symbol and date, and return them as read back from the store.
 
-        Nothing is written if there are none. All bars of a symbol go into one file, so a stop
-        leaves each symbol with all of its new bars or none, and never with a hole behind its
-        last date.
+        No row is written if there are none. After a stop some of the bars may be stored, but no
+        last date moves until the next append finishes, so run the stopped job again first.
         """
         bars = bars.select(*BAR_KEY, *BAR_VALUES, "fetched_at")
-        bars = materialize(bars.repartition("symbol").sortWithinPartitions(*BAR_KEY))
-        count = bars.count()
-        if count == 0:
-            logger.info("No new bars to store")
-            return empty_table(self.spark, _schema_for(self.format))
-        last_id = self.last_id()
-        rows = bars.select(
-            (F.monotonically_increasing_id() + last_id + 1).alias("bar_id"),
-            "symbol",
-            format_date("date").alias("date"),
-            *BAR_VALUES,
-            "fetched_at",
-            F.lit(run_date).cast("date").alias("run_date"),
+        if self.location is None:
+            return self._append_through_connector(bars, run_date)
+        ledger = self._ledger()
+        before = self._scanned_ledger() if ledger.unfinished else ledger
+        if run_date and str(run_date) > ledger.run_date:
+            start = ledger.last_id if ledger.run_date else 0
+            ledger = replace(ledger, run_date=str(run_date), run_start_id=start)
+        self._save(replace(ledger, unfinished=True))
+
+        by_month = bars.withColumn("month", _month_of("date")).repartitionByRange("month", "symbol")
+        rows = by_month.sortWithinPartitions("month", *BAR_KEY).select(
+            *_stored_columns(before.last_id, run_date), "month"
         )
-        append_bars(rows, self.format, self._all_options())
+        written = Observation()
+        facts = F.count("*"), F.max("bar_id"), F.concat_ws(" ", F.collect_set("month"))
+        options = {**self.options, "path": self.location, "partitionBy": "month"}
+        append_bars(rows.observe(written, *facts), self.format, options)
+
+        count, last_id, touched = written.get.values()
+        last_id = last_id if count else before.last_id
+        months = before.months | dict.fromkeys(touched.split(), last_id)
+        self._save(replace(ledger, last_id=last_id, months=months, unfinished=False))
         logger.info("Stored %d new bars%s", count, f" in the run of {run_date}" if run_date else "")
-        return self._own_rows(missing_ok=False).where(F.col("bar_id") > last_id)
+        return self._own_rows(True, touched.split()).where(F.col("bar_id") > before.last_id)
 
-    def _own_rows(self, missing_ok: bool) -> DataFrame:
-        if self.location is None or folders.exists(self.spark, self.location):
-            return scan_bars(self.spark, self.format, self._all_options())
-        if missing_ok:
-            return empty_table(self.spark, _schema_for(self.format))
-        raise FileNotFoundError(f"There is no bar store at {self.location}")
+    def _append_through_connector(self, bars: DataFrame, run_date: date | None) -> DataFrame:
+        """Settle the bars before the collection changes, and send each symbol's in date order."""
+        last_id = self.last_id()
+        with workspace(self.spark, "append") as work:
+            in_order = work.table(bars).repartition("symbol").sortWithinPartitions(*BAR_KEY)
+            rows = in_order.select(*_stored_columns(last_id, run_date))
+            append_bars(rows, self.format, self.options)
+        return self.rows_after(last_id)
 
-    def _all_options(self) -> dict[str, str]:
+    def _own_rows(self, missing_ok: bool, months: Collection[str] | None = None) -> DataFrame:
+        """The rows at this location, leaving out the month folders that are not asked for."""
         if self.location is None:
-            return dict(self.options)
-        return {**self.options, "path": self.location, "maxRecordsPerFile": "0"}
+            return scan_bars(self.spark, self.format, self.options)
+        if not missing_ok and not folders.exists(self.spark, self.location):
+            raise FileNotFoundError(f"There is no bar store at {self.location}")
+        stored, others = self._contents()
+        wanted = [month for month in stored if months is None or month in months]
+        if not wanted and not others:
+            return empty_table(self.spark, _schema_for(self.format))
+        options = {**self.options, "path": self.location, "recursiveFileLookup": bool(stored)}
+        if wanted != stored:
+            names = [*others, *(_MONTH + month for month in wanted)]
+            options["path"] = [folders.join(self.location, name) for name in names]
+        return scan_bars(self.spark, self.format, options)
+
+    def _contents(self) -> tuple[list[str], list[str]]:
+        """The months that have a folder, and the names of all other data."""
+        names = folders.list_names(self.spark, self.location)
+        months = [name.removeprefix(_MONTH) for name in names if name.startswith(_MONTH)]
+        return months, [name for name in names if not name.startswith((_MONTH, "_", "."))]
+
+    def _ledger(self) -> _Ledger:
+        return self._saved_ledger() or self._scanned_ledger()
+
+    def _scanned_ledger(self) -> _Ledger:
+        (months, others), last_id = self._contents(), self.last_id()
+        return _Ledger(_digest(others), last_id, dict.fromkeys(months, last_id))
+
+    def _saved_ledger(self) -> _Ledger | None:
+        note = self.location and folders.read_note(self.spark, folders.join(self.location, _LEDGER))
+        if note and note["other_files"] == _digest(self._contents()[1]):
+            return _Ledger(**note)
+        return None
+
+    def _save(self, ledger: _Ledger) -> None:
+        folders.write_note(self.spark, folders.join(self.location, _LEDGER), asdict(ledger))
+
+    def _saved_last_dates(self, ledger: _Ledger) -> DataFrame:
+        reader = self.spark.read.schema("symbol string, last_date date")
+        return reader.parquet(folders.join(self.location, ledger.last_dates))
+
+
+def _digest(names: list[str]) -> str:
+    return hashlib.sha256(json.dumps(names).encode()).hexdigest()
+
+
+def _stored_columns(last_id: int, run_date: date | None) -> list[Column | str]:
+    return [
+        (F.monotonically_increasing_id() + last_id + 1).alias("bar_id"),
+        "symbol",
+        format_date("date").alias("date"),
+        *BAR_VALUES,
+        "fetched_at",
+        F.lit(run_date).cast("date").alias("run_date"),
+    ]

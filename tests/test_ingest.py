@@ -102,6 +102,25 @@ def test_a_run_stopped_between_files_is_finished_by_the_next(spark, folder, monk
     assert tuples(ingest.inserted_on(spark, folder("report"), day(5))) == [(s, 3) for s in "ABCD"]
 
 
+def test_a_stop_between_months_leaves_no_hole_behind_the_last_date(spark, folder, monkeypatch):
+    store, append = BarStore(spark, folder("store")), bar_store.append_bars
+    quotes = [("A", "2023-12-29", 1.0), *QUOTES[:3]]
+
+    def append_the_later_month_and_stop(rows, *destination):
+        append(rows.where("month = '2024-01'"), *destination)
+        raise InterruptedError
+
+    def run():
+        ingest.incremental_ingest(feed(spark, quotes), store, ["A"], day(5), folder("report"))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(bar_store, "append_bars", append_the_later_month_and_stop)
+        run()
+    run()
+    assert tuples(store.read(), *CLOSES) == quotes
+    assert store.read().select("bar_id").distinct().count() == len(quotes)
+
+
 def test_backfill_fills_holes_without_moving_the_last_date(spark, folder):
     store = store_of(spark, folder("store"), [("A", "2024-01-03", 9.0)])
     assert tuples(ingest.backfill(feed(spark, QUOTES), store), *CLOSES) == QUOTES[:1]
