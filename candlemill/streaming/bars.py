@@ -6,27 +6,21 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.numbers import is_positive
 from candlemill.operators.bars import history_window
-from candlemill.operators.features import (
-    FEATURE_COLUMNS,
-    FEATURE_SCHEMA,
-    history_around,
-    reached_features,
-)
+from candlemill.operators.features import FEATURE_COLUMNS
 from candlemill.operators.ingest import not_stored
 from candlemill.operators.keyed import newest, with_typed_date
 from candlemill.operators.quotes import current_quotes, first_quotes, normalize_quotes
 from candlemill.schemas import BAR_KEY, BAR_VALUE_FIELDS, BAR_VALUES
 from candlemill.sources.bar_store import BarStore
+from candlemill.streaming.features import FeatureHistory, versioned
 from candlemill.streaming.job import StreamJob, landed_files
 
-QUOTED_BAR_SCHEMA = f"symbol string, date date, quote_id bigint, {BAR_VALUE_FIELDS}"
-
 
 class QuoteIngest(StreamJob):
     """Appends to a bar store the first quote of every symbol and date that it lacks.
 
     It checks keys, not last dates, so files may land out of date order, and a batch that is
-    replayed after a partial append adds exactly the rest.
+    replayed after a partial append adds exactly the rest. Only the batch's own months are read.
     """
 
     def __init__(self, store: BarStore, folder: str):
@@ -34,7 +28,8 @@ class QuoteIngest(StreamJob):
         self._store = store
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._store.append(not_stored(first_quotes(batch), self._store.read(missing_ok=True)))
+        stored = self._store.read_months_of(normalize_quotes(batch))
+        self._store.append(not_stored(first_quotes(batch), stored))
 
     def read(self) -> DataFrame:
         return with_typed_date(self._store.appended_rows()).select(*BAR_KEY, *BAR_VALUES)
@@ -48,10 +43,10 @@ def ingest_available(landing_dir: str, store: BarStore, folder: str) -> None:
 class CurrentBars(StreamJob):
     """Keeps the newest quote of every symbol and date, as snapshots give way to final values."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = f"{QUOTED_BAR_SCHEMA}, is_final boolean"
-        self._bars = self._table("bars", schema, ("date", "symbol"))
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False):
+        super().__init__(spark, folder, expire)
+        schema = f"symbol string, date date, quote_id bigint, {BAR_VALUE_FIELDS}, is_final boolean"
+        self._bars = self.table("bars", schema, ("date", "symbol"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._bars.upsert_newer(current_quotes(batch), "quote_id", label)
@@ -66,11 +61,11 @@ class LatestBoard(StreamJob):
     Days are only ever added, so the two latest are all that has to be remembered per symbol.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False):
+        super().__init__(spark, folder, expire)
         day = "struct<date: date, quote_id: bigint, close: double>"
         schema = f"symbol string, latest {day}, previous {day}"
-        self._board = self._table("board", schema, ["symbol"])
+        self._board = self.table("board", schema, ["symbol"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         quotes = normalize_quotes(batch).where(is_positive("close"))
@@ -101,24 +96,14 @@ class LatestBoard(StreamJob):
 
 
 class LiveFeatures(StreamJob):
-    """Keeps the training features of the quoted bars, repairing rows that late quotes affect.
-
-    A feature row holds everything that later rows need of it, so the table is its own history.
-    """
+    """Keeps the training features of the quoted bars, repairing rows that late quotes affect."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._features = self._table("features", f"{FEATURE_SCHEMA}, quote_id bigint", BAR_KEY)
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False):
+        super().__init__(spark, folder, expire)
+        self._history = FeatureHistory(self)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        columns = [*BAR_KEY, "quote_id", *[F.col(name).cast("float") for name in BAR_VALUES]]
-        quotes = normalize_quotes(batch).select(*columns)
-        history = self._features.read_part(lambda rows: history_around(rows, quotes))
-        stored = history.select(*columns, F.col("quote_id").alias("stored_id"))
-        versions = quotes.unionByName(stored, allowMissingColumns=True)
-        bars = newest(versions, BAR_KEY, "quote_id", totals=[F.max("stored_id").alias("replaced")])
-        changed = ~F.col("quote_id").eqNullSafe(F.col("replaced"))
-        self._features.upsert(reached_features(bars, changed), label)
+        self._history.merge(versioned(normalize_quotes(batch), "quote_id", is_quoted=True), label)
 
     def read(self) -> DataFrame:
-        return self._features.read().select(*FEATURE_COLUMNS)
+        return self._history.table.read().select(*FEATURE_COLUMNS)

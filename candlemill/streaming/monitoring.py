@@ -20,12 +20,12 @@ class FeedHealth(StreamJob):
 
     _COUNTS = ("deliveries", "quotes", "unusable", "late")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False):
+        super().__init__(spark, folder, expire)
         seen = "hour_start timestamp_ntz, quote_id bigint, unusable int, late int"
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self._seen = self._table("seen", seen, ("hour_start", "quote_id"))
-        self._hours = self._table("hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
+        self._seen = self.table("seen", seen, ("hour_start", "quote_id"))
+        self._hours = self.table("hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         usable = F.col("symbol").isNotNull() & F.col("quoted_at").isNotNull() & is_finite("close")
@@ -59,15 +59,15 @@ class ErrorMetrics(StreamJob):
     scores from running sums would be cheaper, but lets floating-point error build up for ever.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._scores = self._table(
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False):
+        super().__init__(spark, folder, expire)
+        self._scores = self.table(
             "scores",
             "model string, symbol string, date date, score_id bigint, close double, "
             "prediction double",
             ("date", "model", "symbol"),
         )
-        self._metrics = self._table(
+        self._metrics = self.table(
             "metrics",
             "model string, date date, scores bigint, rmse double, mae double, r2 double",
             ("date", "model"),
@@ -89,13 +89,13 @@ class ForecastOutcomes(StreamJob):
     both streams pass through one query, combined by ``interleave``, and meet in stored tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False):
+        super().__init__(spark, folder, expire)
         issued = "forecast_id bigint, symbol string, date date, horizon int, predicted_close double"
         close = "symbol string, date date, quote_id bigint, close double"
-        self._forecasts = self._table("forecasts", issued, ("date", "forecast_id"))
-        self._closes = self._table("closes", close, ("date", "symbol"))
-        self._outcomes = self._table(
+        self._forecasts = self.table("forecasts", issued, ("date", "forecast_id"))
+        self._closes = self.table("closes", close, ("date", "symbol"))
+        self._outcomes = self.table(
             "outcomes", f"{issued}, real_close double, error double", ("date", "forecast_id")
         )
 
