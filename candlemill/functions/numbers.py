@@ -8,6 +8,8 @@ from candlemill.functions.columns import ColumnOrName, as_column
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _PLAIN_INTEGER = r"\A-?[0-9]+\z"
 _DRAW_HEX_DIGITS = 13
+# From here on, doubles are so far apart that a fraction never rounds up to a whole.
+_LARGE_PRICE = 2.0**42
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -43,10 +45,18 @@ def parse_price(text: ColumnOrName) -> Column:
 
 
 def format_price(price: ColumnOrName) -> Column:
-    """A price with thousands commas and three decimals, rounded half-even from its binary value."""
+    """A price with thousands commas and three decimals, rounded half-even from its binary value.
+
+    Beyond 9.2e18 only the digits that tell the number from its neighbours are exact.
+    """
     price = as_column(price)
+    # Java's formatter stops at 17 digits, so a large price's fraction is formatted on its own.
+    whole = price.try_cast("bigint")
+    in_parts = F.concat(F.format_number(whole, 0), F.right(F.format_number(price % 1, 3), F.lit(4)))
     # The double nearest to 0.0005 lies just above the tie, yet Java's formatter takes it down.
-    return F.format_number(F.when(F.abs(price) == 0.0005, price * 2).otherwise(price), 3)
+    at_once = F.format_number(F.when(F.abs(price) == 0.0005, price * 2).otherwise(price), 3)
+    is_large = (F.abs(price) >= _LARGE_PRICE) & (F.abs(price) < 2.0**63)
+    return F.when(is_large, in_parts).otherwise(at_once)
 
 
 def round_price(price: ColumnOrName) -> Column:

@@ -120,6 +120,7 @@ class DailyRefresh:
             self.path("model"),
             self.path("forecasts"),
             PathSettings(seed=self.settings.seed, training_weekdays=True),
+            from_last_price=True,
         )
 
     def _exports(self) -> VersionedFolder:

@@ -5,7 +5,9 @@ The parts of one run replace those of the last together, so readers never get a
 
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.ml.forecasting import forecast_scores
 from candlemill.ml.saved_models import load_model
@@ -17,18 +19,27 @@ from candlemill.operators.features import (
     serving_features,
     training_features,
 )
-from candlemill.operators.forecasts import PathSettings, forecast_inputs, history_with_forecast
+from candlemill.operators.forecasts import (
+    PathSettings,
+    forecast_inputs,
+    history_with_forecast,
+    last_bars_with_price,
+)
+from candlemill.operators.keyed import with_typed_date
 from candlemill.operators.scores import prediction_report
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.files import scan_json, write_json_parts
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import materialize, scratch_table
 
 HISTORY_SCHEMA = f"{FEATURE_SCHEMA}, predicted_close double"
 TEXT_REPORT_SCHEMA = "symbol string, date string, predicted_close string, real_close string"
 TYPED_REPORT_SCHEMA = "symbol string, date date, real_close float, predicted_close double"
 FORECAST_SCHEMA = "symbol string, date string, predicted_close double"
 SERIES_SCHEMA = "symbol string, date date, series string, value double"
+_SAVED_HISTORY_SCHEMA = (
+    "symbol string, date string, close double, volume double, predicted_close string"
+)
 
 
 def publish_predictions(
@@ -71,18 +82,64 @@ def publish_forecasts(
     model_dir: str,
     output_dir: str,
     settings: PathSettings = PathSettings(),
+    from_last_price: bool = False,
 ) -> None:
     """Forecast from each symbol's last bar in the published scored history.
 
-    Publishes the ``forecasts``, and a ``series`` of real and forecast closes for charts.
+    Publishes the ``forecasts``, and a ``series`` of real and forecast closes for charts. A history
+    of training features has zero for a missing close; ``from_last_price`` then starts the path at
+    the symbol's last positive close, if it has one.
     """
     history = read_history(spark, prediction_dir).select(*BAR_KEY, "close", "volume")
-    inputs = forecast_inputs(latest_bar(history), settings)
+    starts = last_bars_with_price(history) if from_last_price else latest_bar(history)
+    _publish_paths(history, starts, model_dir, output_dir, settings)
+
+
+def forecast_from_saved_history(
+    spark: SparkSession,
+    history_path: str,
+    model_dir: str,
+    output_dir: str,
+    settings: PathSettings = PathSettings(),
+) -> DataFrame:
+    """Like ``publish_forecasts``, for a history that another tool saved; return that history."""
+    history = read_saved_history(spark, history_path)
+    _publish_paths(history, last_bars_with_price(history), model_dir, output_dir, settings)
+    return history
+
+
+def _publish_paths(
+    history: DataFrame, starts: DataFrame, model_dir: str, output_dir: str, settings: PathSettings
+) -> None:
+    spark, inputs = history.sparkSession, forecast_inputs(starts, settings)
     forecasts = materialize(forecast_scores(load_model(spark, model_dir), inputs))
     parts = {"forecasts": forecasts, "series": history_with_forecast(history, forecasts)}
     write_json_parts(spark, parts, output_dir)
 
 
+def read_saved_history(spark: SparkSession, path: str) -> DataFrame:
+    """A scored history from a plain JSON file or folder, with predictions as text or numbers.
+
+    It is read at once. Blank files, malformed JSON and entries without a symbol or date are an
+    error, so that a damaged history is never taken for a short one.
+    """
+    saved = scan_json(spark, path, _SAVED_HISTORY_SCHEMA)
+    prediction = F.replace("predicted_close", F.lit(",")).try_cast("double")
+    typed = with_typed_date(saved).withColumn("predicted_close", prediction)
+    try:
+        history = scratch_table(typed, "history")
+    except Py4JJavaError as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+        raise ValueError(f"The history in {path} is not well-formed JSON") from error
+    entries, keyed = history.agg(F.count("*"), F.count(F.concat(*BAR_KEY))).first()
+    if keyed < entries:
+        raise ValueError(f"{entries - keyed} entries in {path} lack a symbol or a valid date")
+    if not entries and spark.read.text(path).where(F.col("value").contains("[")).isEmpty():
+        raise ValueError(f"There is no history in {path}")
+    return history
+
+
 def read_history(spark: SparkSession, prediction_dir: str) -> DataFrame:
     """The scored history: all features of each scored bar, and its ``predicted_close``."""
     return scan_json(spark, prediction_dir, HISTORY_SCHEMA, "history")

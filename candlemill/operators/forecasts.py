@@ -49,6 +49,16 @@ def starting_bars(bars: DataFrame) -> DataFrame:
     return latest_bar(bars.where(is_positive("close")).select(*BAR_KEY, "close", "volume"))
 
 
+def last_bars_with_price(history: DataFrame) -> DataFrame:
+    """Each symbol's last date, with the close and volume of its last bar that has a price.
+
+    A symbol that never had a positive close keeps those of its last bar.
+    """
+    start = F.max(F.struct(is_positive("close").alias("priced"), "date", "close", "volume"))
+    ends = history.groupBy("symbol").agg(F.max("date").alias("date"), start.alias("start"))
+    return ends.select(*BAR_KEY, "start.close", "start.volume")
+
+
 def forecast_horizon(latest: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Repeat each symbol's starting bar for every ``step``, dated that many calendar days later."""
     require_days(days)

@@ -73,11 +73,21 @@ def quote_revisions(feed: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFram
     )
 
 
-def versions_at(revisions: DataFrame, moment: datetime) -> DataFrame:
-    """The one row of ``quote_revisions`` per bar that held at a moment, if any had landed."""
-    then = exchange_time(moment)
-    still_held = F.col("valid_to").isNull() | (F.col("valid_to") > then)
-    return revisions.where((F.col("valid_from") <= then) & still_held)
+def quotes_known_at(feed: DataFrame, moment: datetime) -> DataFrame:
+    """The ``current_quotes`` among those that had landed by a moment, as a run then took them.
+
+    ``revised`` says whether today's current quote has other values.
+    """
+    version = F.struct("quote_id", bar_values().alias("values"))
+    landed = F.col("fetched_at") <= exchange_time(moment)
+    bars = (
+        normalize_quotes(feed)
+        .groupBy(*BAR_KEY)
+        .agg(F.max(F.when(landed, version)).alias("then"), F.max(version).alias("now"))
+    )
+    revised = (F.col("then.values") != F.col("now.values")).alias("revised")
+    known = bars.where(F.isnotnull("then"))
+    return known.select(*BAR_KEY, "then.quote_id", "then.values.*", revised)
 
 
 def download_lines(files: DataFrame) -> DataFrame:

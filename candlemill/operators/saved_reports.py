@@ -14,7 +14,6 @@ from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_OF_BODY = "end of the report body"
 
 
 @dataclass(frozen=True)
@@ -57,11 +56,13 @@ def current_reports(files: DataFrame, kind: ReportKind) -> DataFrame:
     current = newest(files.select("symbol", "file_id", "body"), ["symbol"], "file_id")
 
     # Spark's parser takes a lone object for an array and ignores text after the first value.
-    # Nested in an outer array before a closing marker, only a whole array gets through.
-    nested = F.concat(F.lit("["), "body", F.lit(f',[{{"date": "{_END_OF_BODY}"}}]]'))
+    # Nested in an outer array before a closing marker, only a whole array gets through. The marker
+    # is the body's hash, which the body cannot contain.
+    marker = F.xxhash64("body").cast("string")
+    nested = F.concat(F.lit("["), "body", F.lit(',[{"date": "'), marker, F.lit('"}]]'))
     parsed = F.from_json(nested, f"array<array<{kind.entry_schema}>>", _STRICT_JSON)
     body, closing = F.get("parsed", 0), F.get("parsed", 1)
-    is_whole = (F.get(closing, 0)["date"] == _END_OF_BODY) & F.forall(body, F.isnotnull)
+    is_whole = (F.get(closing, 0)["date"] == marker) & F.forall(body, F.isnotnull)
 
     def typed(entry: Column) -> Column:
         texts = [entry[name].alias(name) for name in kind.texts]

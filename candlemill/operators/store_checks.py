@@ -17,6 +17,8 @@ from candlemill.operators.keyed import newest, with_typed_date, with_usable_key
 from candlemill.operators.trading_calendar import TradingCalendar
 from candlemill.schemas import BAR_KEY, BAR_VALUES, PRICES
 
+SPIKE_FACTOR = 5.0
+
 # Distinct counts use sketches of 2^14 registers, whose standard error is about 0.8%.
 _SKETCH_BITS = 14
 _MERGERS_PER_MONTH = 64
@@ -113,6 +115,7 @@ def misspelled_symbols(stored: DataFrame) -> DataFrame:
     """Symbols that differ only in case or padding from one with more rows, which is ``likely``.
 
     Symbols compare exactly everywhere, so these rows are missing from the likely symbol's history.
+    Of spellings with equally many rows, the trimmed one in upper case is the likely one.
     """
     spellings = (
         stored.where(F.col("symbol").isNotNull())
@@ -120,13 +123,21 @@ def misspelled_symbols(stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("stored_rows"))
         .withColumn("plain", F.upper(F.trim("symbol")))
     )
-    usual = newest(spellings, ["plain"], "stored_rows", "symbol").select(
+    ranked = spellings.withColumn("is_plain", F.col("symbol") == F.col("plain"))
+    usual = newest(ranked, ["plain"], "stored_rows", "is_plain", "symbol").select(
         "plain", F.col("symbol").alias("likely"), F.col("stored_rows").alias("likely_rows")
     )
     return spellings.join(usual, "plain").where(F.col("symbol") != F.col("likely")).drop("plain")
 
 
-def price_spikes(bars: DataFrame, factor: float = 5.0) -> DataFrame:
+def is_spike(close: Column, before: Column, after: Column, factor: float = SPIKE_FACTOR) -> Column:
+    """Whether a close lies above, or below, both of its neighbours by at least a factor."""
+    too_high = (close >= before * factor) & (close >= after * factor)
+    too_low = (close * factor <= before) & (close * factor <= after)
+    return too_high | too_low
+
+
+def price_spikes(bars: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Closes that lie above, or below, both neighbouring closes by at least a factor.
 
     A split or a crash moves the price for good; one that comes straight back is a slipped digit.
@@ -138,10 +149,7 @@ def price_spikes(bars: DataFrame, factor: float = 5.0) -> DataFrame:
         close,
         F.lead(close).over(history).alias("next_close"),
     )
-    before, after = F.col("previous_close"), F.col("next_close")
-    too_high = (close >= before * factor) & (close >= after * factor)
-    too_low = (close * factor <= before) & (close * factor <= after)
-    return framed.where(too_high | too_low)
+    return framed.where(is_spike(close, F.col("previous_close"), F.col("next_close"), factor))
 
 
 def estimated_coverage(stored: DataFrame) -> DataFrame:

@@ -59,8 +59,7 @@ def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_as_known_then(spark: SparkSession, data_dir: str, then: datetime = PAST_RUN) -> DataFrame:
     """The quoted bars as a past run saw them, and whether each has been revised since."""
-    known = quotes.versions_at(quote_revision_history(spark, data_dir), then)
-    return known.select(*BAR_KEY, "version", *BAR_VALUES, F.isnotnull("valid_to").alias("revised"))
+    return quotes.quotes_known_at(Inputs(spark, data_dir).table("vendor_quotes"), then)
 
 
 def misspelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

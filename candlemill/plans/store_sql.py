@@ -90,16 +90,22 @@ SELECT symbol, date, (row_number() OVER bar)::INT AS version, {VALUES},
 FROM starts WINDOW bar AS (PARTITION BY symbol, date ORDER BY n)
 """
 
-BARS_AS_KNOWN_THEN = f"""
-SELECT symbol, date, version, {VALUES}, valid_to IS NOT NULL AS revised
-FROM ({QUOTE_REVISION_HISTORY}) WHERE valid_from <= TIMESTAMP '2024-04-01 08:43:00'
-QUALIFY version = max(version) OVER (PARTITION BY symbol, date)
+BARS_AS_KNOWN_THEN = f"""{INPUTS}, known AS (
+    SELECT symbol, date, quote_id, {VALUES} FROM quote_versions
+    WHERE fetched_at <= TIMESTAMP '2024-04-01 08:43:00'
+    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY quote_id DESC) = 1
+)
+SELECT known.*, NOT ({same_values("known", "quotes")}) AS revised
+FROM known JOIN quotes USING (symbol, date)
 """
 
 MISSPELLED_SYMBOLS = """
 SELECT *, first(symbol) OVER alike AS likely, first(stored_rows) OVER alike AS likely_rows
 FROM (SELECT symbol, count(*) AS stored_rows FROM stored_bars GROUP BY symbol)
-WINDOW alike AS (PARTITION BY upper(trim(symbol, ' ')) ORDER BY stored_rows DESC, symbol DESC)
+WINDOW alike AS (
+    PARTITION BY upper(trim(symbol, ' '))
+    ORDER BY stored_rows DESC, symbol = upper(trim(symbol, ' ')) DESC, symbol DESC
+)
 QUALIFY symbol <> likely
 """
 

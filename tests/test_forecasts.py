@@ -7,6 +7,7 @@ from candlemill.operators.forecasts import (
     PathSettings,
     forecast_horizon,
     forecast_inputs,
+    last_bars_with_price,
     recursive_average_forecast,
 )
 from candlemill.operators.trading_calendar import TradingCalendar
@@ -58,3 +59,10 @@ def test_each_average_feeds_the_next_until_the_calendar_ends(spark):
 
 def test_an_empty_calendar_gives_no_forecast(spark):
     assert recursive_average_forecast(bars(spark, A=[1.0] * 5), calendar_of(spark)).isEmpty()
+
+
+def test_a_path_follows_the_last_bar_but_never_starts_from_a_filled_close(spark):
+    starts = last_bars_with_price(bars(spark, A=[9.0, 5.0, 0.0], B=[1.0, 2.0], NEVER=[-1.0, 0.0]))
+    assert tuples(starts.drop("volume")) == [
+        ("A", day(3), 5), ("B", day(2), 2), ("NEVER", day(2), 0)
+    ]

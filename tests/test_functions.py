@@ -42,6 +42,8 @@ def test_prices_are_formatted_and_rounded_from_their_binary_value(spark):
     draw = random.Random(1)
     near_ties = [draw.randrange(-(10**9), 10**9) / 1000 + 0.0005 for _ in range(2000)]
     prices = [1234.5678, 0.0625, 0.1875, 0.0, 0.0005, -0.0005, -0.0001, 2.6745, *near_ties]
+    prices += [123456789012345.67, -1e15 - 0.125, 2.0**43 - 2.0**-10, 2.0**62 + 1024]
+    prices += [draw.uniform(-1, 1) * 10**digits for digits in range(9, 19) for _ in range(200)]
     assert apply(spark, numbers.format_price, "double", prices) == [f"{p:,.3f}" for p in prices]
     assert apply(spark, numbers.round_price, "double", prices) == [round(p, 3) for p in prices]
 

@@ -36,3 +36,10 @@ def test_the_first_entry_of_a_date_answers_even_without_prices(spark):
     entries = report_entries(current_reports(files, PREDICTIONS))
     assert tuples(prediction_by_date(entries, "2024-01-03", "B")) == [("B", None, None)]
     assert prediction_by_date(entries, "2024-1-3").isEmpty()
+
+
+def test_a_body_cannot_pass_for_whole_by_bringing_its_own_closing_entry(spark):
+    # A body that was forged on purpose.
+    body = '[{"date": "2024-01-03"}], [{"date": "end of the report body"}]'
+    files = files_of(spark, PREDICTIONS, [("A", body), ("B", body + "]")])
+    assert tuples(current_reports(files, PREDICTIONS), "entries") == [(None,), (None,)]
