@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
 from candlemill.jobs import features, ingest, publishing, training, upkeep
+from candlemill.jobs.adjustments import adjust_history
 from candlemill.jobs.daily_refresh import DailyRefresh
+from candlemill.jobs.exports import LISTINGS, Exporter
 from candlemill.ml.trees import ALGORITHMS, TreeSettings
 from candlemill.operators.forecasts import (
     DAILY_VOLATILITY,
@@ -51,6 +53,12 @@ _OPTIONS = {
     "quotes": {"required": True, "help": "landed vendor quotes, as Parquet"},
     "downloads": {"required": True, "help": "table of downloaded history files, as Parquet"},
     "calendar": {"required": True, "help": "table of trading days, as Parquet"},
+    "actions": {"required": True, "help": "table of splits and payouts, as Parquet"},
+    "history": {"required": True, "help": "JSON file or folder with a scored history"},
+    "listings": {"nargs": "+", "choices": LISTINGS, "default": LISTINGS},
+    "from-files": {"help": "table of saved report files, as Parquet"},
+    "from-predictions": {"help": "output folder of publish-predictions, instead of --from-files"},
+    "from-forecasts": {"help": "output folder of publish-forecasts, instead of --from-files"},
     "symbols": {"nargs": "+", "help": "the symbols to load"},
     "watchlist": {"help": "table of the symbols to load, as Parquet, instead of --symbols"},
     "reports": {"required": True, "help": "folder for the job's reports"},
@@ -74,9 +82,11 @@ _OPTIONS = {
     "depth": {"type": int, "default": TreeSettings.depth},
     "bins": {"type": int, "default": TreeSettings.bins},
     "seed": {"type": int, "default": DEFAULT_SEED},
+    "partitions": {"type": int, "help": "of the training set; by default from its size"},
     "days": {"type": int, "default": FORECAST_DAYS},
     "volatility": {"type": float, "default": DAILY_VOLATILITY},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "expire": {"action": "store_true", "help": "remove this run's obsolete table versions"},
     "single-file": {"action": "store_true", "help": "write one file; for small stores only"},
     "infer-types": {"action": "store_true", "help": "read an export with another layout"},
     "serving-features": {"action": "store_true", "help": "use only bars after the cutoff"},
@@ -84,7 +94,8 @@ _OPTIONS = {
     "retrain": {"action": "store_true", "help": "refit the model in the background"},
 }
 _STORE = "store store-format store-option"
-_TREES = "trees depth bins seed"
+_TREES = "trees depth bins seed partitions"
+_PATH = "days volatility seed training-weekdays"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -107,7 +118,13 @@ def _store(spark: SparkSession, args: Arguments) -> BarStore:
 
 
 def _settings(args: Arguments) -> TreeSettings:
-    return TreeSettings(args.trees, args.depth, args.bins, seed=args.seed)
+    return TreeSettings(
+        args.trees, args.depth, args.bins, seed=args.seed, partitions=args.partitions
+    )
+
+
+def _path(args: Arguments) -> PathSettings:
+    return PathSettings(args.days, args.volatility, args.seed, args.training_weekdays)
 
 
 def _load_sources(
@@ -170,6 +187,14 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     upkeep.validate_store(_store(spark, args), calendar, args.output)
 
 
+@_command("adjust", f"{_STORE} actions today output features reports")
+def _adjust(spark: SparkSession, args: Arguments) -> None:
+    """Publish the bars and their features, adjusted for splits and payouts."""
+    notices = spark.read.schema(schemas.CORPORATE_ACTIONS).parquet(args.actions)
+    outputs = args.output, args.features, args.reports
+    adjust_history(_store(spark, args), notices, args.today, *outputs)
+
+
 @_command("export-features", f"{_STORE} output single-file")
 def _export_features(spark: SparkSession, args: Arguments) -> None:
     """Write the training features as CSV."""
@@ -204,11 +229,31 @@ def _publish_predictions(spark: SparkSession, args: Arguments) -> None:
     publishing.publish_predictions(store, args.model, args.cutoff, args.output, as_trained)
 
 
-@_command("publish-forecasts", "predictions model output days volatility seed training-weekdays")
+@_command("publish-forecasts", f"predictions model output {_PATH}")
 def _publish_forecasts(spark: SparkSession, args: Arguments) -> None:
     """Forecast the days after each symbol's last scored bar."""
-    settings = PathSettings(args.days, args.volatility, args.seed, args.training_weekdays)
-    publishing.publish_forecasts(spark, args.predictions, args.model, args.output, settings)
+    publishing.publish_forecasts(
+        spark, args.predictions, args.model, args.output, _path(args), from_last_price=True
+    )
+
+
+@_command("forecast-history", f"history model output {_PATH}")
+def _forecast_history(spark: SparkSession, args: Arguments) -> None:
+    """Forecast from a scored history that another tool saved as JSON."""
+    publishing.forecast_from_saved_history(
+        spark, args.history, args.model, args.output, _path(args)
+    )
+
+
+@_command("export", "from-files from-predictions from-forecasts listings output")
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write all predictions, forecasts and dashboard series as plain JSON, in a new folder."""
+    exporter = Exporter(spark, args.output, args.listings)
+    if args.from_files:
+        files = spark.read.schema(schemas.REPORT_FILES).parquet(args.from_files)
+        exporter.export_saved_reports(files, args.output)
+    else:
+        exporter.export_published(args.from_predictions, args.from_forecasts)
 
 
 @_command("daily-refresh", f"quotes {_STORE} symbols watchlist today cutoff work {_TREES}")
@@ -246,28 +291,28 @@ def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     ingest_available(args.quotes, _store(spark, args), args.work)
 
 
-@_command("stream-table", "table landing work every")
+@_command("stream-table", "table landing work every expire")
 def _stream_table(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as quotes land, or as scores do for error-metrics."""
     job, schema = _LIVE_TABLES[args.table]
-    job(spark, args.work).run(landed_files(spark, args.landing, schema), args.every)
+    job(spark, args.work, args.expire).run(landed_files(spark, args.landing, schema), args.every)
 
 
-@_command("stream-outcomes", "landing quotes work every")
+@_command("stream-outcomes", "landing quotes work every expire")
 def _stream_outcomes(spark: SparkSession, args: Arguments) -> None:
     """Match the forecasts that land with the real closes in the quotes that do."""
     forecasts = landed_files(spark, args.landing, schemas.FORECAST_LOG)
     quotes = landed_files(spark, args.quotes, schemas.VENDOR_QUOTES)
-    job = ForecastOutcomes(spark, args.work)
+    job = ForecastOutcomes(spark, args.work, args.expire)
     job.run(job.interleave(forecasts, quotes), args.every)
 
 
-@_command("stream-score", f"quotes {_STORE} model work every retrain")
+@_command("stream-score", f"quotes {_STORE} model work every expire retrain")
 def _stream_score(spark: SparkSession, args: Arguments) -> None:
     """Score quotes with the saved model as their files land."""
     scorer = RetrainingScorer if args.retrain else QuoteScorer
     quotes = landed_files(spark, args.quotes, schemas.VENDOR_QUOTES)
-    scorer(_store(spark, args), args.model, args.work).run(quotes, args.every)
+    scorer(_store(spark, args), args.model, args.work, expire=args.expire).run(quotes, args.every)
 
 
 @_command("query", "name tables output")
@@ -302,5 +347,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("candlemill").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"candlemill: {error}") from error

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.numbers import is_finite
 from candlemill.ml.forecasting import fit_recursive_model, recursive_forecast
 from candlemill.ml.trees import TreeSettings
-from candlemill.operators import forecast_checks, forecasts
+from candlemill.operators import forecast_checks, forecasts, trading
 from candlemill.operators.bars import sound_bars
 from candlemill.operators.forecasts import FORECAST_DAYS, PathSettings
 from candlemill.plans.inputs import CUTOFF, Inputs
@@ -67,6 +67,13 @@ def approx_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_checks.interval_factors(logged, sound_bars(inputs.bars_for(logged)))
 
 
+def backtest_forecast_trading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the issued forecasts would have earned and risked, against buying them all."""
+    inputs = Inputs(spark, data_dir)
+    known = trading.forecasts_known_at_open(inputs.table("forecast_log"))
+    return trading.backtest(known, sound_bars(inputs.bars_for(known)))
+
+
 def forecast_instability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the forecast for each symbol and day changed from request to request."""
     return forecast_checks.instability(Inputs(spark, data_dir).table("forecast_log"))

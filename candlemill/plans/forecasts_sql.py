@@ -76,3 +76,21 @@ QUALIFY row_number() OVER (
     PARTITION BY r.symbol, origin_date, issued_at ORDER BY date DESC, quote_id DESC
 ) = 1
 """
+
+BACKTEST_FORECAST_TRADING = f"""{INPUTS}, candidates AS (
+    SELECT date, close / open - 1 AS gain, arg_max(predicted_close, forecast_id) > open AS bought
+    FROM sound_bars JOIN forecast_versions USING (symbol, date)
+    WHERE open BETWEEN low AND high AND issued_at < date
+    GROUP BY symbol, date, open, close
+), days AS (
+    SELECT date, count(*) AS candidates, count(*) FILTER (bought) AS bought,
+           coalesce(avg(gain) FILTER (bought), 0) AS strategy_return, avg(gain) AS baseline_return
+    FROM candidates GROUP BY date
+)
+SELECT *, 1 - strategy_equity / greatest(1, max(strategy_equity) OVER (ORDER BY date)) AS drawdown
+FROM (
+    SELECT *, product(1 + strategy_return) OVER (ORDER BY date) AS strategy_equity,
+           product(1 + baseline_return) OVER (ORDER BY date) AS baseline_equity
+    FROM days
+)
+"""

@@ -1,15 +1,22 @@
-"""Listing and looking up the saved JSON reports."""
+"""Listing, looking up and exporting the saved JSON reports."""
+
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlemill.functions.dates import exchange_time
+from candlemill.jobs.exports import LISTINGS, Exporter
 from candlemill.jobs.saved_reports import read_saved_reports
 from candlemill.operators import saved_reports
 from candlemill.operators.saved_reports import FORECASTS, PREDICTIONS, ReportKind
 from candlemill.plans.inputs import Inputs
-from candlemill.sources.scratch import scratch_folder
+from candlemill.sources.scratch import scratch_folder, scratch_table
 
 PREDICTION_DAY = "2023-12-15"
 FORECAST_DAY = "2024-01-03"
+EARLIER_EXPORT = datetime(2023, 12, 15)
 
 
 def _entries(inputs: Inputs, kind: ReportKind) -> DataFrame:
@@ -55,3 +62,33 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_reports.answer_requests(
         inputs.table("lookup_requests"), inputs.table("report_files")
     )
+
+
+def export_published_results(
+    spark: SparkSession, data_dir: str, earlier: datetime = EARLIER_EXPORT
+) -> DataFrame:
+    """Export the reports as of an earlier moment and then as of now, and count what was written.
+
+    Each listing and symbol has its rows after either export, and the date range of the last.
+    """
+    files = Inputs(spark, data_dir).table("report_files")
+    exporter = Exporter(spark, scratch_folder(spark, "export"))
+    report_dir, keys = scratch_folder(spark, "unreadable"), ["listing", "symbol"]
+
+    def export_and_read(visible: DataFrame) -> DataFrame:
+        exporter.export_saved_reports(visible, report_dir)
+        reader = spark.read.schema("symbol string, date string")
+        parts = [
+            reader.json(exporter.path(name)).withColumn("listing", F.lit(name)) for name in LISTINGS
+        ]
+        return reduce(DataFrame.union, parts)
+
+    first = export_and_read(files.where(F.col("written_at") < exchange_time(earlier)))
+    before = scratch_table(first.groupBy(*keys).agg(F.count("*").alias("rows_before")), "counts")
+    second = export_and_read(files)
+    after = second.groupBy(*keys).agg(
+        F.count("*").alias("rows_after"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    return before.join(after, keys, "full").fillna(0, ["rows_before", "rows_after"])

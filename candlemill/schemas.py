@@ -9,6 +9,11 @@ BAR_VALUE_FIELDS = "open double, high double, low double, close double, volume b
 STORED_BARS = (
     f"bar_id bigint, _id struct<oid: string>, symbol string, date string, {BAR_VALUE_FIELDS}"
 )
+TRADED_BARS = f"bar_id bigint, symbol string, date string, {BAR_VALUE_FIELDS}"
+CORPORATE_ACTIONS = (
+    "action_id bigint, symbol string, ex_date date, kind string, value double, "
+    "recorded_at timestamp_ntz"
+)
 VENDOR_QUOTES = (
     "quote_id bigint, symbol string, quoted_at timestamp_ntz, open double, high double, "
     "low double, close double, adj_close double, volume bigint, fetched_at timestamp_ntz"

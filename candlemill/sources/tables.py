@@ -21,6 +21,8 @@ TABLES = {
     "forecast_log": schemas.FORECAST_LOG,
     "report_files": schemas.REPORT_FILES,
     "lookup_requests": schemas.LOOKUP_REQUESTS,
+    "traded_bars": schemas.TRADED_BARS,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
 }
 
 

@@ -12,6 +12,7 @@ from tests.support.models import SMALL
 from tests.support.odd_tables import write_with_odd_rows
 from tests.support.spark import start_session
 from tests.support.sql import connect
+from tests.support.worked import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,3 +66,14 @@ def model_dir(spark, model, tmp_path_factory):
 def folder(tmp_path):
     """Makes paths below a new temporary folder."""
     return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Runs a ready-made query on just the rows given for each table that it reads."""
+
+    def run(query, *arguments, **rows):
+        write_tables(str(tmp_path), rows)
+        return query(spark, str(tmp_path), *arguments)
+
+    return run

@@ -161,6 +161,19 @@ class _OddRows:
         )
         return requests + requests[:40]
 
+    def traded_bars(self):
+        return [(bar_id, *row) for bar_id, _, *row in self.stored_bars()]
+
+    def corporate_actions(self):
+        rows = []
+        for _ in range(200):
+            day, kind = self._day(), self._pick([*["split", "payout"] * 4, "Split", None])
+            value = self._pick([2.0, 0.5, 1.25, 0.1, 10.0, 50.0, None, NAN, -1.0])
+            rows.append(
+                (self._pick(SYMBOLS), self._odd(day, [None]), kind, value, self._after(day))
+            )
+        return self._numbered(rows)
+
     def _numbered(self, rows):
         """Give rows unique ids that have gaps and follow no order."""
         ids = self._random.sample(range(FIRST_ID, 2 * FIRST_ID), len(rows))

@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from candlemill.cli import main
+from candlemill.jobs.exports import LISTINGS
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.files import scan_parquet
 from candlemill.sources.tables import table_path
@@ -43,6 +44,10 @@ def test_from_quotes_to_looked_up_predictions_and_forecasts(spark, run, folder):
     with pytest.raises(SystemExit, match="Nothing is published"):
         run("forecast --forecasts ~/ahead --symbol A --date 2024-01-08")
 
+    run("export --from-predictions ~/scored --from-forecasts ~/ahead --output ~/export")
+    sizes = [spark.read.json(folder(f"export/{name}")).count() for name in LISTINGS]
+    assert sizes == [5, 2, 10]
+
 
 def test_store_upkeep(spark, tables, run, folder):
     quotes = [("A", "2024-01-03", 1.0), ("A", "2024-01-02", 2.0, "2024-01-05")]
