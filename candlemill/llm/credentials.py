@@ -184,7 +184,8 @@ def _matches(number: int, rule: PartRule) -> Column:
 def _parts(texts: DataFrame, rules: Sequence[PartRule]) -> DataFrame:
     """One row per candidate, with its place and scope."""
     patterns = [*rules, _SCOPE_END]
-    matches = texts.select("row", F.inline(F.concat(*map(_matches, range(len(patterns)), patterns))))
+    found = [_matches(number, rule) for number, rule in enumerate(patterns)]
+    matches = texts.select("row", F.inline(F.concat(*found)))
     in_text = Window.partitionBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum("advance").over(in_text.partitionBy("row", "rule").orderBy("nth"))
     ends_scope = F.col("rule") == len(rules)

@@ -111,7 +111,9 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 page, _ = read_page(markup)
                 key = host, xxhash.xxh64_intdigest(str(page).encode()) >> 1
                 found[key] = found[key].absorb(page) if key in found else page
-        rows = [(host, shape % FAN_IN, shape, page.to_json()) for (host, shape), page in found.items()]
+        rows = [
+            (host, shape % FAN_IN, shape, page.to_json()) for (host, shape), page in found.items()
+        ]
         if rows:
             yield _batch(rows)
 

@@ -16,7 +16,7 @@ _MIN_BULK_SHARE = 0.6
 
 @dataclass(slots=True)
 class _Region:
-    """A part of a page without its boilerplate. It weighs what such parts hold on an average page."""
+    """A part of a page without its boilerplate. It weighs its text on an average page."""
 
     tag: str
     weight: float
@@ -62,7 +62,8 @@ def _content(part: Pattern, known: Pattern | None, parent: str, in_article: bool
         slot = known.slot if known else part.slot
         if _is_boilerplate(slot, parent, in_article):
             return None
-        return _Region(TEXT, (slot.chars - slot.link_chars) / slot.pages, False, [], part.slot.blocks)
+        weight = (slot.chars - slot.link_chars) / slot.pages
+        return _Region(TEXT, weight, False, [], part.slot.blocks)
 
     tag = part.token.partition(" ")[0]
     inside = in_article or tag in ("article", "main")

@@ -85,7 +85,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: ChainCrf, text: str = "text") -> DataFrame:
-    """Add ``line_scores``, each line's probability of being good, and their weighted mean ``score``.
+    """Add ``line_scores``, each line's chance of being good, and their weighted mean ``score``.
 
     Lines end at line feeds and weigh their length without surrounding white space. A blank line
     has a null score and does not part its neighbours. A text that is null or blank scores 0.

@@ -27,6 +27,7 @@ CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 8192
 
 _MAX_BLOCK_COMPONENTS = 1 << 20
+_MAX_TASKS = 1 << 16
 _QUERIES_AT_ONCE = 32
 # The share of each list that is still unread at each test of the stopping rule.
 _UNREAD_SHARES = (1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 32, 0)
@@ -76,7 +77,8 @@ def top_k_inner_products(
     asking = queries.withColumnRenamed("block", cell[0]).withColumn(cell[1], every(columns))
     offered = candidates.withColumnRenamed("block", cell[1]).withColumn(cell[0], every(rows))
     # A cell is little data and much work, so Spark must not merge partitions by their size.
-    asking, offered = (side.repartition(min(rows * columns, 1 << 16), *cell) for side in (asking, offered))
+    tasks = min(rows * columns, _MAX_TASKS)
+    asking, offered = (side.repartition(tasks, *cell) for side in (asking, offered))
     found = (
         asking.groupBy(*cell)
         .cogroup(offered.groupBy(*cell))

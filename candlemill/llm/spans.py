@@ -25,8 +25,11 @@ def merged_spans(spans: Column) -> Column:
     """The same ground as spans that neither overlap nor touch, in order."""
 
     def merge(edges: Column) -> Column:
-        starts = F.filter(edges.start, lambda at, n: (n == 0) | (F.get(edges.end, n - 1) < at))
-        ends = F.filter(edges.end, lambda at, n: ~(F.get(edges.start, n + 1) <= at).eqNullSafe(True))
+        def gap_after(n: Column) -> Column:
+            return F.coalesce(F.get(edges.end, n) < F.get(edges.start, n + 1), F.lit(True))
+
+        starts = F.filter(edges.start, lambda _, n: gap_after(n - 1))
+        ends = F.filter(edges.end, lambda _, n: gap_after(n))
         return F.zip_with(starts, ends, _span)
 
     return bound_to(_span(F.sort_array(spans.start), F.sort_array(spans.end)), merge)

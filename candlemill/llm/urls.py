@@ -106,7 +106,8 @@ def judge_urls(
     A rule fits its host and all subdomains if the URL's path starts with the rule's. Without one,
     the rule is null and the verdict is ``default``. A URL that is null or lacks ``://`` has an
     empty host and path. Hosts are taken as written, port and user included, and an empty path does
-    not start with ``/``. Rules over ``MAX_RULE_CHARACTERS`` are refused, which bounds the broadcast.
+    not start with ``/``. Rules over ``MAX_RULE_CHARACTERS`` are refused, which bounds the
+    broadcast.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default verdict is {ALLOW!r} or {BLOCK!r}")

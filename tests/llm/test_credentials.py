@@ -13,7 +13,12 @@ KEY_ID = "AKIA" + "MADEUP00" * 2
 OPAQUE = "MadeUp0for/This1Test+Only2MadeUp0for/Thi"
 HEX = "0123456789abcdef" * 2
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -39,7 +44,8 @@ def reported(spark, texts, **options):
 
 def test_strong_findings_are_those_of_plain_regular_expressions(spark, corpus_texts, tmp_path):
     draw = random.Random(1)
-    bits = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', " ", "\n\n", "é🦜", "abc", "user", "AKIA", "A1" * 8, "0f" * 6]
+    bits = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', " ", "\n\n", "é🦜"]
+    bits += ["abc", "user", "AKIA", "A1" * 8, "0f" * 6]
     texts = [*corpus_texts, None, "", "token=token =abcdefg"]
     texts += ["".join(draw.choices(bits, k=60)) for _ in range(300)]
     numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -77,7 +83,11 @@ def test_weak_parts_are_reported_only_with_a_complementary_part_in_their_scope(s
 
 def test_the_gap_is_inclusive_wherever_the_bins_fall(spark):
     cases = [(shift, gap) for shift in range(12) for gap in (10, 11)]
-    texts = [" " * shift + (" " * gap).join(parts) for parts in ([KEY_ID, OPAQUE], [OPAQUE, KEY_ID]) for shift, gap in cases]
+    texts = [
+        " " * shift + (" " * gap).join(parts)
+        for parts in ([KEY_ID, OPAQUE], [OPAQUE, KEY_ID])
+        for shift, gap in cases
+    ]
     sizes = [len(parts) for parts in reported(spark, texts, max_gap=10)]
     assert sizes == [2 if gap == 10 else 1 for _, gap in cases] * 2
 

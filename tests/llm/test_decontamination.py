@@ -14,7 +14,9 @@ from tests.support.spark import frame
 from tests.support.sql import assert_matches
 
 ITEMS = "item_id long, text string"
-TEXTS = st.lists(st.lists(st.sampled_from([b"a", b"a", b"b", b"c"]), max_size=30), min_size=1, max_size=5)
+TEXTS = st.lists(
+    st.lists(st.sampled_from([b"a", b"a", b"b", b"c"]), max_size=30), min_size=1, max_size=5
+)
 
 
 def test_the_corpus_matches_a_join_of_all_windows_without_a_shuffle(spark, corpus, corpus_sql):
@@ -51,7 +53,8 @@ def test_winnowing_keeps_two_in_seven_grams_and_one_in_every_window():
 
 def test_boundaries_short_items_and_odd_items(spark):
     words = [f"w{number}" for number in range(15)]
-    items = [(7, " ".join(words)), (8, "Élan vital"), (8, "Élan vital"), (None, "anon"), (9, None), (10, "?!")]
+    items = [(7, " ".join(words)), (8, "Élan vital"), (8, "Élan vital")]
+    items += [(None, "anon"), (9, None), (10, "?!")]
     texts = [
         " ".join(words[:9]),
         "x " + "_\n".join(words[2:12]).upper() + " y",
@@ -78,8 +81,15 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_a_benchmark_in_shards_gives_the_same_result(spark):
     words, draw = prose(1, 120).split(), random.Random(2)
-    items = frame(spark, [(f"q{n}", " ".join(words[n : n + 14])) for n in range(0, 100, 9)], "item_id string, text string")
-    texts = [" ".join(words[draw.randrange(60) :][: draw.randrange(70)]) + " gap " + " ".join(words[:11]) for _ in range(9)]
+    items = frame(
+        spark,
+        [(f"q{n}", " ".join(words[n : n + 14])) for n in range(0, 100, 9)],
+        "item_id string, text string",
+    )
+    texts = [
+        " ".join(words[draw.randrange(60) :][: draw.randrange(70)]) + " gap " + " ".join(words[:11])
+        for _ in range(9)
+    ]
     docs = numbered(spark, [*texts, texts[0], None, "clean"])
     whole, sharded = (find_contamination(docs, items, shard_bytes=size) for size in (10**6, 1000))
     assert "Join" in plan_of(sharded) and max(map(len, by_id(whole, "item_ids"))) > 3

@@ -38,7 +38,9 @@ def unmarked_page(seed):
 
 @pytest.fixture(scope="module")
 def site(spark):
-    return frame(spark, [(n, f"https://example.org/{n}", unmarked_page(n)) for n in range(12)], PAGES)
+    return frame(
+        spark, [(n, f"https://example.org/{n}", unmarked_page(n)) for n in range(12)], PAGES
+    )
 
 
 def test_the_sample_pages_give_their_articles(spark, corpus):
@@ -55,7 +57,10 @@ def test_the_sample_pages_give_their_articles(spark, corpus):
     ("pages", "expression"),
     [
         (["<h1>a</h1><p>b", "<h1>c</h1><p>d<p>e"], "<h1>#text</h1>(<p>#text</p>)+"),
-        (["<h1>a</h1><p>b", "<h1>a</h1><h2>x</h2><p>b"], "<h1>#text</h1>(<h2>#text</h2>)?<p>#text</p>"),
+        (
+            ["<h1>a</h1><p>b", "<h1>a</h1><h2>x</h2><p>b"],
+            "<h1>#text</h1>(<h2>#text</h2>)?<p>#text</p>",
+        ),
         (["<h1>a</h1><li>b<li>c", "<h1>a</h1>"], "<h1>#text</h1>(<li>#text</li>)*"),
         (["<dt>a<dd>b", "<dt>a<dd>b<dt>c<dd>d<dt>e<dd>f"], "(<dt>#text</dt><dd>#text</dd>)+"),
     ],
@@ -77,13 +82,18 @@ def test_wrappers_do_not_depend_on_partitioning(site):
 
 
 def test_pages_too_large_for_a_wrapper_lose_no_text(site):
-    texts = by_id(extract_main_text(site, wrappers=infer_wrappers(site, max_size=3)), "text", "page_id")
+    texts = by_id(
+        extract_main_text(site, wrappers=infer_wrappers(site, max_size=3)), "text", "page_id"
+    )
     for number, text in enumerate(texts):
         assert [block for block in text.split("\n") if block in story(number)] == story(number)
 
 
 def test_copies_of_one_page_are_not_taken_for_a_template():
-    pages = [f"<div class=ad>{prose(n, 99)}</div><div><h1>Title</h1><p>The same story.</div>" for n in range(9)]
+    pages = [
+        f"<div class=ad>{prose(n, 99)}</div><div><h1>Title</h1><p>The same story.</div>"
+        for n in range(9)
+    ]
     assert main_text(pages[0], wrapper_of(*pages)) == "Title\nThe same story."
 
 
@@ -91,7 +101,8 @@ def test_furniture_and_markup_go_while_the_whole_article_stays():
     page = """<!DOCTYPE html><title>No</title><script>if (a<b) x="</p>no"</script><!-- <p>no -->
         <form id=all><header><h1>No</h1></header><nav><ul><li>No</ul></nav>
         <div class="cookie-notice">No</div><main><article class="tag-comments" title="a>b">
-        <header><h1>Fish &amp;amp; chips</h1></header><P>One  <b>bo</b>ld\n<a href=x>link</a>.<br>Two
+        <header><h1>Fish &amp;amp; chips</h1></header>
+        <P>One  <b>bo</b>ld\n<a href=x>link</a>.<br>Two
         <aside>No</aside><div id=ad_1>No</div><p hidden>No</p><ul><li>1 < 2<li>&#x1F99C;&nbsp;x</ul>
         <svg/><form><p>No</form><section class=comments><article><p>No</article></section></article>
         </main><footer>No</footer></form>"""
@@ -116,6 +127,10 @@ def test_odd_markup(page, text):
 
 
 def test_pages_without_html_or_url(spark):
-    rows = [(0, "http://a.org/", None), (1, "http://a.org/", ""), (2, None, "<p>é"), (3, None, None)]
+    rows = [
+        (0, "http://a.org/", None), (1, "http://a.org/", ""), (2, None, "<p>é"), (3, None, None)
+    ]
     result = extract_main_text(frame(spark, rows, PAGES))
-    assert tuples(result, "page_id", "text", "n_chars") == [(0, "", 0), (1, "", 0), (2, "é", 1), (3, "", 0)]
+    assert tuples(result, "page_id", "text", "n_chars") == [
+        (0, "", 0), (1, "", 0), (2, "é", 1), (3, "", 0)
+    ]

@@ -50,7 +50,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, planted, piece
 def test_each_stage_alone_on_odd_rows_clashing_columns_and_no_rows(spark, planted, stage, gone):
     _, apply = stage
     extras = ["score", "lang_pred", "row", "fingerprint", "n_hit", "secrets", "rows", "leads"]
-    docs = spark.read.parquet(f"{planted}/documents.parquet").withColumns(dict.fromkeys(extras, F.lit("mine")))
+    docs = spark.read.parquet(f"{planted}/documents.parquet").withColumns(
+        dict.fromkeys(extras, F.lit("mine"))
+    )
     result = apply(spark, docs, planted)
     added = ["token_ids", "n_tokens"] if stage == corpus_pipeline.STAGES[-1] else []
     assert result.drop(*added).dtypes == docs.dtypes
@@ -66,4 +68,6 @@ def test_each_stage_alone_on_odd_rows_clashing_columns_and_no_rows(spark, plante
 
 def test_without_stated_languages_only_texts_without_letters_go(spark, planted):
     docs = documents(spark, [(0, "word", None), (1, "12", None), (2, None, None)])
-    assert by_id(corpus_pipeline.keep_identified_languages(spark, docs, planted), "text") == ["word"]
+    assert by_id(
+        corpus_pipeline.keep_identified_languages(spark, docs, planted), "text"
+    ) == ["word"]

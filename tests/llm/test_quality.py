@@ -32,13 +32,20 @@ def paths_and_probabilities(model, features):
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    texts = ["\n".join((good_line if n % 2 else bad_line)(9 * n + k) for k in range(5)) for n in range(80)]
-    return numbered(spark, [*texts, None, ""]), frame(spark, [(n, n % 2) for n in range(82)], LABELS)
+    texts = [
+        "\n".join((good_line if n % 2 else bad_line)(9 * n + k) for k in range(5))
+        for n in range(80)
+    ]
+    return numbered(spark, [*texts, None, ""]), frame(
+        spark, [(n, n % 2) for n in range(82)], LABELS
+    )
 
 
 def test_marginals_are_those_of_summing_over_all_labellings():
     chains = [np.random.default_rng(size).normal(size=(size, 2)) for size in (4, 0, 1, 7)]
-    expected = [p @ paths for paths, p in (paths_and_probabilities(KNOWN, chain) for chain in chains)]
+    expected = [
+        p @ paths for paths, p in (paths_and_probabilities(KNOWN, chain) for chain in chains)
+    ]
     marginals = KNOWN.marginals(np.concatenate(chains), np.array([4, 0, 1, 7]))
     assert marginals == pytest.approx(np.concatenate(expected))
 
@@ -46,10 +53,14 @@ def test_marginals_are_those_of_summing_over_all_labellings():
 def test_fitting_recovers_the_model_that_drew_the_labels():
     draw = np.random.default_rng(1)
     chains = draw.normal(size=(3000, 4, 2))
-    labels = [draw.choice(paths, p=p) for paths, p in (paths_and_probabilities(KNOWN, c) for c in chains)]
+    labels = [
+        draw.choice(paths, p=p) for paths, p in (paths_and_probabilities(KNOWN, c) for c in chains)
+    ]
     features, lengths = np.concatenate(chains), np.full(len(chains), 4)
     fitted = fit_crf(features, np.concatenate(labels), lengths, penalty=1e-6)
-    assert fitted.marginals(features, lengths) == pytest.approx(KNOWN.marginals(features, lengths), abs=0.06)
+    assert fitted.marginals(features, lengths) == pytest.approx(
+        KNOWN.marginals(features, lengths), abs=0.06
+    )
 
 
 def test_a_line_sees_its_neighbours_but_not_other_texts():
@@ -61,7 +72,9 @@ def test_a_line_sees_its_neighbours_but_not_other_texts():
 def test_lines_of_a_mixed_text_are_told_apart_and_weighed_by_length(spark, examples):
     lines = [*map(good_line, range(3)), "", *map(bad_line, range(3))]
     texts = ["\n".join(lines), None, "", " \n ", "\n".join(map(good_line, range(5000)))]
-    mixed, *blank, long = sorted(score_quality(numbered(spark, texts), fit_quality_model(*examples)).collect())
+    mixed, *blank, long = sorted(
+        score_quality(numbered(spark, texts), fit_quality_model(*examples)).collect()
+    )
     assert [score and round(score) for score in mixed.line_scores] == [1, 1, 1, None, 0, 0, 0]
     weighted = sum(len(line) * (score or 0) for line, score in zip(lines, mixed.line_scores))
     assert mixed.score == pytest.approx(weighted / len("".join(lines)), abs=1e-6)
@@ -70,13 +83,17 @@ def test_lines_of_a_mixed_text_are_told_apart_and_weighed_by_length(spark, examp
 
 
 def test_the_model_does_not_depend_on_partitioning(examples):
-    first, second = (fit_quality_model(*(table.repartition(n) for table in examples)) for n in (1, 6))
+    first, second = (
+        fit_quality_model(*(table.repartition(n) for table in examples)) for n in (1, 6)
+    )
     assert first.weights == pytest.approx(second.weights)
 
 
 def test_without_labels_every_line_is_undecided(spark):
     docs = numbered(spark, ["one\ntwo"])
-    assert by_id(score_quality(docs, fit_quality_model(docs, frame(spark, [], LABELS))), "score") == [0.5]
+    assert by_id(
+        score_quality(docs, fit_quality_model(docs, frame(spark, [], LABELS))), "score"
+    ) == [0.5]
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, samples):

@@ -16,7 +16,11 @@ def plain_top_k(rows, k):
     whole = {id: [math.floor(256 * x) for x in vector] for id, vector in rows}
     expected = []
     for query, asking in sorted(whole.items()):
-        scores = {id: sum(a * b for a, b in zip(asking, other)) for id, other in whole.items() if id != query}
+        scores = {
+            id: sum(a * b for a, b in zip(asking, other))
+            for id, other in whole.items()
+            if id != query
+        }
         best = sorted(scores, key=lambda id: (-scores[id], id))[:k]
         expected += [(query, rank, id, scores[id]) for rank, id in enumerate(best, start=1)]
     return expected
@@ -35,8 +39,10 @@ def test_many_blocks_ties_and_a_hot_vector(spark):
 
 
 def test_unusable_short_huge_and_repeated_vectors(spark):
-    usable = [(1, [1.0, -0.001]), (2, [0.0, 0.0]), (3, [0.5]), (4, []), (5, [7e6, 1 / 256]), (6, [7e6, 2 / 256])]
-    unusable = [(7, None), (8, [None, 1.0]), (9, [NAN, 1.0]), (10, [-INF]), (11, [1e30]), (None, [1.0])]
+    usable = [(1, [1.0, -0.001]), (2, [0.0, 0.0]), (3, [0.5]), (4, [])]
+    usable += [(5, [7e6, 1 / 256]), (6, [7e6, 2 / 256])]
+    unusable = [(7, None), (8, [None, 1.0]), (9, [NAN, 1.0]), (10, [-INF])]
+    unusable += [(11, [1e30]), (None, [1.0])]
     vectors = frame(spark, [*usable, *unusable, usable[0], (3, [0.6])], VECTORS)
     assert tuples(top_k_inner_products(vectors, vectors, 9)) == plain_top_k(usable, 9)
 

@@ -56,13 +56,17 @@ def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, corpus, corpus_t
 
 
 def test_fingerprints_of_short_odd_and_long_texts(spark):
-    texts = [None, "", " \t\n", "one", "One\x0bTWO", "a b c d", "É é\xa0x\x1fy", "x " * 70_000 + prose(1)]
+    texts = [
+        None, "", " \t\n", "one", "One\x0bTWO", "a b c d", "É é\xa0x\x1fy", "x " * 70_000 + prose(1)
+    ]
     prints = by_id(simhash_fingerprints(numbered(spark, texts)), "fingerprint")
     assert [value % 2**64 for value in prints] == [plain_fingerprint(text) for text in texts]
     assert prints[:3] == [0, 0, 0]
 
 
-@pytest.mark.parametrize(("distance", "block_size", "broadcast_rows"), [(3, 4, 10**6), (4, 512, -1), (0, 512, 10**6)])
+@pytest.mark.parametrize(
+    ("distance", "block_size", "broadcast_rows"), [(3, 4, 10**6), (4, 512, -1), (0, 512, 10**6)]
+)
 def test_no_link_is_lost_in_crowded_segments_or_without_broadcasts(
     spark, monkeypatch, distance, block_size, broadcast_rows
 ):
@@ -77,7 +81,9 @@ def test_no_link_is_lost_in_crowded_segments_or_without_broadcasts(
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     order = random.Random(1).sample(range(100), 100)
-    links = [*zip(order, order[1:]), *((400, leaf) for leaf in range(100, 400)), (401, 401), (None, 402)]
+    links = [
+        *zip(order, order[1:]), *((400, leaf) for leaf in range(100, 400)), (401, 401), (None, 402)
+    ]
     with workspace(spark, "test") as work:
         roots = dict(tuples(connected_components(frame(spark, links * 2, "a long, b long"), work)))
     assert roots == {node: 0 if node < 100 else 100 for node in range(401)}
@@ -92,7 +98,9 @@ def test_spanning_links_keep_the_components_with_one_link_per_node():
 
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     long, other, third, nameless = prose(1, 3000), prose(2), prose(3), prose(4)
-    kept = [(1, long, "aa"), (2, other, "aa"), (6, "", None), (None, nameless, "aa"), (9, third, "aa")]
+    kept = [
+        (1, long, "aa"), (2, other, "aa"), (6, "", None), (None, nameless, "aa"), (9, third, "aa")
+    ]
     dropped = [
         (5, long + " more", "aa"),
         (2, other, "aa"),

@@ -11,11 +11,23 @@ from tests.llm.support import by_id, numbered, plan_of, prose
 from tests.support.spark import frame, tuples
 
 LABELS = "doc_id long, toxic int"
-LEXICON = Lexicon({"loser": 1.0, "sore loser": 0.5, "trash*": 2.0, "trashy": 3.0}, ["trash can", "trashed"])
+LEXICON = Lexicon(
+    {"loser": 1.0, "sore loser": 0.5, "trash*": 2.0, "trashy": 3.0}, ["trash can", "trashed"]
+)
 
 
 @pytest.mark.parametrize(
-    "disguise", ["LOSER!", "l0s3r", "1oser", "lo$er", "lоsеr", "ｌｏｓｅｒ", "lo\u200bser", "loser$$$", "l̶o̶s̶e̶r̶"]
+    "disguise", [
+        "LOSER!",
+        "l0s3r",
+        "1oser",
+        "lo$er",
+        "lоsеr",
+        "ｌｏｓｅｒ",
+        "lo\u200bser",
+        "loser$$$",
+        "l̶o̶s̶e̶r̶",
+    ]
 )
 def test_disguised_words_are_matched(disguise):
     assert Matcher(LEXICON).hits(folded_words(f"a {disguise} b")) == [(1.0, "loser")]
@@ -43,7 +55,8 @@ def test_whole_words_stems_and_exceptions(text, weights):
 def test_scores_grow_with_weight_per_word(spark):
     texts = [None, "", "fine", prose(1, 100_000) + " loser", prose(1) + " loser", "loser", "trashy"]
     scores = by_id(score_toxicity(numbered(spark, texts), ToxicityModel(LEXICON)), "score")
-    assert 0 < scores[0] == scores[1] == scores[2] < scores[3] < 0.5 < scores[4] < scores[5] < scores[6] < 1
+    assert 0 < scores[0] == scores[1] == scores[2] < scores[3] < 0.5
+    assert 0.5 < scores[4] < scores[5] < scores[6] < 1
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, samples):
