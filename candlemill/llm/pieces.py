@@ -5,10 +5,12 @@ word once (see ``viterbi``), and gathers the ids for all occurrences. Nothing is
 ``sentencepiece`` package only reads the model file and applies the model's normalization rules.
 """
 
+import operator
 import os
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from candlemill.llm.arrays import byte_strings, list_array, offsets
-from candlemill.llm.columns import as_text, with_computed
+from candlemill.llm.arrays import byte_strings, list_array, offsets, strings
+from candlemill.llm.columns import as_text, slices, with_computed
 from candlemill.llm.viterbi import Lattice, MergeLattice
 from candlemill.sources import folders
 
@@ -81,20 +83,28 @@ def parse_piece_model(file: bytes) -> PieceModel:
     return PieceModel(file, merges, scores, ids, byte_ids, trainer.unk_id, surfaces, marks)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, text: str = "text", verify: bool = False
+) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text without start or end marks, and ``n_tokens``.
 
     A null or empty text has no tokens. The spellings of special tokens are ordinary text.
     Characters outside the vocabulary become their UTF-8 bytes if the model has byte pieces, and
-    otherwise one unknown id per run.
+    otherwise one unknown id per run. With ``verify``, the same task decodes the ids again, and
+    ``round_trip`` says whether that gave the text back.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": vars(model)})
 
-    def prepare() -> _Encoder:
-        return _Encoder(PieceModel(**shared.value))
+    def compute(texts: pa.Array) -> list:
+        codec = _codec(shared.value)
+        ids = codec.encode(texts)
+        results = [ids, ids.value_lengths()]
+        if verify:
+            results.append(list(map(operator.eq, codec.decode(ids), strings(texts))))
+        return results
 
-    fields = "token_ids array<int>, n_tokens long"
-    return with_computed(docs, [as_text(text)], fields, prepare, _TEXT_PER_TRIE)
+    fields = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
+    return with_computed(docs, [as_text(text)], fields, lambda: compute, _TEXT_PER_TRIE)
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "token_ids") -> DataFrame:
@@ -104,33 +114,51 @@ def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "token_ids") ->
     A null or empty list gives an empty text. Control tokens give nothing, null and out-of-range
     ids count as unknown, and bytes that are not UTF-8 become U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (pa.array(model.surfaces, pa.large_binary()), model.leading_marks, model.unknown_id)
-    )
-    column = F.col(ids).cast("array<long>")
+    shared = docs.sparkSession.sparkContext.broadcast({"model": vars(model)})
 
-    def decode(lists: pa.Array) -> tuple[list[str]]:
-        return (_decode(lists, *shared.value),)
+    def compute(lists: pa.Array) -> tuple[list[str]]:
+        return (list(_codec(shared.value).decode(lists)),)
 
-    return with_computed(docs, [column], "decoded string", lambda: decode)
+    return with_computed(docs, [F.col(ids).cast("array<long>")], "decoded string", lambda: compute)
 
 
-class _Encoder:
-    """Encodes one task's batches."""
+def _codec(shared: dict) -> "_Codec":
+    """A worker keeps a broadcast between tasks, so a codec stored in it keeps what it has found."""
+    if "codec" not in shared:
+        shared["codec"] = _Codec(PieceModel(**shared["model"]))
+    return shared["codec"]
+
+
+class _Codec:
+    """Encodes and decodes batches."""
 
     def __init__(self, model: PieceModel):
         self._model = model
         self._lattice = (MergeLattice if model.merges else Lattice)(model.scores)
         self._normalize = sentencepiece.SentencePieceProcessor(model_proto=model.file).normalize
+        self._surfaces = pa.array(model.surfaces, pa.large_binary())
 
-    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = self._marked_words(texts)
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary)
-        segmented = self._segment(words.dictionary.take(order).to_pylist())
+        segmented = self._segment(words.dictionary.take(order))
         tokens = segmented.take(pc.sort_indices(order).take(words.indices))
-        bounds = tokens.offsets.to_numpy()[first_words]
-        return list_array(bounds, tokens.values), np.diff(bounds)
+        return list_array(tokens.offsets.to_numpy()[first_words], tokens.values)
+
+    def decode(self, lists: pa.Array) -> Iterator[str]:
+        unknown, marks = self._model.unknown_id, self._model.leading_marks
+        for part in slices(lists):
+            ids = lists[part].flatten().fill_null(unknown).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(marks)), ids, unknown)
+            spelled = self._surfaces.take(ids)
+            data = memoryview(spelled.buffers()[2] or b"")
+            places = offsets(pc.binary_length(spelled).to_numpy())
+            bounds = places[offsets(pc.list_value_length(lists[part]).fill_null(0).to_numpy())]
+            first_visible = np.searchsorted(places, bounds[:-1], "right") - 1
+            for (start, end), first in zip(pairwise(bounds), first_visible, strict=True):
+                skip = start < end and marks[ids[first]]
+                yield str(data[start + skip : end], "utf-8", "replace")
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words with the spaces before them, and the offsets of each text's words."""
@@ -146,9 +174,10 @@ class _Encoder:
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
         return words, np.searchsorted(starts, bounds)
 
-    def _segment(self, words: list[str]) -> pa.ListArray:
-        ids, bounds, id_of = array("i"), [0], self._model.ids.get
-        for pieces in self._lattice.segment(words):
+    def _segment(self, words: pa.Array) -> pa.ListArray:
+        ids, bounds, id_of = array("i"), array("i", [0]), self._model.ids.get
+        stream = chain.from_iterable(words[part].to_pylist() for part in slices(words))
+        for pieces in self._lattice.segment(stream):
             known = list(map(id_of, pieces))
             ids.extend(self._with_fallback(pieces) if None in known else known)
             bounds.append(len(ids))
@@ -164,19 +193,3 @@ class _Encoder:
             elif ids[-1:] != [model.unknown_id]:
                 ids.append(model.unknown_id)
         return ids
-
-
-def _decode(
-    lists: pa.Array, surfaces: pa.Array, leading_marks: list[bool], unknown_id: int
-) -> list[str]:
-    ids = lists.flatten().fill_null(unknown_id).to_numpy()
-    ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
-    spelled = surfaces.take(ids)
-    data = memoryview(spelled.buffers()[2] or b"")
-    places = offsets(pc.binary_length(spelled).to_numpy())
-    bounds = places[offsets(pc.list_value_length(lists).fill_null(0).to_numpy())]
-    first_visible = np.searchsorted(places, bounds[:-1], "right") - 1
-    return [
-        str(data[start + leading_marks[ids[first]] : end], "utf-8", "replace") if start < end else ""
-        for (start, end), first in zip(pairwise(bounds), first_visible, strict=True)
-    ]

@@ -13,7 +13,7 @@ from candlemill.llm.credentials import RULES, scan_secrets
 from candlemill.llm.decontamination import find_contamination
 from candlemill.llm.html_extraction import extract_main_text
 from candlemill.llm.language import fit_language_model, identify_language
-from candlemill.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from candlemill.llm.pieces import encode_pieces, load_piece_model
 from candlemill.llm.quality import fit_quality_model, score_quality
 from candlemill.llm.search import top_k_inner_products
 from candlemill.llm.simhash import near_duplicate_groups
@@ -37,14 +37,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = load_piece_model(spark, model_path)
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decode_pieces(encoded, model).select(
-        "doc_id", "token_ids", "n_tokens", restored.alias("round_trip")
-    )
+    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), model, verify=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +132,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

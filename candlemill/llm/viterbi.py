@@ -6,58 +6,85 @@ word drops the entries below its common prefix with the last word, and computes
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 _UNKNOWN_PENALTY = 10.0
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED = 1_000_000
+
+
+class _Memo(dict):
+    """Computes a missing entry, and keeps it while the budget that it shares with others lasts."""
+
+    def __init__(self, compute: Callable, budget: Iterator[int]):
+        self._compute, self._budget = compute, budget
+
+    def __missing__(self, key):
+        value = self._compute(key)
+        if next(self._budget, None) is not None:
+            self[key] = value
+        return value
 
 
 class Lattice:
     """Viterbi for a unigram model: the pieces with the highest total score win.
 
-    ``last[n]`` is the final piece of the best path over the first n characters of the current
-    word, and ``forward[n]`` that path's score. A character outside the vocabulary is a piece with
-    a penalty. A tie goes to the longer final piece.
+    ``_last[n]`` is the final piece of the best path over the first n characters of the current
+    word, and ``_forward[n]`` that path's score. ``_open[n]`` is the longest end of those characters
+    that a longer piece could start with. A character outside the vocabulary is a piece with a
+    penalty. A tie goes to the longer final piece.
     """
 
     def __init__(self, scores: Mapping[str, float]):
-        self.scores = scores
-        self.last, self.forward = [""], [0.0]
+        self._scores = scores
+        self._last, self._forward, self._open = [""], [0.0], [""]
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._endings = {piece[skip:] for piece in scores for skip in range(len(piece))}
+        self._starts = {piece[:size] for piece in scores for size in range(len(piece))}
+        self._budget = iter(range(_MAX_REMEMBERED))
+        self._endings = _Memo(self._find_endings, self._budget)
+        self._edges = _Memo(self._edge, self._budget)
 
     def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word. Any order is right; sorted order shares the most work."""
-        last, forward, previous = self.last, self.forward, ""
+        last, previous = self._last, ""
         for word in words:
-            shared = 0
+            kept = 1
             for mine, theirs in zip(word, previous):
                 if mine != theirs:
                     break
-                shared += 1
-            del last[shared + 1 :], forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                self._advance(word, end)
+                kept += 1
+            del last[kept:], self._forward[kept:], self._open[kept:]
+            self._descend(word[kept - 1 :])
             pieces, end = [], len(word)
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            yield pieces[::-1]
+                pieces.append(piece := last[end])
+                end -= len(piece)
+            pieces.reverse()
+            yield pieces
             previous = word
 
-    def _advance(self, word: str, end: int) -> None:
-        """Push the entry for the first ``end`` characters."""
-        best = word[end - 1]
-        score = self.forward[end - 1] + self.scores.get(best, self._unknown)
-        for start in range(end - 2, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
-                break
-            if (total := self.forward[start] + self.scores.get(piece, -math.inf)) >= score:
-                best, score = piece, total
-        self.last.append(best)
-        self.forward.append(score)
+    def _descend(self, characters: str) -> None:
+        """Push one entry for each character."""
+        for character in characters:
+            still_open, edges = self._endings[self._open[-1] + character]
+            best, highest = character, -math.inf
+            for back, piece, score in edges:
+                if (total := self._forward[back] + score) > highest:
+                    best, highest = piece, total
+            self._last.append(best)
+            self._forward.append(highest)
+            self._open.append(still_open)
+
+    def _find_endings(self, text: str) -> tuple[str, list[tuple]]:
+        """What stays open after a text, and the edges of the pieces that end it, longest first."""
+        ends = [text[skip:] for skip in range(len(text))]
+        edges = [self._edges[end] for end in ends if end in self._scores or len(end) == 1]
+        return next((end for end in ends if end in self._starts), ""), edges
+
+    def _edge(self, piece: str) -> tuple:
+        """Where on the stack a piece starts, the piece, and what taking it scores."""
+        return -len(piece), piece, self._scores.get(piece, self._unknown)
 
 
 class MergeLattice(Lattice):
@@ -69,39 +96,27 @@ class MergeLattice(Lattice):
     Each prefix has one path of score 0, so its final piece is all the forward entry has to hold.
     """
 
-    def __init__(self, scores: Mapping[str, float]):
-        super().__init__(scores)
-        self._allowed: dict[tuple[str, str], bool] = {}
-
-    def _advance(self, word: str, end: int) -> None:
-        candidates = [word[end - 1]]
-        for start in range(end - 2, -1, -1):
-            piece = word[start:end]
-            if piece in self.scores:
-                candidates.append(piece)
-            elif piece not in self._endings:
-                break
-        # One candidate is right, and most often the longest.
-        piece = candidates.pop()
-        while candidates:
-            pair = (self.last[end - len(piece)], piece)
-            allowed = self._allowed.get(pair)
-            if allowed or (allowed is None and self._check(pair)):
-                break
-            piece = candidates.pop()
-        self.last.append(piece)
+    def _descend(self, characters: str) -> None:
+        last, endings, still_open = self._last, self._endings, self._open[-1]
+        for character in characters:
+            still_open, edges = endings[still_open + character]
+            for back, piece, may_follow in edges:
+                if may_follow[last[back]]:
+                    last.append(piece)
+                    break
+            self._open.append(still_open)
+
+    def _edge(self, piece: str) -> tuple:
+        return -len(piece), piece, _Memo(partial(self._may_follow, piece), self._budget)
 
-    def _check(self, pair: tuple[str, str]) -> bool:
+    def _may_follow(self, piece: str, before: str) -> bool:
         """Whether merging the characters of two pieces gives them back; the first may be empty."""
-        symbols = list("".join(pair))
+        symbols = list(before + piece)
         while len(symbols) > 1:
-            ranks = [self.scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            ranks = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
             best = max(ranks)
             if best == -math.inf:
                 break
             place = ranks.index(best)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        if len(self._allowed) >= _MAX_REMEMBERED_PAIRS:
-            self._allowed.clear()
-        self._allowed[pair] = symbols == [piece for piece in pair if piece]
-        return self._allowed[pair]
+        return symbols == ([before, piece] if before else [piece])

@@ -36,7 +36,9 @@ def variant(model, change):
     return parse_piece_model(proto.SerializeToString())
 
 
-def test_the_corpus_gets_the_ids_of_the_library_and_comes_back(spark, corpus, corpus_texts, piece_model):
+def test_the_corpus_gets_the_ids_of_the_library_and_comes_back(
+    spark, corpus, corpus_texts, piece_model
+):
     result = token_round_trip(spark, corpus)
     assert "Exchange" not in plan_of(result)
     rows = sorted(result.collect())
@@ -46,7 +48,9 @@ def test_the_corpus_gets_the_ids_of_the_library_and_comes_back(spark, corpus, co
 
 def test_awkward_texts_get_the_ids_of_the_library_and_come_back(spark, piece_model):
     texts = [*AWKWARD, "a▁mark"]
-    result = decode_pieces(encode_pieces(numbered(spark, texts), piece_model), piece_model)
+    encoded = encode_pieces(numbered(spark, texts), piece_model, verify=True)
+    result = decode_pieces(encoded, piece_model)
+    assert by_id(result, "round_trip") == [True] * len(AWKWARD) + [False]
     assert by_id(result, "token_ids") == library_ids(piece_model, texts)
     assert by_id(result, "decoded") == ["", *AWKWARD[1:], "a mark"]
 
@@ -72,7 +76,9 @@ def test_a_unigram_model_without_byte_pieces_gets_the_ids_of_the_library(spark,
 def test_odd_ids_decode_without_failing(spark, piece_model):
     word, half_character = piece_model.ids[" the"], piece_model.byte_ids[0xC3]
     lists = [None, [], [1, word, word, 2], [half_character], [None], [-1], [10**12]]
-    decoded = decode_pieces(frame(spark, enumerate(lists), "doc_id long, ids array<long>"), piece_model, "ids")
+    decoded = decode_pieces(
+        frame(spark, enumerate(lists), "doc_id long, ids array<long>"), piece_model, "ids"
+    )
     assert by_id(decoded, "decoded") == ["", "", "the the", "\ufffd", " ⁇ ", " ⁇ ", " ⁇ "]
 
 
@@ -85,9 +91,9 @@ def test_sorted_words_cost_one_step_per_trie_node():
     class Counting(Lattice):
         steps = 0
 
-        def _advance(self, word, end):
-            self.steps += 1
-            super()._advance(word, end)
+        def _descend(self, characters):
+            self.steps += len(characters)
+            super()._descend(characters)
 
     lattice = Counting({"a": -1, "b": -1, "ab": -1.5, "abb": -9})
     words = ["ab", "aba", "abb", "abba", "b"]
