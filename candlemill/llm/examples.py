@@ -1,12 +1,14 @@
 """The bounded sample of labelled documents on which a classifier is fitted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import as_text
 from candlemill.llm.lookups import broadcast_if_small
+from candlemill.llm.spans import bound_to
 
 _TICKETS = 1 << 48
+_DRAWS = 3
 
 
 def labelled_sample(
@@ -31,3 +33,27 @@ def labelled_sample(
     chosen = agreed.where(ticket < share * _TICKETS).orderBy(ticket, "doc_id").limit(max_documents)
     texts = docs.select(F.col(id).alias("doc_id"), as_text(text).alias("text"))
     return texts.join(broadcast_if_small(chosen, max_documents), "doc_id")
+
+
+def thin_out_copies(sample: DataFrame, max_documents: int) -> DataFrame:
+    """Let a much-copied text count about once in a stored ``labelled_sample``.
+
+    Each text draws a few of its three-word phrases by least hash, so near copies mostly draw the
+    same. It stays unless a text with its label and a smaller id has made one of those draws too.
+    """
+
+    def draws(words: Column) -> Column:
+        phrases = F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, 3)))
+        return bound_to(
+            phrases, lambda hashes: F.array(*[_least(hashes, n) for n in range(_DRAWS)])
+        )
+
+    drawn = F.posexplode_outer(bound_to(F.split("text", r"\s+"), draws)).alias("draw", "phrase")
+    firsts = sample.select("doc_id", "label", drawn).groupBy("label", "draw", "phrase")
+    wins = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    originals = wins.where(F.col("count") >= _DRAWS)
+    return sample.join(broadcast_if_small(originals, max_documents), "doc_id", "left_semi")
+
+
+def _least(hashes: Column, seed: int) -> Column:
+    return F.array_min(F.transform(hashes, lambda value: F.xxhash64(value, F.lit(seed))))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import strings
 from candlemill.llm.columns import Compute, as_text, with_computed
-from candlemill.llm.examples import labelled_sample
+from candlemill.llm.examples import labelled_sample, thin_out_copies
 from candlemill.llm.lexicon import Lexicon, Matcher, folded_words
 from candlemill.llm.optimize import minimize, sigmoid
-from candlemill.sources.scratch import workspace
+from candlemill.sources.scratch import Workspace, workspace
 
 MAX_DOCUMENTS = 20_000
 MAX_TERMS = 20_000
@@ -40,10 +40,11 @@ HARMLESS_PHRASES = (
 # Added to every length, so that one match cannot make a very short text extreme.
 _PRIOR_WORDS = 50
 _STEM_LENGTHS = range(3, 9)
-_MIN_DOCUMENTS = 3
+_MIN_COUNT = 3
 _MIN_LIFT, _HARMLESS_LIFT = 5.0, 2.0
-_MIN_G_STATISTIC = 10.83
-_VOTES_PER_DOCUMENT = 3
+# G statistics that chance reaches once in a thousand and once in a million terms.
+_SIGNIFICANT, _BEYOND_DOUBT = 10.83, 23.93
+_VOTES_PER_DOCUMENT, _MIN_VOTES = 3, 2
 _MIN_VOTE_STRENGTH = 0.2
 
 
@@ -114,10 +115,11 @@ def fit_toxicity_model(
     """
     with workspace(docs.sparkSession, "toxicity") as work:
         sample = work.table(labelled_sample(docs, labels, label, max_documents, id, text))
+        sample = work.table(thin_out_copies(sample, max_documents))
         toxic, clean = sample.agg(*_class_counts()).first()
         lexicon = Lexicon({}, tuple(exceptions))
         if toxic and clean:
-            terms = work.table(_term_statistics(sample, toxic, clean))
+            terms = _term_statistics(sample, work)
             weights = _elect(sample, _shortlist(terms, max_terms))
             lexicon = Lexicon(weights, (*exceptions, *_harmless_words(terms, weights, max_terms)))
         return ToxicityModel(lexicon, *_calibrate(sample, lexicon, toxic, clean))
@@ -133,26 +135,28 @@ def _class_counts() -> list[Column]:
 
 
 def _candidate_terms(texts: pa.Array) -> tuple[list[list[str]]]:
+    """Each text's distinct words, and a stem once for each of them that goes on after it."""
     found = []
     for words in map(set, map(folded_words, strings(texts))):
-        stems = {word[:size] for size in _STEM_LENGTHS for word in words if len(word) >= size}
-        found.append([*words, *(stem + "*" for stem in stems)])
+        stems = [word[:size] + "*" for size in _STEM_LENGTHS for word in words if len(word) > size]
+        found.append([*words, *stems])
     return (found,)
 
 
-def _term_statistics(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Each word's and stem's documents by class, with their ``lift`` and G statistic."""
+def _term_statistics(sample: DataFrame, work: Workspace) -> DataFrame:
+    """Each word's and stem's count by class, with the ``lift`` and G statistic of its rates."""
     listed = with_computed(sample, [F.col("text")], "terms array<string>", lambda: _candidate_terms)
     occurrences = listed.select("label", F.explode("terms").alias("term"))
-    counts = occurrences.groupBy("term").agg(*_class_counts())
-    documents = F.col("toxic") + F.col("clean")
+    counts = work.table(occurrences.groupBy("term").agg(*_class_counts()))
+    toxic, clean = (total or 1 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    both = F.col("toxic") + F.col("clean")
 
     def surprise(name: str, size: int) -> Column:
-        expected = documents * size / (toxic + clean)
+        expected = both * size / (toxic + clean)
         return F.coalesce(2 * F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
 
     lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
-    return counts.where(documents >= _MIN_DOCUMENTS).withColumns(
+    return counts.where(both >= _MIN_COUNT).withColumns(
         {"lift": lift, "strength": surprise("toxic", toxic) + surprise("clean", clean)}
     )
 
@@ -160,9 +164,9 @@ def _term_statistics(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
 def _shortlist(terms: DataFrame, max_terms: int) -> list[Row]:
     """The strongest terms, without those that match the same words as a stronger one."""
     significant = terms.where(
-        (F.col("toxic") >= _MIN_DOCUMENTS)
+        (F.col("toxic") >= _MIN_COUNT)
         & (F.col("lift") >= _MIN_LIFT)
-        & (F.col("strength") >= _MIN_G_STATISTIC)
+        & (F.col("strength") >= _SIGNIFICANT)
     )
     narrowest_first = [F.col("term").endswith("*"), F.length("term").desc(), "term"]
     kept, names, covering = [], set(), set()
@@ -183,16 +187,17 @@ def _stems_of(term: str) -> list[str]:
 def _elect(sample: DataFrame, shortlist: list[Row]) -> dict[str, float]:
     """The weights of the terms that are among the strongest in several toxic texts.
 
-    Every rare word of a much-copied toxic text looks significant. Its insults also occur
-    elsewhere, so they are stronger and take that text's votes. A term that is far weaker than
-    another in the same text explains nothing more, and gets no vote either.
+    Among so many words, some look significant by chance. The insults in the same texts are
+    stronger and take their votes. A doubtful term that is far weaker than another in the same text
+    explains nothing more, and gets no vote either.
     """
     strengths = Lexicon({row.term: row.strength for row in shortlist})
     matched = match_lexicon(sample.where(F.col("label") == 1), strengths)
     strongest = F.get("hits", 0)["weight"].alias("strongest")
     votes = matched.select(strongest, F.inline(F.slice("hits", 1, _VOTES_PER_DOCUMENT)))
-    votes = votes.where(F.col("weight") >= _MIN_VOTE_STRENGTH * F.col("strongest"))
-    elected = votes.groupBy("term").count().where(F.col("count") >= _MIN_DOCUMENTS)
+    needed = F.least(_MIN_VOTE_STRENGTH * F.col("strongest"), F.lit(_BEYOND_DOUBT))
+    votes = votes.where(F.col("weight") >= needed)
+    elected = votes.groupBy("term").count().where(F.col("count") >= _MIN_VOTES)
     names = {row.term for row in elected.collect()}
     return {row.term: float(np.log(row.lift)) for row in shortlist if row.term in names}
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm.examples import labelled_sample
+from candlemill.llm.examples import labelled_sample, thin_out_copies
 from candlemill.llm.lexicon import Lexicon, Matcher, folded_words
 from candlemill.llm.queries import read_corpus_table, toxicity_scores
 from candlemill.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -100,3 +100,13 @@ def test_the_sample_is_bounded_repeatable_and_free_of_doubtful_labels(spark):
         for parts in (1, 7)
     )
     assert first == second and len(first) == 9
+
+
+def test_near_copies_count_about_once_and_other_texts_all_stay(spark):
+    words = prose(0, 400).split()
+    copies = [" ".join([*words[:place], "edit", *words[place + 1 :]]) for place in range(100)]
+    sample = numbered(
+        spark, copies + [prose(n) for n in range(1, 51)]
+    ).withColumn("label", F.lit(1))
+    kept = by_id(thin_out_copies(sample, 150), "doc_id")
+    assert kept[0] == 0 and kept[-50:] == list(range(100, 150)) and len(kept) <= 52
