@@ -37,7 +37,6 @@ LINE_FEATURES = (
     "ends_a_sentence",
 )
 _WIDTH = 3 * len(LINE_FEATURES)
-_CHAIN_LINES = 2 * STRETCH_LINES
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _STOP, _PAUSE, _SYMBOL = _CLASSES = range(7)
 
@@ -69,8 +68,8 @@ def fit_quality_model(
     """Fit on a ``labelled_sample`` of ``max_documents``, whose lines take their document's label.
 
     Features come from the whole texts. Their lines are then cut into stretches of up to
-    ``STRETCH_LINES``, and at most ``max_stretches`` of those are gathered for the fit. Stretches
-    are spliced in hashed order, so that the model also sees good text turn bad and cannot learn
+    ``STRETCH_LINES``, and at most ``max_stretches`` of those are gathered for the fit. Every third
+    is spliced to the one before it, so that the model also sees good text turn bad and cannot learn
     that a label never changes. Without any labelled line, every line gets probability one half.
     """
     sample = labelled_sample(docs, labels, label, max_documents, id, text)
@@ -80,8 +79,9 @@ def fit_quality_model(
     table = shuffled.limit(max_stretches).toArrow()
     lines = table["lines"].combine_chunks()
     features = lines.flatten().to_numpy().reshape(-1, _WIDTH)
-    line_labels = np.repeat(table["label"].to_numpy(), lines.value_lengths().to_numpy() // _WIDTH)
-    return fit_crf(features, line_labels, np.bincount(np.arange(len(features)) // _CHAIN_LINES))
+    sizes = lines.value_lengths().to_numpy() // _WIDTH
+    chains = np.bincount(np.arange(len(sizes)) * 2 // 3, sizes).astype(int)
+    return fit_crf(features, np.repeat(table["label"].to_numpy(), sizes), chains)
 
 
 def score_quality(docs: DataFrame, model: ChainCrf, text: str = "text") -> DataFrame:
