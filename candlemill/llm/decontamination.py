@@ -69,15 +69,15 @@ def _sorted_set(values: Column) -> Column:
 
 
 def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """Cut the items by hash until each part is measured to fit, or holds a single item."""
+    """Cut the items by hash until each part is measured to fit, its longest item aside."""
     size = F.octet_length("text") + F.octet_length(F.concat_ws("", as_text("id"))) + _BYTES_PER_ITEM
     count = 1
     while True:
         shard = F.pmod(F.xxhash64("id", "text"), F.lit(count))
-        parts = items.groupBy(shard).agg(F.sum(size), F.count("*")).collect()
-        largest = max((total for _, total, rows in parts if rows > 1), default=0)
+        parts = items.groupBy(shard).agg(F.sum(size) - F.max(size)).collect()
+        largest = max((total for _, total in parts), default=0)
         if largest <= shard_bytes:
-            return [items.where(shard == number) for number, _, _ in sorted(parts)] or [items]
+            return [items.where(shard == number) for number, _ in sorted(parts)] or [items]
         count = math.ceil(count * largest / shard_bytes)
 
 
