@@ -83,7 +83,7 @@ def group_fingerprints(
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")
     with workspace(prints.sparkSession, "simhash") as work:
         nodes = work.table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-        links = _links(_blocks(nodes, max_distance, block_size, work), max_distance)
+        links = _links(nodes, max_distance, block_size, work)
         roots = connected_components(links, work).toDF("fingerprint", "root")
         linked = work.table(roots.join(nodes, "fingerprint"))
         count = linked.count()
@@ -173,50 +173,58 @@ def _segment_keys(fingerprint: Column, max_distance: int) -> Column:
     )
 
 
-def _blocks(nodes: DataFrame, max_distance: int, block_size: int, work: Workspace) -> DataFrame:
-    """The fingerprints of each segment value, in lists of about ``block_size`` at most."""
+def _links(nodes: DataFrame, max_distance: int, block_size: int, work: Workspace) -> DataFrame:
+    """Links that connect just the fingerprints that chains of close ones connect.
+
+    The fingerprints of a segment value are listed in blocks of about ``block_size``. Blocks are
+    joined by their own number, which spreads the work of a crowded value over many tasks.
+    """
     keys = _segment_keys(F.col("fingerprint"), max_distance)
     members = nodes.select("fingerprint", F.explode(keys).alias("segment"))
-    sizes = members.groupBy("segment").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = work.table(sizes.where(F.col("blocks") > 1))
-    members = look_up(members, crowded, crowded.count(), "segment", spread="fingerprint")
-    block = F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1))).alias("block")
-    grouped = members.groupBy("segment", block)
-    return work.table(grouped.agg(F.collect_list("fingerprint").alias("members")))
+    segments = work.table(members.groupBy("segment").agg(F.count("*").alias("size")))
 
+    def block_count(size: str) -> Column:
+        return F.ceil(F.coalesce(size, F.lit(1)) / block_size)
 
-def _close_segments(segments: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair of segment values that differ in at most one bit, once."""
-    width = max(map(len, _segments(max_distance)))
-    wildcards = F.array(*[F.lit(1 << bit).cast("long") for bit in range(width)])
-    variants = segments.select("segment", F.explode(wildcards).alias("wildcard"))
-    hidden = F.col("segment").bitwiseAND(F.col("wildcard"))
-    rest = (F.col("segment") - hidden).alias("rest")
-    clear = variants.where(hidden == 0).select(rest, "wildcard")
-    raised = variants.where(hidden != 0).select(rest, "wildcard")
-    # The optimizer does not see that exploding multiplies rows, and might broadcast a side.
-    matched = clear.join(raised.hint("merge"), ["rest", "wildcard"])
-    differing = matched.select("rest", F.col("rest") + F.col("wildcard"))
-    return differing.union(segments.select("segment", "segment")).toDF("one", "other")
+    def blocks_of(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), block_count(size) - 1))
 
+    crowded = segments.where(F.col("size") > block_size)
+    members = look_up(members, crowded, crowded.count(), "segment", spread="fingerprint")
+    block = F.pmod(F.xxhash64("fingerprint"), block_count("size")).alias("block")
+    lists = members.groupBy("segment", block).agg(F.collect_list("fingerprint").alias("members"))
+    blocks = work.table(lists)
 
-def _links(blocks: DataFrame, max_distance: int) -> DataFrame:
-    """Links that connect just the fingerprints that chains of close ones connect."""
-    segments = blocks.select("segment").distinct()
+    differing = F.col("one") != F.col("other")
     pairs = (
         _close_segments(segments, max_distance)
-        .join(blocks.toDF("one", "one_block", "ones"), "one")
-        .join(blocks.toDF("other", "other_block", "others"), "other")
-        .where(
-            (F.col("one") != F.col("other"))
-            | (F.col("one_block") < F.col("other_block"))
-            | ((F.col("one_block") == F.col("other_block")) & (F.size("ones") > 1))
-        )
+        .where(differing | (F.col("one_size") > 1))
+        .withColumn("one_block", blocks_of("one_size"))
+        .join(blocks.toDF("one", "one_block", "ones"), ["one", "one_block"])
+        .withColumn("other_block", blocks_of("other_size"))
+        .where(differing | (F.col("one_block") <= F.col("other_block")))
+        .join(blocks.toDF("other", "other_block", "others"), ["other", "other_block"])
     )
     verify = partial(_verify, max_distance)
     return pairs.select("ones", "others").mapInArrow(verify, "one long, other long")
 
 
+def _close_segments(segments: DataFrame, max_distance: int) -> DataFrame:
+    """Each pair of segment values that differ in at most one bit, once, with their sizes."""
+    width = max(map(len, _segments(max_distance)))
+    wildcards = F.array(*[F.lit(1 << bit).cast("long") for bit in range(width)])
+    variants = segments.withColumn("wildcard", F.explode(wildcards))
+    hidden = F.col("segment").bitwiseAND(F.col("wildcard"))
+    signature = [(F.col("segment") - hidden).alias("rest"), "wildcard"]
+    clear = variants.where(hidden == 0).select(*signature, F.col("size").alias("one_size"))
+    raised = variants.where(hidden != 0).select(*signature, F.col("size").alias("other_size"))
+    # The optimizer does not see that exploding multiplies rows, and might broadcast a side.
+    matched = clear.join(raised.hint("merge"), ["rest", "wildcard"])
+    values = F.col("rest").alias("one"), (F.col("rest") + F.col("wildcard")).alias("other")
+    equal = segments.select("segment", "segment", "size", "size")
+    return matched.select(*values, "one_size", "other_size").union(equal)
+
+
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the whole fingerprints in each pair of blocks."""
     for batch in batches:
