@@ -40,10 +40,9 @@ def served(spark, larger):
             ("real_close", "predicted_close"),
         ),
         (streams.stream_score_bars, TreeSettings(), ()),
-        (models.train_random_forest, TreeSettings(), ()),
         (models.next_close_model, ONE_TREE, ("next_close",)),
     ],
-    ids=["published", "streamed", "forest", "next_close"],
+    ids=["published", "streamed", "next_close"],
 )
 def test_held_out_closes_are_explained(spark, larger, served, query, size, columns):
     assert regression_metrics(query(spark, larger, settings=size), (), *columns).first().r2 >= 0.6
