@@ -206,7 +206,9 @@ def _links(nodes: DataFrame, max_distance: int, block_size: int, work: Workspace
         .join(blocks.toDF("other", "other_block", "others"), ["other", "other_block"])
     )
     verify = partial(_verify, max_distance)
-    return pairs.select("ones", "others").mapInArrow(verify, "one long, other long")
+    # A repeated task may span its components with other links. A shuffle could mix two attempts
+    # and lose a connection, whereas a stored table holds exactly one.
+    return work.table(pairs.select("ones", "others").mapInArrow(verify, "one long, other long"))
 
 
 def _close_segments(segments: DataFrame, max_distance: int) -> DataFrame:
