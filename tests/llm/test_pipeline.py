@@ -68,6 +68,5 @@ def test_each_stage_alone_on_odd_rows_clashing_columns_and_no_rows(spark, plante
 
 def test_without_stated_languages_only_texts_without_letters_go(spark, planted):
     docs = documents(spark, [(0, "word", None), (1, "12", None), (2, None, None)])
-    assert by_id(
-        corpus_pipeline.keep_identified_languages(spark, docs, planted), "text"
-    ) == ["word"]
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, planted)
+    assert by_id(kept, "text") == ["word"]

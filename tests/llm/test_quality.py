@@ -36,9 +36,8 @@ def examples(spark):
         "\n".join((good_line if n % 2 else bad_line)(9 * n + k) for k in range(5))
         for n in range(80)
     ]
-    return numbered(spark, [*texts, None, ""]), frame(
-        spark, [(n, n % 2) for n in range(82)], LABELS
-    )
+    labels = frame(spark, [(n, n % 2) for n in range(82)], LABELS)
+    return numbered(spark, [*texts, None, ""]), labels
 
 
 def test_marginals_are_those_of_summing_over_all_labellings():
@@ -91,9 +90,8 @@ def test_the_model_does_not_depend_on_partitioning(examples):
 
 def test_without_labels_every_line_is_undecided(spark):
     docs = numbered(spark, ["one\ntwo"])
-    assert by_id(
-        score_quality(docs, fit_quality_model(docs, frame(spark, [], LABELS))), "score"
-    ) == [0.5]
+    model = fit_quality_model(docs, frame(spark, [], LABELS))
+    assert by_id(score_quality(docs, model), "score") == [0.5]
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, samples):

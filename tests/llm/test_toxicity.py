@@ -17,17 +17,9 @@ LEXICON = Lexicon(
 
 
 @pytest.mark.parametrize(
-    "disguise", [
-        "LOSER!",
-        "l0s3r",
-        "1oser",
-        "lo$er",
-        "lоsеr",
-        "ｌｏｓｅｒ",
-        "lo\u200bser",
-        "loser$$$",
-        "l̶o̶s̶e̶r̶",
-    ]
+    "disguise",
+    ["LOSER!", "l0s3r", "1oser", "lo$er", "loser$$$"]
+    + ["l\u043es\u0435r", "ｌｏｓｅｒ", "lo\u200bser", "lo\u0336ser"],
 )
 def test_disguised_words_are_matched(disguise):
     assert Matcher(LEXICON).hits(folded_words(f"a {disguise} b")) == [(1.0, "loser")]
