@@ -9,6 +9,7 @@ from candlemill.jobs import publishing
 from candlemill.jobs.saved_reports import read_saved_reports
 from candlemill.operators.saved_reports import FORECASTS, PREDICTIONS, dashboard_series
 from candlemill.sources import folders
+from candlemill.sources.scratch import workspace
 
 LISTINGS = ("predictions", "forecasts", "dashboard")
 
@@ -60,18 +61,23 @@ class Exporter:
 
     def _require_own_folders(self) -> None:
         for name in sorted(self._listings):
-            if self._data_files(name) - self._written[name]:
+            if self._data_files(self.path(name)) - self._written[name]:
                 raise FileExistsError(f"{self.path(name)} holds other data; export to a new folder")
 
     def _replace(self, listing: str, rows: DataFrame) -> None:
         """Write the new files before removing the old, so that a failed export loses nothing."""
-        rows.write.json(self.path(listing), mode="append", ignoreNullFields=False)
-        earlier = self._written[listing]
-        self._written[listing] = self._data_files(listing) - earlier
+        folder, earlier = self.path(listing), set(self._written[listing])
+        with workspace(self._spark, "_export", parent=folder) as work:
+            staged = folders.join(work.path, "rows")
+            rows.write.json(staged, ignoreNullFields=False)
+            for name in self._data_files(staged):
+                folders.move(self._spark, folders.join(staged, name), folders.join(folder, name))
+                self._written[listing].add(name)
         for name in earlier:
-            files, location = folders.resolve(self._spark, folders.join(self.path(listing), name))
+            files, location = folders.resolve(self._spark, folders.join(folder, name))
             files.delete(location, False)
+            self._written[listing].remove(name)
 
-    def _data_files(self, listing: str) -> set[str]:
-        names = folders.list_names(self._spark, self.path(listing))
+    def _data_files(self, folder: str) -> set[str]:
+        names = folders.list_names(self._spark, folder)
         return {name for name in names if not name.startswith(("_", "."))}

@@ -38,9 +38,9 @@ def _temporary_folder() -> str:
     return made
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return folders.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing has used before, in the shared folder unless another is given."""
+    return folders.join(parent or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,9 +66,9 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+def workspace(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[Workspace]:
     """Make a workspace, and remove it with its tables when the block ends."""
-    made = scratch_folder(spark, purpose)
+    made = scratch_folder(spark, purpose, parent)
     folders.make_folder(spark, made)
     try:
         yield Workspace(made)
