@@ -82,20 +82,23 @@ def group_fingerprints(
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")
     with workspace(prints.sparkSession, "simhash") as work:
-        nodes = work.table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+        summary = F.min("doc_id").alias("least_id"), (F.count("*") > 1).alias("has_copies")
+        nodes = work.table(prints.groupBy("fingerprint").agg(*summary))
         links = _links(nodes, max_distance, block_size, work)
         roots = connected_components(links, work).toDF("fingerprint", "root")
-        linked = work.table(roots.join(nodes, "fingerprint"))
-        count = linked.count()
-        names = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-        named = look_up(linked, names, count, "root", spread="fingerprint")
-        named = broadcast_if_small(named.select("fingerprint", "component_id"), count)
-        components = nodes.join(named, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("component_id", "least_id").alias("component_id")
+        # Most documents are alone in their component, and need no entry to name it.
+        grouped = work.table(
+            nodes.join(roots, "fingerprint", "left")
+            .where(F.col("has_copies") | F.isnotnull("root"))
+            .withColumn("root", F.coalesce("root", "fingerprint"))
         )
-        components = scratch_table(components, "components")
-    groups = look_up(prints, components, components.count(), "fingerprint", spread="doc_id")
-    return groups.select("doc_id", "fingerprint", "component_id")
+        count = grouped.count()
+        names = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
+        named = look_up(grouped, names, count, "root", spread="fingerprint")
+        components = scratch_table(named.select("fingerprint", "component_id"), "components")
+    groups = look_up(prints, components, count, "fingerprint", spread="doc_id")
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    return groups.select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
