@@ -105,7 +105,7 @@ def inserted_on(spark: SparkSession, report_dir: str, day: date) -> DataFrame:
 
 def backfill(feed: DataFrame, store: BarStore) -> DataFrame:
     """Append the late quotes that fill holes behind each symbol's last date, and return them."""
-    stored = store.read_months_of(quotes.normalize_quotes(feed))
+    stored = store.read_months_of(quotes.normalize_quotes(feed), missing_ok=False)
     late = ingest.hole_filling_quotes(quotes.current_quotes(feed), stored, store.last_dates())
     return store.append(late)
 

@@ -131,11 +131,11 @@ class BarStore:
             return rows
         return self.base.read(missing_ok, months).unionByName(rows, allowMissingColumns=True)
 
-    def read_months_of(self, bars: DataFrame) -> DataFrame:
-        """The stored rows, if any, of the months in which some dated rows fall."""
+    def read_months_of(self, bars: DataFrame, missing_ok: bool = True) -> DataFrame:
+        """The stored rows of the months in which some dated rows fall."""
         storable = bars.where(F.year("date").between(1, 9999))
         months = storable.select(_month_of("date")).distinct().collect()
-        return self.read(missing_ok=True, months={month for (month,) in months})
+        return self.read(missing_ok, months={month for (month,) in months})
 
     def rows_after(self, bar_id: int) -> DataFrame:
         """The rows stored later than an id, from just the months that have changed since."""

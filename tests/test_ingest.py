@@ -161,3 +161,12 @@ def test_stored_predictions_do_not_depend_on_how_merges_are_divided(spark, table
         merge_predictions(in_parts, part)
     assert_same_rows(in_parts.read(), at_once.read())
     assert tuples(merge_predictions(in_parts, log).select("action").distinct()) == [("kept",)]
+
+
+def test_a_store_that_only_options_name_needs_no_ledger(spark, folder):
+    store_of(spark, folder("store"), QUOTES[:1])
+    store = BarStore(spark, options={"path": folder("store")})
+    for expected in (QUOTES[1:3], []):
+        added = ingest.incremental_ingest(feed(spark, QUOTES), store, ["A"], day(9), folder("out"))
+        assert tuples(added, *CLOSES) == expected
+    assert tuples(store.read(), "bar_id") == [(1,), (2,), (3,)]

@@ -13,7 +13,7 @@ from candlemill.plans.ingest_sql import INCREMENTAL_INGEST
 from candlemill.plans.inputs import CUTOFF, TODAY, Inputs
 from candlemill.plans.inputs_sql import HISTORY, INPUTS
 from tests.support.models import SMALL
-from tests.support.spark import tuples
+from tests.support.spark import day, feed, store_of, tuples
 from tests.support.sql import assert_matches, assert_same_rows
 
 SERVED_BARS = f"""{INPUTS}
@@ -109,3 +109,13 @@ def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, tables, sql, f
 
     monkeypatch.undo()
     assert_same_rows(summary, queries.daily_refresh(spark, tables, settings=SMALL))
+
+
+def test_a_refresh_does_not_forecast_from_a_close_that_was_missing(spark, folder):
+    prices = {"CHEAP": 1.0, "DEAR": 1000.0}
+    rows = [(name, str(day(n)), close) for name, close in prices.items() for n in range(-20, 2)]
+    sources = feed(spark, [("DEAR", str(day(2)), None)]), store_of(spark, folder("store"), rows)
+    refresh = daily_refresh.DailyRefresh(*sources, ["DEAR"], day(2), CUTOFF, folder("work"), SMALL)
+    refresh.run()
+    forecasts = publishing.read_forecasts(spark, refresh.path("forecasts")).where("symbol = 'DEAR'")
+    assert tuples(forecasts) == [("DEAR", str(day(n)), 1000) for n in range(3, 13)]
