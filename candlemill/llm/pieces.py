@@ -98,6 +98,8 @@ def encode_pieces(
     def compute(texts: pa.Array) -> list:
         codec = _codec(shared.value)
         ids = codec.encode(texts)
+        # Arrow would keep the freed word tables, which are several times the size of the text.
+        pa.default_memory_pool().release_unused()
         results = [ids, ids.value_lengths()]
         if verify:
             results.append(list(map(operator.eq, codec.decode(ids), strings(texts))))
