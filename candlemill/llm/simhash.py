@@ -8,6 +8,10 @@ and segments stay twice as long, and far more selective, than if they had to be
 Copies never meet in pairs. Equal fingerprints are one node, and variants are made of distinct
 segment values, so a join key has one row on each side. The fingerprints that share a segment value
 are verified in blocks of bounded size, and each task passes on only a spanning set of its links.
+
+A huge family of near copies makes some segment values dense. Their fingerprints are not compared
+each with each: the bits outside the segment are cut and joined by variants in the same way, and
+only fingerprints that are close in both cuts are verified.
 """
 
 from collections.abc import Iterator
@@ -29,8 +33,11 @@ from candlemill.sources.scratch import Workspace, scratch_table, workspace
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BLOCK_SIZE = 512
+DENSE_SIZE = 8192
 
 _BITS = 64
+# A part of the second cut has a value of up to 16 bits, below a number of up to 5 bits.
+_PART_BITS, _PART_KEY_BITS = 16, 21
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _PAIRS_AT_ONCE = 1 << 20
@@ -76,15 +83,22 @@ def near_duplicate_groups(
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    block_size: int = BLOCK_SIZE,
+    dense_size: int = DENSE_SIZE,
 ) -> DataFrame:
-    """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``."""
+    """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
+
+    A segment value is dense if more than ``dense_size`` distinct fingerprints have it. Neither
+    that nor ``block_size`` changes the result.
+    """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")
     with workspace(prints.sparkSession, "simhash") as work:
         summary = F.min("doc_id").alias("least_id"), (F.count("*") > 1).alias("has_copies")
         nodes = work.table(prints.groupBy("fingerprint").agg(*summary))
-        links = _links(nodes, max_distance, block_size, work)
+        links = _links(nodes, max_distance, block_size, dense_size, work)
         roots = connected_components(links, work).toDF("fingerprint", "root")
         # Most documents are alone in their component, and need no entry to name it.
         grouped = work.table(
@@ -159,32 +173,78 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(majority.tobytes(), "big", signed=True)
 
 
-def _segments(max_distance: int) -> list[range]:
+def _segments(max_distance: int, width: int = _BITS) -> list[range]:
     """The bits of each segment. There are at least two, so that a value fits in 32 bits."""
     count = max(max_distance // 2 + 1, 2)
-    return [range(*ends) for ends in pairwise(_BITS * cut // count for cut in range(count + 1))]
+    return [range(*ends) for ends in pairwise(width * cut // count for cut in range(count + 1))]
 
 
-def _segment_keys(fingerprint: Column, max_distance: int) -> Column:
+def _value(number: Column, bits: range) -> Column:
+    return F.shiftrightunsigned(number, bits.start).bitwiseAND((1 << len(bits)) - 1)
+
+
+def _segment_keys(fingerprint: Column, max_distance: int) -> list[Column]:
     """One key per segment: its number in the upper half and its value in the lower."""
-    return F.array(
-        *[
-            F.shiftrightunsigned(fingerprint, bits.start).bitwiseAND((1 << len(bits)) - 1)
-            + (number << 32)
-            for number, bits in enumerate(_segments(max_distance))
-        ]
-    )
+    segments = enumerate(_segments(max_distance))
+    return [_value(fingerprint, bits) + (number << 32) for number, bits in segments]
 
 
-def _links(nodes: DataFrame, max_distance: int, block_size: int, work: Workspace) -> DataFrame:
-    """Links that connect just the fingerprints that chains of close ones connect.
+def _cell_keys(fingerprint: Column, segment: Column, max_distance: int) -> Column:
+    """The segment's key, extended by that of each part of the bits outside the segment."""
 
-    The fingerprints of a segment value are listed in blocks of about ``block_size``. Blocks are
-    joined by their own number, which spreads the work of a crowded value over many tasks.
-    """
-    keys = _segment_keys(F.col("fingerprint"), max_distance)
+    def part_keys(bits: range) -> Column:
+        above = F.shiftrightunsigned(fingerprint, bits.stop)
+        rotated = above.bitwiseOR(F.shiftleft(fingerprint, _BITS - bits.stop))
+        parts = enumerate(_segments(max_distance, _BITS - len(bits)))
+        return F.array(*[_value(rotated, part) + (number << _PART_BITS) for number, part in parts])
+
+    keys = F.array(*map(part_keys, _segments(max_distance)))[F.shiftright(segment, 32)]
+    return F.transform(keys, lambda key: F.shiftleft(segment, _PART_KEY_BITS) + key)
+
+
+def _wildcards(width: int) -> Column:
+    return F.explode(F.array(*[F.lit(1 << bit).cast("long") for bit in range(width)]))
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("segment").agg(F.count("*").alias("size"))
+
+
+def _links(
+    nodes: DataFrame, max_distance: int, block_size: int, dense_size: int, work: Workspace
+) -> DataFrame:
+    """Links that connect just the fingerprints that chains of close ones connect."""
+    compare = partial(_compare, max_distance=max_distance, block_size=block_size, work=work)
+    keys = F.array(*_segment_keys(F.col("fingerprint"), max_distance))
     members = nodes.select("fingerprint", F.explode(keys).alias("segment"))
-    segments = work.table(members.groupBy("segment").agg(F.count("*").alias("size")))
+    segments = work.table(_sizes(members))
+    pairs = _close_segments(segments, max_distance)
+    links = compare(members, segments, pairs.where(F.least("one_size", "other_size") <= dense_size))
+
+    dense = segments.where(F.col("size") > dense_size)
+    if not (count := dense.count()):
+        return links
+    members = look_up(members, dense, count, "segment", spread="fingerprint").dropna(subset="size")
+    keys = _cell_keys(F.col("fingerprint"), F.col("segment"), max_distance)
+    members = work.table(members.select("fingerprint", F.explode(keys).alias("segment")))
+    cells = work.table(_sizes(members))
+    pairs = _close_cells(cells, _close_segments(dense, max_distance))
+    return links.union(compare(members, cells, pairs))
+
+
+def _compare(
+    members: DataFrame,
+    segments: DataFrame,
+    pairs: DataFrame,
+    max_distance: int,
+    block_size: int,
+    work: Workspace,
+) -> DataFrame:
+    """Spanning links between the close members of each pair of segment values, or of cells.
+
+    The fingerprints of a value are listed in blocks of about ``block_size``. Blocks are joined by
+    their own number, which spreads the work of a crowded value over many tasks.
+    """
 
     def block_count(size: str) -> Column:
         return F.ceil(F.coalesce(size, F.lit(1)) / block_size)
@@ -200,8 +260,7 @@ def _links(nodes: DataFrame, max_distance: int, block_size: int, work: Workspace
 
     differing = F.col("one") != F.col("other")
     pairs = (
-        _close_segments(segments, max_distance)
-        .where(differing | (F.col("one_size") > 1))
+        pairs.where(differing | (F.col("one_size") > 1))
         .withColumn("one_block", blocks_of("one_size"))
         .join(blocks.toDF("one", "one_block", "ones"), ["one", "one_block"])
         .withColumn("other_block", blocks_of("other_size"))
@@ -217,8 +276,7 @@ def _links(nodes: DataFrame, max_distance: int, block_size: int, work: Workspace
 def _close_segments(segments: DataFrame, max_distance: int) -> DataFrame:
     """Each pair of segment values that differ in at most one bit, once, with their sizes."""
     width = max(map(len, _segments(max_distance)))
-    wildcards = F.array(*[F.lit(1 << bit).cast("long") for bit in range(width)])
-    variants = segments.withColumn("wildcard", F.explode(wildcards))
+    variants = segments.withColumn("wildcard", _wildcards(width))
     hidden = F.col("segment").bitwiseAND(F.col("wildcard"))
     signature = [(F.col("segment") - hidden).alias("rest"), "wildcard"]
     clear = variants.where(hidden == 0).select(*signature, F.col("size").alias("one_size"))
@@ -230,6 +288,32 @@ def _close_segments(segments: DataFrame, max_distance: int) -> DataFrame:
     return matched.select(*values, "one_size", "other_size").union(equal)
 
 
+def _close_cells(cells: DataFrame, close_segments: DataFrame) -> DataFrame:
+    """Each pair of cells of close segment values whose parts differ in at most one bit, once."""
+
+    def side(name: str) -> DataFrame:
+        segment = F.shiftright("segment", _PART_KEY_BITS)
+        return cells.select(segment, "segment", "size").toDF(f"{name}_in", name, f"{name}_size")
+
+    def part(name: str) -> Column:
+        return _value(F.col(name), range(_PART_KEY_BITS))
+
+    def variants(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.withColumn("wildcard", _wildcards(_PART_BITS))
+        return rows.withColumn("rest", part(name).bitwiseOR(F.col("wildcard")))
+
+    neighbours = close_segments.select("one", "other").toDF("one_in", "other_in")
+    seeking = variants(side("one").join(neighbours, "one_in"), "one")
+    sought = variants(side("other"), "other").hint("merge")
+    # Equal parts have every variant in common.
+    once = (part("one") != part("other")) | (F.col("wildcard") == 1)
+    return (
+        seeking.join(sought, ["other_in", "rest", "wildcard"])
+        .where(once & (F.col("one") <= F.col("other")))
+        .select("one", "other", "one_size", "other_size")
+    )
+
+
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the whole fingerprints in each pair of blocks."""
     for batch in batches:

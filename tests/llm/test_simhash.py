@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from candlemill.llm import lookups
+from candlemill.llm import lookups, simhash
 from candlemill.llm.components import connected_components, spanning_links
 from candlemill.llm.queries import simhash_components
 from candlemill.llm.simhash import drop_near_duplicates, group_fingerprints, simhash_fingerprints
@@ -79,6 +79,35 @@ def test_no_link_is_lost_in_crowded_segments_or_without_broadcasts(
     assert by_id(group_fingerprints(table, distance, block_size), "component_id") == expected
 
 
+@pytest.mark.parametrize(("distance", "dense_size"), [(3, 0), (3, 3), (5, 1)])
+def test_no_link_is_lost_in_dense_segments(spark, distance, dense_size):
+    prints = wandering_fingerprints(distance + dense_size, 400)
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    table = frame(spark, enumerate(signed), "doc_id long, fingerprint long")
+    groups = group_fingerprints(table, distance, block_size=4, dense_size=dense_size)
+    expected = plain_components(len(prints), close_pairs(prints, distance))
+    assert by_id(groups, "component_id") == expected
+
+
+def test_a_dense_segment_is_not_compared_each_with_each(spark, monkeypatch):
+    count, compare, comparisons = 10_000, simhash._compare, []
+
+    def counting(members, segments, pairs, **options):
+        comparisons.append(pairs.selectExpr("sum(one_size * other_size)").first()[0])
+        return compare(members, segments, pairs, **options)
+
+    monkeypatch.setattr(simhash, "_compare", counting)
+    prints = np.random.default_rng(1).integers(0, 2**32, count) + (7 << 32)
+    table = frame(spark, enumerate(prints.tolist()), "doc_id long, fingerprint long")
+    links = [
+        (one, other)
+        for one, value in enumerate(prints)
+        for other in np.flatnonzero(np.bitwise_count(prints[:one] ^ value) <= 3)
+    ]
+    assert by_id(group_fingerprints(table), "component_id") == plain_components(count, links)
+    assert links and sum(comparisons) < count**2 / 500
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     order = random.Random(1).sample(range(100), 100)
     links = [
