@@ -2,28 +2,24 @@
 
 The winnowed fingerprints of the benchmark are broadcast, and each task joins those of its own
 documents to them and extends the hits. The corpus is not shuffled, so a passage that a third of
-all documents quote costs no more than any other. A benchmark too large for one broadcast is cut
-into shards, with one pass over the corpus for each and the same result.
+all documents quote costs no more than any other. A benchmark too large for a broadcast stays on
+the executors, and is joined by a shuffle with the same result (see ``fingerprint_join``).
 """
 
-import math
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import byte_strings, list_array
 from candlemill.llm.columns import as_text, private_name, with_computed
+from candlemill.llm.fingerprint_join import shared_runs
 from candlemill.llm.spans import merged_spans
-from candlemill.llm.winnowing import build_index, find_runs
-from candlemill.sources.scratch import scratch_table, workspace
+from candlemill.llm.winnowing import WORD_PATTERN, build_index, find_runs
 
 MIN_WORDS = 10
 GRAM_WORDS = 5
-SHARD_BYTES = 16 << 20
+BROADCAST_BYTES = 16 << 20
 
 _BYTES_PER_ITEM = 64
 _SPANS = "array<struct<start:long,end:long>>"
@@ -37,7 +33,7 @@ def find_contamination(
     item_text: str = "text",
     min_words: int = MIN_WORDS,
     gram_words: int = GRAM_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add what each whole text shares with the benchmark.
 
@@ -47,19 +43,17 @@ def find_contamination(
     sorted, distinct ``item_ids``.
 
     Null and empty texts have no words, and such items match nothing. An item with a null id is
-    matched but not listed. ``shard_bytes`` bounds the benchmark text in one broadcast, whose index
-    is about four times as large.
+    matched but not listed. The benchmark is broadcast only if it measures at most
+    ``broadcast_bytes``; its index is about four times as large.
     """
     if not 1 <= gram_words <= min_words:
         raise ValueError("gram_words must be between 1 and min_words")
     items = benchmark.select(F.col(item_id).alias("id"), as_text(item_text).alias("text"))
-    id_type = items.schema["id"].dataType.simpleString()
-    shards = _shards(items.where(F.isnotnull("text")).distinct(), shard_bytes)
-    indexes = (_broadcast_index(shard, min_words, gram_words) for shard in shards)
-    if len(shards) == 1:
-        found = _with_hits(docs, text, next(indexes), gram_words, id_type)
-    else:
-        found = _with_hits_of_all(docs, text, indexes, gram_words, id_type)
+    items = items.where(F.isnotnull("text")).distinct()
+    size = F.octet_length("text") + F.octet_length(F.concat_ws("", as_text("id"))) + _BYTES_PER_ITEM
+    small = (items.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes
+    with_hits = _hits_by_broadcast if small else _hits_by_shuffle
+    found = with_hits(docs, text, items, min_words, gram_words)
     total = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.withColumns({"item_ids": _sorted_set(F.col("item_ids")), "n_hit": total})
 
@@ -68,32 +62,15 @@ def _sorted_set(values: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(values)))
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """Cut the items by hash until each part is measured to fit, its longest item aside."""
-    size = F.octet_length("text") + F.octet_length(F.concat_ws("", as_text("id"))) + _BYTES_PER_ITEM
-    count = 1
-    while True:
-        shard = F.pmod(F.xxhash64("id", "text"), F.lit(count))
-        parts = items.groupBy(shard).agg(F.sum(size) - F.max(size)).collect()
-        largest = max((total for _, total in parts), default=0)
-        if largest <= shard_bytes:
-            return [items.where(shard == number) for number, _ in sorted(parts)] or [items]
-        count = math.ceil(count * largest / shard_bytes)
-
-
-def _broadcast_index(items: DataFrame, min_words: int, gram_words: int) -> Broadcast:
-    table = items.toArrow()
-    index = build_index(byte_strings(table["text"]), min_words, gram_words)
-    return items.sparkSession.sparkContext.broadcast((index, table["id"].combine_chunks()))
-
-
-def _with_hits(
-    docs: DataFrame, text: str, shard: Broadcast, gram_words: int, id_type: str
+def _hits_by_broadcast(
+    docs: DataFrame, text: str, items: DataFrame, min_words: int, gram_words: int
 ) -> DataFrame:
-    """Add the words, hit spans and items that one shard finds."""
+    table = items.toArrow()
+    built = build_index(byte_strings(table["text"]), min_words, gram_words)
+    shared = docs.sparkSession.sparkContext.broadcast((built, table["id"].combine_chunks()))
 
     def compute(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        index, ids = shard.value
+        index, ids = shared.value
         lengths, spans, sources = find_runs(index, gram_words, byte_strings(texts))
         rows = np.arange(len(texts) + 1)
         ends = pa.StructArray.from_arrays([spans[:, 1], spans[:, 2]], ["start", "end"])
@@ -103,40 +80,28 @@ def _with_hits(
             list_array(np.searchsorted(sources[:, 0], rows), ids.take(sources[:, 1])),
         )
 
+    id_type = items.schema["id"].dataType.simpleString()
     fields = f"n_words long, hit_spans {_SPANS}, item_ids array<{id_type}>"
     return with_computed(docs, [as_text(text)], fields, lambda: compute)
 
 
-def _with_hits_of_all(
-    docs: DataFrame, text: str, shards: Iterator[Broadcast], gram_words: int, id_type: str
-) -> DataFrame:
-    """Match one shard in place, and join in the stored hits of all the others."""
-    digest, spans, ids = map(private_name, ("digest", "spans", "ids"))
-    keyed = docs.withColumn(digest, F.sha2(as_text(text), 256))
-    found = _with_hits(keyed, text, next(shards), gram_words, id_type)
-    texts = keyed.select(F.col(digest).alias("digest"), as_text(text).alias("text"))
-    others = _stored_hits(texts, shards, gram_words, id_type).toDF(digest, spans, ids)
-    combined = {
-        "hit_spans": merged_spans(F.concat("hit_spans", F.coalesce(spans, F.array()))),
-        "item_ids": F.concat("item_ids", F.coalesce(ids, F.array())),
-    }
-    return found.join(others, digest, "left").withColumns(combined).drop(digest, spans, ids)
-
-
-def _stored_hits(
-    texts: DataFrame, shards: Iterable[Broadcast], gram_words: int, id_type: str
+def _hits_by_shuffle(
+    docs: DataFrame, text: str, items: DataFrame, min_words: int, gram_words: int
 ) -> DataFrame:
-    """The spans and items of each distinct text that has any, from one pass per shard.
+    """Find the hits of each distinct text, and join them to its rows by the text's digest.
 
-    As a stored table it is shuffled anew for its join, so Spark can split the rows of a hot text.
+    The hits are a stored table that is shuffled anew, so Spark can split the rows of a hot text.
     """
-    with workspace(texts.sparkSession, "decontamination") as work:
-        hits = None
-        for shard in shards:
-            found = _with_hits(texts, "text", shard, gram_words, id_type)
-            found = found.where(F.size("hit_spans") > 0).select("digest", "hit_spans", "item_ids")
-            found = work.table(found.distinct())
-            shard.destroy()
-            hits = found if hits is None else hits.union(found)
-        gathered = [F.flatten(F.collect_list(name)).alias(name) for name in hits.columns[1:]]
-        return scratch_table(hits.groupBy("digest").agg(*gathered), "hits")
+    digest, spans, ids, result = map(private_name, ("digest", "spans", "ids", "result"))
+    body = F.coalesce(as_text(text), F.lit(""))
+    keyed = docs.withColumn(digest, F.sha2(body, 256))
+    texts = keyed.select(digest, body).toDF("owner", "text")
+    hits = shared_runs(texts, items.toDF("owner", "text"), min_words, gram_words)
+    found = F.struct(
+        F.regexp_count(body, F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
+        merged_spans(F.coalesce(spans, F.array())).alias("hit_spans"),
+        F.coalesce(ids, F.array()).alias("item_ids"),
+    )
+    joined = keyed.join(hits.toDF(digest, spans, ids), digest, "left").withColumn(result, found)
+    kept = joined.drop("n_words", "hit_spans", "item_ids", digest, spans, ids)
+    return kept.select("*", f"{result}.*").drop(result)

@@ -19,6 +19,7 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MATCHES_AT_ONCE = 1 << 17
 
 # Words consist of ASCII letters and digits and of all characters beyond ASCII.
+WORD_PATTERN = r"[0-9A-Za-z\P{ASCII}]+"
 _WORD_BYTES = bytes(
     code if code > 0x7F or chr(code).isalnum() else ord(" ") for code in range(256)
 ).lower()

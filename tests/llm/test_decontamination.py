@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlemill.llm.decontamination import find_contamination
-from candlemill.llm.queries import benchmark_overlap
+from candlemill.llm.decontamination import BROADCAST_BYTES, find_contamination
+from candlemill.llm.queries import benchmark_overlap, read_corpus_table
 from candlemill.llm.queries_sql import BENCHMARK_OVERLAP
 from candlemill.llm.winnowing import build_index, find_runs, winnow
 from tests.llm.support import by_id, numbered, plan_of, prose
@@ -17,6 +17,7 @@ ITEMS = "item_id long, text string"
 TEXTS = st.lists(
     st.lists(st.sampled_from([b"a", b"a", b"b", b"c"]), max_size=30), min_size=1, max_size=5
 )
+BOTH_JOINS = pytest.mark.parametrize("limit", [BROADCAST_BYTES, -1], ids=["broadcast", "shuffle"])
 
 
 def test_the_corpus_matches_a_join_of_all_windows_without_a_shuffle(spark, corpus, corpus_sql):
@@ -51,7 +52,8 @@ def test_winnowing_keeps_two_in_seven_grams_and_one_in_every_window():
     assert len(places) == pytest.approx(20_000, rel=0.03) and np.diff(places).max() == 6
 
 
-def test_boundaries_short_items_and_odd_items(spark):
+@BOTH_JOINS
+def test_boundaries_short_items_and_odd_items(spark, limit):
     words = [f"w{number}" for number in range(15)]
     items = [(7, " ".join(words)), (8, "Élan vital"), (8, "Élan vital")]
     items += [(None, "anon"), (9, None), (10, "?!")]
@@ -63,7 +65,8 @@ def test_boundaries_short_items_and_odd_items(spark):
         prose(1, 100_000) + " " + " ".join(words),
         None,
     ]
-    result = find_contamination(numbered(spark, texts), frame(spark, items, ITEMS))
+    docs, benchmark = numbered(spark, texts), frame(spark, items, ITEMS)
+    result = find_contamination(docs, benchmark, broadcast_bytes=limit)
     assert sorted(map(tuple, result.drop("text").collect())) == [
         (0, 9, [], [], 0),
         (1, 12, [(1, 11)], [7], 10),
@@ -74,12 +77,14 @@ def test_boundaries_short_items_and_odd_items(spark):
     ]
 
 
-def test_an_empty_benchmark_hits_nothing(spark):
-    result = find_contamination(numbered(spark, ["two words"]), frame(spark, [], ITEMS))
+@BOTH_JOINS
+def test_an_empty_benchmark_hits_nothing(spark, limit):
+    docs, benchmark = numbered(spark, ["two words"]), frame(spark, [], ITEMS)
+    result = find_contamination(docs, benchmark, broadcast_bytes=limit)
     assert result.select("n_words", "n_hit").collect() == [(2, 0)]
 
 
-def test_a_benchmark_in_shards_gives_the_same_result(spark):
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_result(spark):
     words, draw = prose(1, 120).split(), random.Random(2)
     items = frame(
         spark,
@@ -91,6 +96,29 @@ def test_a_benchmark_in_shards_gives_the_same_result(spark):
         for _ in range(9)
     ]
     docs = numbered(spark, [*texts, texts[0], None, "clean"])
-    whole, sharded = (find_contamination(docs, items, shard_bytes=size) for size in (10**6, 1000))
-    assert "Join" in plan_of(sharded) and max(map(len, by_id(whole, "item_ids"))) > 3
-    assert sorted(sharded.collect()) == sorted(whole.collect())
+    whole, joined = (find_contamination(docs, items, broadcast_bytes=n) for n in (10**6, 1000))
+    assert "Join" in plan_of(joined) and max(map(len, by_id(whole, "item_ids"))) > 3
+    assert sorted(joined.collect()) == sorted(whole.collect())
+
+
+def test_both_joins_agree_on_the_corpus(spark, corpus):
+    docs, items = (read_corpus_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    whole, joined = (find_contamination(docs, items, broadcast_bytes=n) for n in (10**7, 0))
+    assert sorted(joined.collect()) == sorted(whole.collect())
+
+
+def test_both_joins_agree_on_repetitive_text_beside_clashing_columns(spark):
+    draw = random.Random(3)
+
+    def babble(most):
+        return " ".join(draw.choices(["a", "a", "B", "é😀"], k=draw.randint(3, most)))
+
+    items = frame(spark, [(number % 30, babble(14)) for number in range(40)], ITEMS)
+    docs = numbered(spark, [babble(25) for _ in range(200)])
+    docs = docs.selectExpr("*", "1 AS owner", "'x' AS n_words", "2 AS spans", "3 AS item_ids")
+    whole, joined = (
+        find_contamination(docs, items, min_words=7, gram_words=4, broadcast_bytes=size)
+        for size in (10**6, 0)
+    )
+    assert joined.dtypes == whole.dtypes and len(set(by_id(whole, "n_hit"))) > 10
+    assert sorted(joined.collect()) == sorted(whole.collect())
