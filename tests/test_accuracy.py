@@ -9,8 +9,9 @@ from candlemill.ml.saved_models import load_model
 from candlemill.ml.trees import ALGORITHMS, TreeSettings, score
 from candlemill.operators.bars import latest_bar
 from candlemill.operators.metrics import regression_metrics
-from candlemill.plans import forecasts, models, publishing, streams
+from candlemill.plans import features, forecasts, models, publishing, streams
 from candlemill.plans.inputs import CUTOFF, Inputs
+from candlemill.sources.scratch import materialize
 from tests.support.spark import settings, tuples
 
 # For queries that fit models of their own. Later boosted trees only refine the first.
@@ -31,6 +32,13 @@ def served(spark, larger):
         yield model_dir
 
 
+@pytest.fixture(scope="module")
+def spread(spark, larger):
+    """The error of the best constant prediction for the complete rows that meet a condition."""
+    rows = materialize(features.model_inputs(spark, larger))
+    return lambda condition: rows.where(condition).agg(F.stddev_pop("label")).first()[0]
+
+
 @pytest.mark.parametrize(
     ("query", "size", "columns"),
     [
@@ -41,13 +49,40 @@ def served(spark, larger):
         ),
         (streams.stream_score_bars, TreeSettings(), ()),
         (models.next_close_model, ONE_TREE, ("next_close",)),
+        (models.walk_forward_backtest, ONE_TREE, ()),
     ],
-    ids=["published", "streamed", "next_close"],
+    ids=["published", "streamed", "next_close", "backtest"],
 )
 def test_held_out_closes_are_explained(spark, larger, served, query, size, columns):
     assert regression_metrics(query(spark, larger, settings=size), (), *columns).first().r2 >= 0.6
 
 
+def test_every_compared_method_beats_a_constant(spark, larger):
+    compared = models.compare_tree_models(spark, larger, settings=ONE_TREE)
+    methods = regression_metrics(compared, ["method"]).collect()
+    assert len(methods) == 3 and min(method.r2 for method in methods) >= 0.6
+
+
+def test_every_tuning_trial_beats_a_constant(spark, larger, spread):
+    trials = models.tune_boosted_trees(spark, larger, settings=ONE_TREE).collect()
+    validation = (F.col("date") > models.TUNING_CUTOFF) & (F.col("date") <= CUTOFF)
+    assert max(trial.validation_rmse for trial in trials) < 0.7 * spread(validation)
+
+
+def test_the_end_of_the_error_curve_beats_a_constant(spark, larger, spread):
+    curve = models.boosting_error_curve(spark, larger, settings=TreeSettings(trees=3))
+    first, second, last = curve.orderBy("rounds").collect()
+    assert first.train_rmse > second.train_rmse > last.train_rmse
+    assert last.train_rmse < 0.7 * spread("split = 'train'")
+    assert last.test_rmse < 0.7 * spread("split = 'test'")
+
+
+def test_each_contestant_for_promotion_beats_a_constant(spark, larger, spread):
+    contest = models.retrain_and_promote(spark, larger, settings=ONE_TREE).collect()
+    unseen = F.col("date") > models.RETRAINING_CUTOFF
+    assert max(contestant.rmse for contestant in contest) < 0.7 * spread(unseen)
+
+
 def test_published_predictions_follow_the_close(spark, larger, served):
     report = publishing.publish_predictions(spark, larger)
     assert report.agg(
