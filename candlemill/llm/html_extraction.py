@@ -1,14 +1,18 @@
-"""Extracting the main text of web pages with one inferred wrapper per host.
+"""Extracting the main text of web pages with wrappers inferred for each host.
 
 The first pass reduces each page to its shape and adds up equal shapes inside the task. A host's
 shapes are then aligned in ``FAN_IN`` buckets, and those partial wrappers once more, so no task
 ever holds a hot host's pages. Shapes are always aligned in the order of their hashes, which makes
 a wrapper independent of partitioning. The second pass matches each page with its host's wrapper.
+
+A host whose shapes outgrow one wrapper gets several, each for a range of hashes, so that matching
+a page stays cheap. They share their slot statistics, for which one task aligns them all.
 """
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby
+from itertools import batched, count, groupby
 
 import pyarrow as pa
 import xxhash
@@ -30,24 +34,28 @@ BROADCAST_BYTES = 32 << 20
 
 _PARTS = "host string, bucket long, shape long, wrapper string"
 _ROWS_AT_ONCE = 256
+_BUCKET_WIDTH = (1 << 63) // FAN_IN
 
 
 def infer_wrappers(
     pages: DataFrame, url: str = "url", html: str = "html", max_size: int = MAX_WRAPPER_SIZE
 ) -> DataFrame:
-    """One row per ``host``: its ``wrapper`` as JSON, and the same as a readable ``expression``.
+    """One row per ``host`` and ``template``: its ``wrapper`` as JSON and as an ``expression``.
 
-    Pages without a host have no wrapper. A shape that could take a wrapper past ``max_size``
-    elements and slots is not added to it; such pages lose no text (see ``extract_main_text``).
+    Every page with a host is counted. A shape that would grow a wrapper past ``max_size`` elements
+    and slots starts the next one, however large it is itself. Templates are numbered from 0, and
+    each covers the hashes from its ``first_shape`` on. A slot's statistics are those of the whole
+    host, whichever wrappers its pages went into.
     """
     hosted = pages.select(url_host(as_text(url)).alias("host"), as_text(html).alias("html"))
     shapes = hosted.where((F.col("host") != "") & F.isnotnull("html")).mapInArrow(_shapes, _PARTS)
 
-    def merged(parts: DataFrame) -> DataFrame:
-        in_order = parts.repartition("host", "bucket").sortWithinPartitions(*parts.columns[:3])
-        return in_order.mapInArrow(partial(_merge_in_order, max_size), _PARTS)
+    def in_order(parts: DataFrame) -> DataFrame:
+        return parts.repartition("host", "bucket").sortWithinPartitions(*parts.columns[:3])
 
-    wrappers = merged(merged(shapes)).select("host", "wrapper")
+    buckets = in_order(shapes).mapInArrow(partial(_merge_buckets, max_size), _PARTS)
+    wrappers = in_order(buckets).mapInArrow(partial(_merge_hosts, max_size), _PARTS)
+    wrappers = wrappers.toDF("host", "template", "first_shape", "wrapper")
     return with_computed(wrappers, [F.col("wrapper")], "expression string", lambda: _expressions)
 
 
@@ -69,22 +77,48 @@ def extract_main_text(
     """
     if wrappers is None:
         wrappers = scratch_table(infer_wrappers(pages, url, html).drop("expression"), "wrappers")
+    keyed = pages.select(
+        url_host(as_text(url)).alias("host"), as_text(url).alias("url"), F.struct("*").alias("page")
+    )
+    keyed = _with_template(keyed, F.col("page")[html].cast("string"), wrappers, broadcast_bytes)
     wrapper = private_name("wrapper")
-    lookup = wrappers.select("host", F.col("wrapper").alias(wrapper))
-    matched = _with_wrapper(pages, as_text(url), lookup, broadcast_bytes)
+    lookup = wrappers.select("host", "template", F.col("wrapper").alias(wrapper))
+    matched = _joined(keyed, lookup, F.octet_length(wrapper), broadcast_bytes)
+    matched = matched.select("page.*", wrapper)
     inputs = [as_text(html), F.col(wrapper)]
     texts = with_computed(matched, inputs, "text string, n_chars long", lambda: _extract)
     return texts.drop(wrapper)
 
 
-def _with_wrapper(pages: DataFrame, url: Column, lookup: DataFrame, limit: int) -> DataFrame:
-    size = lookup.agg(F.sum(sum(map(F.octet_length, lookup.columns)))).first()[0] or 0
-    keyed = pages.select(url_host(url).alias("host"), F.struct("*").alias("page"), url.alias("url"))
+def _with_template(keyed: DataFrame, html: Column, wrappers: DataFrame, limit: int) -> DataFrame:
+    """Add each page's ``template``. Only pages of hosts that have several are read for it."""
+    further = wrappers.where(F.col("template") > 0)
+    if further.isEmpty():
+        return keyed.withColumn("template", F.lit(0).cast("long"))
+    bounds = F.sort_array(F.collect_list("first_shape")).alias("bounds")
+    bounded = _joined(keyed, further.groupBy("host").agg(bounds), 8 * F.size("bounds"), limit)
+    inputs = [F.when(F.isnotnull("bounds"), html), F.col("bounds")]
+    placed = with_computed(bounded, inputs, "template long", lambda: _templates).drop("bounds")
+    # Neighbouring pages then share the work of decoding their wrapper.
+    return placed.sortWithinPartitions("host", "template")
+
+
+def _joined(keyed: DataFrame, lookup: DataFrame, value_bytes: Column, limit: int) -> DataFrame:
+    """Add the last column of ``lookup``, whose other columns are its key."""
+    keys = lookup.columns[:-1]
+    size = lookup.agg(F.sum(F.octet_length("host") + value_bytes)).first()[0] or 0
     if size <= limit:
-        joined = keyed.join(F.broadcast(lookup), "host", "left")
-    else:
-        joined = Salting(keyed, ["host"]).join(keyed, lookup, "url", "left")
-    return joined.select("page.*", lookup.columns[1])
+        return keyed.join(F.broadcast(lookup), keys, "left")
+    return Salting(keyed, keys).join(keyed, lookup, "url", "left")
+
+
+def _templates(pages: pa.Array, bounds: pa.Array) -> tuple[list[int]]:
+    def template(markup: str, firsts: pa.ListScalar) -> int:
+        if not firsts.is_valid:
+            return 0
+        return bisect_right(firsts.values.to_numpy(), _shape_of(read_page(markup)[0]))
+
+    return (list(map(template, strings(pages), bounds)),)
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> tuple[list[str], list[int]]:
@@ -98,8 +132,15 @@ def _expressions(wrappers: pa.Array) -> tuple[list[str]]:
     return ([str(Pattern.from_json(wrapper)) for wrapper in wrappers.to_pylist()],)
 
 
-def _batch(rows: list[tuple[str, int, int, str]]) -> pa.RecordBatch:
-    return pa.record_batch(list(zip(*rows, strict=True)), ["host", "bucket", "shape", "wrapper"])
+def _batches(rows: Iterable[tuple[str, int, int, str]]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, _ROWS_AT_ONCE):
+        yield pa.record_batch(list(zip(*some, strict=True)), ["host", "bucket", "shape", "wrapper"])
+
+
+def _shape_of(page: Pattern) -> int:
+    """The hash of a page's structure, turned so that each bucket is one range of hashes."""
+    rest, bucket = divmod(xxhash.xxh64_intdigest(str(page).encode()) >> 1, FAN_IN)
+    return bucket * _BUCKET_WIDTH + rest
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,29 +150,70 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch["html"]):
             for host, markup in zip(*(strings(column[part]) for column in batch.columns)):
                 page, _ = read_page(markup)
-                key = host, xxhash.xxh64_intdigest(str(page).encode()) >> 1
+                key = host, _shape_of(page)
                 found[key] = found[key].absorb(page) if key in found else page
-        rows = [
-            (host, shape % FAN_IN, shape, page.to_json()) for (host, shape), page in found.items()
-        ]
-        if rows:
-            yield _batch(rows)
+        yield from _batches(
+            (host, shape // _BUCKET_WIDTH, shape, page.to_json())
+            for (host, shape), page in found.items()
+        )
+
+
+def _merge_buckets(max_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wrappers of each bucket, which are the next level's shapes."""
+    return _batches((host, 0, first, wrapper) for host, first, wrapper in _fold(max_size, batches))
+
+
+def _merge_hosts(max_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wrappers of each host, with their numbers in place of a bucket."""
+
+    def numbered() -> Iterator[tuple[str, int, int, str]]:
+        for host, members in groupby(_fold(max_size, batches), key=lambda row: row[0]):
+            _, firsts, wrappers = zip(*members, strict=True)
+            for template, wrapper in enumerate(_share_statistics(wrappers)):
+                yield host, template, firsts[template], wrapper
+
+    return _batches(numbered())
 
 
-def _merge_in_order(max_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold sorted shapes into one wrapper per host and bucket, which is the next level's shape."""
+def _fold(max_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, str]]:
+    """Fold each bucket's sorted shapes into wrappers, given with their host and first shape."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    finished = []
-    for (host, bucket), members in groupby(rows, key=lambda row: row[:2]):
-        wrapper = None
-        for _, equal in groupby(members, key=lambda row: row[2]):
+    for (host, _), members in groupby(rows, key=lambda row: row[:2]):
+        first = wrapper = None
+        for number, equal in groupby(members, key=lambda row: row[2]):
             shape = reduce(Pattern.absorb, (Pattern.from_json(row[3]) for row in equal))
-            if shape.size() + (wrapper.size() if wrapper else 0) <= max_size:
-                wrapper = wrapper.absorb(shape) if wrapper else shape
-        if wrapper:
-            finished.append((host, 0, bucket, wrapper.to_json()))
-        if len(finished) == _ROWS_AT_ONCE:
-            yield _batch(finished)
-            finished = []
-    if finished:
-        yield _batch(finished)
+            if wrapper and _fits(wrapper, shape, max_size):
+                wrapper.absorb(shape)
+                continue
+            if wrapper:
+                yield host, first, wrapper.to_json()
+            first, wrapper = number, shape
+        yield host, first, wrapper.to_json()
+
+
+def _fits(wrapper: Pattern, shape: Pattern, max_size: int) -> bool:
+    """Whether the two, once merged, are within ``max_size`` or no larger than one is already."""
+    size = wrapper.size_with(shape)
+    return size <= max_size or size <= max(wrapper.size(), shape.size())
+
+
+def _share_statistics(wrappers: Sequence[str]) -> Iterator[str]:
+    """Give each slot of a host's wrappers the statistics of all the slots that align with it."""
+    if len(wrappers) == 1:
+        yield from wrappers
+        return
+    numbers = count()
+
+    def with_numbered_slots(text: str) -> Pattern:
+        wrapper = Pattern.from_json(text)
+        for leaf in wrapper.leaves():
+            leaf.slot.blocks.append(next(numbers))
+        return wrapper
+
+    whole = reduce(Pattern.absorb, map(with_numbered_slots, wrappers))
+    shared = {number: leaf.slot for leaf in whole.leaves() for number in leaf.slot.blocks}
+    slots = map(shared.pop, count())
+    for wrapper in map(Pattern.from_json, wrappers):
+        for leaf in wrapper.leaves():
+            leaf.slot = next(slots)
+        yield wrapper.to_json()

@@ -76,6 +76,20 @@ class Pattern:
         """How many slots, elements and groups it has."""
         return 1 + sum(child.size() for child in self.children)
 
+    def size_with(self, other: "Pattern") -> int:
+        """The size that it would have after absorbing ``other``. Neither is changed."""
+        return 1 + sum(
+            mine.size_with(theirs) if mine and theirs else (mine or theirs).size()
+            for mine, theirs in align(self.children, other.children)
+        )
+
+    def leaves(self) -> Iterator["Pattern"]:
+        """The patterns that hold its slots, in order."""
+        if self.slot:
+            yield self
+        for child in self.children:
+            yield from child.leaves()
+
     def __str__(self) -> str:
         """The expression, such as ``<ul>(<li>#text</li>)+</ul>``."""
         body = TEXT if self.slot else "".join(map(str, self.children))

@@ -89,6 +89,47 @@ def test_pages_too_large_for_a_wrapper_lose_no_text(site):
         assert [block for block in text.split("\n") if block in story(number)] == story(number)
 
 
+def page_with_menu(seed, layout, items):
+    """Each item of the menu adds two nodes that no page of another layout has."""
+    names = (f"{layout}-{n}".translate(str.maketrans("0123456789", "klmnopqrst")) for n in items)
+    menu = "".join(f"<li class={name}><a href=/>Go</a>" for name in names)
+    return f"<ul>{menu}</ul>{unmarked_page(seed)}"
+
+
+@pytest.mark.parametrize(
+    ("layouts", "items", "several"),
+    [(1, 1_100, False), (1, 2_100, None), (12, 1_100, True), (12, 400, True)],
+    ids=["alike", "oversized", "a-wrapper-each", "varied"],
+)
+def test_every_page_of_large_templates_is_counted_and_matched(spark, layouts, items, several):
+    rows = [
+        (n, f"https://example.org/{n}", page_with_menu(n, n % layouts, range(items)))
+        for n in range(12)
+    ]
+    rows += [(n, f"https://example.net/{n}", unmarked_page(n)) for n in range(12, 24)]
+    rows += [(24, "https://example.org/", None), (25, None, "<p>alone")]
+    pages = frame(spark, rows, PAGES)
+    expected = [*("\n".join(story(n)) for n in range(24)), "", "alone"]
+    assert by_id(extract_main_text(pages), "text", "page_id") == expected
+
+    wrappers = tuples(infer_wrappers(pages), "host", "wrapper")
+    large = [Pattern.from_json(wrapper) for host, wrapper in wrappers if host == "example.org"]
+    assert {list(wrapper.leaves())[-1].slot.pages for wrapper in large} == {12}
+    assert several is None or several == (len(large) > 1)
+
+
+def test_each_page_meets_the_wrapper_that_holds_its_shape(spark):
+    def page(seed):
+        return unmarked_page(seed).replace("class=e", f"class={'wxyz'[seed % 4]}")
+
+    pages = frame(spark, [(n, f"https://example.org/{n}", page(n)) for n in range(12)], PAGES)
+    wrappers = infer_wrappers(pages.repartition(7), max_size=3)
+    assert tuples(wrappers) == tuples(infer_wrappers(pages.coalesce(1), max_size=3))
+    for limit in (0, 1 << 20):
+        texts = extract_main_text(pages, wrappers=wrappers, broadcast_bytes=limit)
+        assert by_id(texts, "text", "page_id") == ["\n".join(story(n)) for n in range(12)]
+
+
 def test_copies_of_one_page_are_not_taken_for_a_template():
     pages = [
         f"<div class=ad>{prose(n, 99)}</div><div><h1>Title</h1><p>The same story.</div>"
