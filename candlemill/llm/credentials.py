@@ -3,7 +3,8 @@
 Some patterns are secrets on sight. Others, such as a user name, an address or a random-looking
 token, are everyday text unless the part that completes them stands nearby. Those weak candidates
 are interval-joined with the other parts of their scope, and reported only if they find a partner.
-A scope ends at a blank line or an ``[ini]`` section heading.
+A scope ends at a blank line or an ``[ini]`` section heading. Distances leave out the candidates in
+between, so a long session token does not separate a key from its id.
 
 Texts without any candidate secret are never shuffled.
 """
@@ -119,8 +120,8 @@ def scan_secrets(
 
     Each has its ``kind`` and ``role``, its ``start`` and ``end`` in code points from 0 (end
     exclusive), and whether it is ``linked``: a complementary part of the same scope lies within
-    ``max_gap`` code points without overlapping it. Parts of different kinds may overlap. A null or
-    empty text has none. Rows need no id.
+    ``max_gap`` code points without overlapping it, not counting those of candidate parts in
+    between. Parts of different kinds may overlap. A null or empty text has none. Rows need no id.
     """
     if not rules or max_gap < 0:
         raise ValueError("There must be a rule, and max_gap may not be negative")
@@ -182,7 +183,7 @@ def _matches(number: int, rule: PartRule) -> Column:
 
 
 def _parts(texts: DataFrame, rules: Sequence[PartRule]) -> DataFrame:
-    """One row per candidate, with its place and scope."""
+    """One row per candidate, with its scope, span and ``place`` in the text between candidates."""
     patterns = [*rules, _SCOPE_END]
     found = [_matches(number, rule) for number, rule in enumerate(patterns)]
     matches = texts.select("row", F.inline(F.concat(*found)))
@@ -190,42 +191,45 @@ def _parts(texts: DataFrame, rules: Sequence[PartRule]) -> DataFrame:
     end = F.sum("advance").over(in_text.partitionBy("row", "rule").orderBy("nth"))
     ends_scope = F.col("rule") == len(rules)
     long_enough = F.col("length") >= _of_rule([rule.min_length for rule in patterns])
+    in_order = in_text.orderBy("start", "rule")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         matches.repartition("row")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("scope", F.count_if(ends_scope).over(in_text.orderBy("start", "rule")))
+        .withColumn("scope", F.count_if(ends_scope).over(in_order))
         .where(long_enough & ~ends_scope)
-        .select("row", "scope", "rule", "start", "end")
+        .withColumn("gap", F.greatest(F.col("start") - F.coalesce(covered_to, F.lit(0)), F.lit(0)))
+        .select("row", "scope", "rule", "start", "end", F.sum("gap").over(in_order).alias("place"))
     )
 
 
 def _linked(parts: DataFrame, rules: Sequence[PartRule], max_gap: int) -> DataFrame:
     """The parts that have a partner: a part nearby such that each completes the other.
 
-    Intervals meet in bins of about ``max_gap`` code points, so the work per part is bounded
-    however many parts its scope has.
+    Places meet in bins of about ``max_gap`` code points, and a rule's partners at one place are
+    reduced to one row, so the work per part is bounded however many parts its scope has.
     """
 
-    def bins(start: Column, end: Column) -> Column:
-        first, last = F.floor(start / (max_gap + 1)), F.floor(end / (max_gap + 1))
-        return F.explode(F.sequence(first, last)).alias("bin")
+    def bin_at(shift: int) -> Column:
+        return F.floor((F.col("place") + shift) / (max_gap + 1))
 
     roles = sorted({rule.role for rule in rules})
     wanted = [list(rule.needs) or [role for role in roles if role != rule.role] for rule in rules]
-    described = parts.withColumns(
-        {"role": _of_rule([rule.role for rule in rules]), "wanted": _of_rule(wanted)}
-    )
-    seeker = described.select("*", bins(F.col("start") - max_gap, F.col("end") + max_gap))
-    partner = described.select("*", bins(F.col("start"), F.col("end")))
-    gap = F.greatest(
-        F.col("partner.start") - F.col("seeker.end"), F.col("seeker.start") - F.col("partner.end")
+    described = {"role": _of_rule([rule.role for rule in rules]), "wanted": _of_rule(wanted)}
+    in_reach = F.explode(F.sequence(bin_at(-max_gap), bin_at(max_gap)))
+    seeker = parts.withColumns(described).withColumn("bin", in_reach)
+    partner = (
+        parts.groupBy("row", "scope", "rule", "place")
+        .agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+        .withColumns({**described, "bin": bin_at(0)})
     )
     fits = [
         *[F.col(f"seeker.{key}") == F.col(f"partner.{key}") for key in ("row", "scope", "bin")],
         F.array_contains("seeker.wanted", F.col("partner.role")),
         F.array_contains("partner.wanted", F.col("seeker.role")),
-        gap.between(0, max_gap),
+        F.abs(F.col("partner.place") - F.col("seeker.place")) <= max_gap,
+        (F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end")),
     ]
     linked = seeker.alias("seeker").join(partner.alias("partner"), fits, "left_semi")
     return linked.select(*parts.columns)

@@ -92,6 +92,27 @@ def test_the_gap_is_inclusive_wherever_the_bins_fall(spark):
     assert sizes == [2 if gap == 10 else 1 for _, gap in cases] * 2
 
 
+def test_a_long_session_token_does_not_separate_a_key_from_its_id(spark):
+    # A made-up profile, filled with made-up keys.
+    profile = "[default]\naws_access_key_id={}\naws_session_token={}\naws_secret_access_key={}\n"
+    texts = [profile.format(KEY_ID, OPAQUE * repeats, OPAQUE) for repeats in (10, 1_000)]
+    masked = profile.format(*["[REDACTED]"] * 3)
+    assert by_id(redact_secrets(numbered(spark, texts)), "text") == [masked, masked]
+
+
+def test_only_text_outside_candidates_counts_towards_the_gap(spark):
+    # Three rules match this made-up value, and its name takes six code points of the gap.
+    between = f"token=Z{HEX * 20}Z"
+    texts = [
+        f"{first} {between}{' ' * (gap - 7)}{last}"
+        for first, last in ([KEY_ID, OPAQUE], [OPAQUE, KEY_ID])
+        for gap in (10, 11)
+    ]
+    texts += [f"{KEY_ID} {between}\n\n{OPAQUE}", f"user={OPAQUE}"]
+    found = [("opaque", OPAQUE, True) in parts for parts in reported(spark, texts, max_gap=10)]
+    assert found == [True, False, True, False, False, False]
+
+
 def test_redaction_covers_overlapping_parts_once_and_leaves_nothing_to_find(spark):
     line = f'é🦜 token = "{HEX}" and {KEY_ID}{HEX}.\n'
     texts = [line, line * 3000, HEX, "db://alice:pw@db.example.org/x", "clean", "", None]
