@@ -26,7 +26,7 @@ PLAIN_RULES = [
 
 def plain_findings(text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,6 +58,17 @@ def test_strong_findings_are_those_of_plain_regular_expressions(spark, corpus_te
         assert [span for span in row.spans.split(",") if span in spans] == spans
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    cases = {
+        '🦜 Token = "abcdef"': "assign:2:17",
+        "password=abcde": "",
+        f"secret={HEX}": "assign:0:39,hex:7:39",
+        "user=alice token=abcdef": "account:5:10,assign:11:23",
+    }
+    numbered(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(secret_findings(spark, str(tmp_path)), "spans") == list(cases.values())
+
+
 def test_weak_parts_are_reported_only_with_a_complementary_part_in_their_scope(spark):
     cases = {
         f"digest {OPAQUE}": [],
