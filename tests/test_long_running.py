@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from candlemill.jobs import ingest
+from candlemill.ml.saved_models import save_model
 from candlemill.ml.trees import score
 from candlemill.operators.features import history_around, training_features
 from candlemill.operators.quotes import current_quotes
@@ -13,10 +14,17 @@ from candlemill.sources.bar_store import BarStore
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.versions import FULL, VersionedFolder
 from candlemill.streaming.bars import LiveFeatures, QuoteIngest
-from candlemill.streaming.scoring import QuoteScorer
-from tests.support.spark import bars, day, feed, store_of, stored, tuples
+from candlemill.streaming.scoring import QuoteScorer, RetrainingScorer
+from tests.support.models import SMALL
+from tests.support.spark import bars, day, feed, settings, store_of, stored, tuples
 from tests.support.sql import assert_same_rows
 
+# As with tables too large to broadcast, whose partitions are too large to merge.
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def unreadable(folder, pattern):
@@ -112,3 +120,20 @@ def test_the_scorer_follows_later_corrections_in_the_store(spark, model, model_d
     job.apply(daily(spark, [16], 2, lambda _: 50.0), "second")
     merged = training_features(bars(spark, A=[900.0, *[50.0] * 12, 900.0, 50.0, 50.0]))
     assert_same_rows(job.read().select("date", "close", "prediction"), score(model, merged))
+
+
+def apply_a_late_quote_after_two_batches(spark, job):
+    """Run three batches without a broadcast, and return the features that they should lead to."""
+    with settings(spark, SHUFFLED_JOINS):
+        job.apply(daily(spark, range(1, 61), 1), "first")
+        job.apply(daily(spark, [61], 61), "second")
+        job.apply(daily(spark, [20], 62, lambda _: 7.0), "late")
+    return training_features(bars(spark, A=[7.0 if n == 20 else float(n) for n in range(1, 62)]))
+
+
+def test_retraining_goes_on_when_the_history_is_too_large_to_broadcast(spark, model, folder):
+    save_model(spark, model, folder("model"))
+    job = RetrainingScorer(BarStore(spark, folder("store")), folder("model"), folder("job"), SMALL)
+    expected = score(model, apply_a_late_quote_after_two_batches(spark, job))
+    job.await_refit()
+    assert_same_rows(job.read().select("symbol", "date", "close"), expected)
