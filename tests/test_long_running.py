@@ -137,3 +137,9 @@ def test_retraining_goes_on_when_the_history_is_too_large_to_broadcast(spark, mo
     expected = score(model, apply_a_late_quote_after_two_batches(spark, job))
     job.await_refit()
     assert_same_rows(job.read().select("symbol", "date", "close"), expected)
+
+
+def test_late_quotes_repair_features_that_are_too_large_to_broadcast(spark, folder):
+    job = LiveFeatures(spark, folder("job"))
+    expected = apply_a_late_quote_after_two_batches(spark, job)
+    assert_same_rows(job.read(), expected)
