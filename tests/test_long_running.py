@@ -143,3 +143,9 @@ def test_late_quotes_repair_features_that_are_too_large_to_broadcast(spark, fold
     job = LiveFeatures(spark, folder("job"))
     expected = apply_a_late_quote_after_two_batches(spark, job)
     assert_same_rows(job.read(), expected)
+
+
+def test_late_quotes_rescore_a_history_too_large_to_broadcast(spark, model, model_dir, folder):
+    job = QuoteScorer(BarStore(spark, folder("store")), model_dir, folder("job"))
+    expected = score(model, apply_a_late_quote_after_two_batches(spark, job))
+    assert_same_rows(job.read().select("date", "close", "prediction"), expected)
