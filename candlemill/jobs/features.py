@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 from candlemill.operators.bars import current_bars, usable_rows
 from candlemill.operators.features import (
     FEATURE_SCHEMA,
-    history_around,
+    history_starts,
     reached_features,
     training_features,
 )
+from candlemill.operators.hot_keys import Salting
 from candlemill.operators.ingest import changed_quotes, overlay_quotes
 from candlemill.operators.keyed import newest
 from candlemill.operators.quotes import current_quotes, normalize_quotes
@@ -56,14 +57,18 @@ def rebuild_features(table: KeyedTable, store: BarStore) -> None:
 def refresh_features(table: KeyedTable, store: BarStore, feed: DataFrame) -> DataFrame:
     """Bring quotes that add or change bars into a store and the feature table built from it.
 
-    Only the bars around a change are shuffled, and only the feature rows that it reaches are
-    written; they are returned as read back. The store is updated last, so after a stop the next
-    run still finds the changes.
+    Of the bars that are not around a change, only the dates are shuffled. Only the feature rows
+    that a change reaches are written; they are returned as read back. The store is updated last,
+    so after a stop the next run still finds the changes.
     """
     stored = store.read_months_of(normalize_quotes(feed))
     with workspace(store.spark, "refresh") as work:
         changes = work.table(changed_quotes(current_quotes(feed), stored))
-        bars = newest(history_around(usable_rows(store.read()), changes), BAR_KEY, "bar_id")
+        versions = usable_rows(store.read())
+        starts = work.table(history_starts(versions, changes))
+        of_changed = Salting(store.read(), ["symbol"]).join(versions, starts, "bar_id", "inner")
+        around = of_changed.where(F.col("date") >= F.col("start")).drop("start")
+        bars = newest(around, BAR_KEY, "bar_id")
         replaced = table.upsert(reached_features(overlay_quotes(bars, changes), F.col("changed")))
         store.append(changes)
     return replaced
