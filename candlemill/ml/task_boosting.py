@@ -16,9 +16,10 @@ def fit_group(rows: pa.Table, trees: int, depth: int, bins: int, step: float) ->
     inputs, residual = _matrix(rows), rows["close"].to_numpy().astype(np.float64)
     edges = np.array([_bin_edges(column, bins) for column in inputs.T])
     codes = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, inputs.T)])
+    up_to = np.triu(np.ones((bins, bins)))
     split_inputs, thresholds, leaves = [], [], []
     for tree in range(trees):
-        split_input, split_bin, leaf_of_row = _grow(codes, residual, depth, bins)
+        split_input, split_bin, leaf_of_row = _grow(codes, residual, depth, up_to)
         sizes = np.bincount(leaf_of_row, minlength=2**depth)
         means = np.bincount(leaf_of_row, residual, minlength=2**depth) / np.maximum(sizes, 1)
         # As in Spark ML: the first tree counts in full, and the others take a step along the
@@ -43,9 +44,9 @@ def score_group(model: pa.Table, rows: pa.Table) -> pa.Table:
     """Score one symbol's rows with its model; the result is empty if either is missing."""
     prediction, train_rows = np.zeros(0), 0
     if model.num_rows and rows.num_rows:
-        fitted = model.to_pylist()[0]
-        arrays = [np.array(fitted[name]) for name in ("split_inputs", "thresholds", "leaves")]
-        prediction, train_rows = _predict(_matrix(rows), *arrays), fitted["train_rows"]
+        parts = [model[name][0].values for name in ("split_inputs", "thresholds", "leaves")]
+        arrays = [part.flatten().to_numpy().reshape(len(part), -1) for part in parts]
+        prediction, train_rows = _predict(_matrix(rows), *arrays), model["train_rows"][0].as_py()
     return (
         rows.slice(0, len(prediction))
         .drop_columns("features")
@@ -68,28 +69,40 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     return np.append(middles, np.full(bins - len(middles), np.inf))
 
 
-def _grow(codes: np.ndarray, target: np.ndarray, depth: int, bins: int) -> tuple[np.ndarray, ...]:
-    """Grow one tree level by level; return each node's input and bin, and each row's leaf."""
-    count, width = codes.shape
+def _grow(
+    codes: np.ndarray, target: np.ndarray, depth: int, up_to: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Grow one tree level by level; return each node's input and bin, and each row's leaf.
+
+    ``up_to`` is the triangular matrix that turns counts per bin into running counts.
+    """
+    (count, width), bins = codes.shape, len(up_to)
     cells, weights = codes + np.arange(width) * bins, np.repeat(target, width)
-    row, node = np.arange(count), np.zeros(count, dtype=np.intp)
-    chosen = []
-    for nodes in 2 ** np.arange(depth):
-        # Per node, input and bin: the rows that a split there sends left, and their target sum.
-        index = (cells + (node * width * bins)[:, None]).ravel()
-        sizes, sums = (
-            np.bincount(index, each, nodes * width * bins).reshape(-1, bins).cumsum(1, float)
-            for each in (None, weights)
-        )
-        size, total = sizes[:, -1:], sums[:, -1:]
-        gain = (sums * size - total * sizes) ** 2 / np.maximum(sizes * (size - sizes), 1)
-        gain = gain.reshape(nodes, -1)
-        split_input, split_bin = np.divmod(
-            np.where(gain.any(axis=1), gain.argmax(axis=1), bins - 1), bins
-        )
-        chosen.append((split_input, split_bin))
-        node = 2 * node + (codes[row, split_input[node]] > split_bin[node])
-    return *np.concatenate(chosen, axis=1), node
+    starts, node = np.arange(count) * width, np.zeros(count, dtype=np.intp)
+    chosen = np.full(2**depth - 1, bins - 1)
+    for nodes in (2**level for level in range(depth)):
+        # Per node with rows, input and bin: the rows that a split there sends left, and their sum.
+        occupied = np.bincount(node).nonzero()[0]
+        index = (cells + (occupied.searchsorted(node) * (width * bins))[:, None]).ravel()
+        length = len(occupied) * width * bins
+        sizes = np.bincount(index, None, length).astype(float).reshape(-1, bins) @ up_to
+        gain = np.bincount(index, weights, length).reshape(-1, bins).cumsum(1)
+        size, expected = sizes[:, -1].repeat(bins), gain[:, -1].repeat(bins)
+        sizes, gain = sizes.ravel(), gain.ravel()
+        # In place: (sum * size - total * sizes) ** 2 / max(sizes * (size - sizes), 1).
+        expected *= sizes
+        gain *= size
+        gain -= expected
+        gain *= gain
+        size -= sizes
+        size *= sizes
+        gain /= np.maximum(size, 1, out=size)
+        gain = gain.reshape(len(occupied), -1)
+        best, splits = gain.argmax(axis=1), chosen[nodes - 1 : 2 * nodes - 1]
+        splits[occupied] = np.where((best > 0) | (gain[:, 0] > 0), best, bins - 1)
+        split_input, split_bin = np.divmod(splits, bins)
+        node = 2 * node + (codes.take(starts + split_input.take(node)) > split_bin.take(node))
+    return *np.divmod(chosen, bins), node
 
 
 def _predict(

@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.jobs.training import load_symbol_models, train_symbol_models
+from candlemill.ml import task_boosting
 from candlemill.ml.per_symbol import fit_per_symbol, score_per_symbol
 from candlemill.ml.trees import TreeSettings, fit_gbt, score
 from candlemill.operators.features import MODEL_INPUTS, time_split
@@ -66,3 +69,19 @@ def test_a_model_loads_by_symbol_and_ignores_the_others(spark, features, scored,
 def test_own_models_are_close_on_held_out_bars(spark, samples):
     priced = models.per_symbol_models(spark, str(samples / "sf0.01")).where("close > 0")
     assert priced.selectExpr("median(abs(prediction - close) / close)").first()[0] < 0.05
+
+
+def test_nodes_without_rows_are_not_searched_for_splits(monkeypatch):
+    lengths, bincount = [], np.bincount
+
+    def counted(*arguments, **options):
+        lengths.append(len(counts := bincount(*arguments, **options)))
+        return counts
+
+    monkeypatch.setattr(np, "bincount", counted)
+    rows = pa.table(
+        {"symbol": ["A", "A"], "date": [1, 2], "close": [3.0, 5.0], "features": [[1.0], [2.0]]}
+    )
+    model = task_boosting.fit_group(rows, trees=2, depth=5, bins=32, step=0.1)
+    assert task_boosting.score_group(model, rows)["prediction"].to_pylist() == [3.0, 5.0]
+    assert max(lengths) == 2 * 32
