@@ -93,6 +93,7 @@ def test_a_search_bins_its_rows_once_for_all_depths(features, count_as_large, mo
         (models.walk_forward_backtest, "prediction"),
         (models.retrain_and_promote, "rmse"),
         (publishing.daily_refresh, "rmse"),
+        (models.feature_importances, "importance"),
     ],
 )
 def test_queries_boost_large_tables_from_packed_rows(spark, samples, count_as_large, query, figure):
