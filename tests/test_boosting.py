@@ -97,6 +97,7 @@ def test_a_search_bins_its_rows_once_for_all_depths(features, count_as_large, mo
         (models.boosting_error_curve, "test_rmse"),
         (forecasts.recursive_model_forecast, "predicted_close"),
         (publishing.publish_predictions, "predicted_close"),
+        (models.compare_tree_models, "prediction"),
     ],
 )
 def test_queries_boost_large_tables_from_packed_rows(spark, samples, count_as_large, query, figure):
