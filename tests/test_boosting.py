@@ -100,6 +100,7 @@ def test_a_search_bins_its_rows_once_for_all_depths(features, count_as_large, mo
         (models.compare_tree_models, "prediction"),
         (modelling.train_and_evaluate, "rmse"),
         (models.train_boosted_trees, "prediction"),
+        (publishing.publish_forecasts, "predicted_close"),
     ],
 )
 def test_queries_boost_large_tables_from_packed_rows(spark, samples, count_as_large, query, figure):
