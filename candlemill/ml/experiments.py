@@ -34,6 +34,7 @@ from candlemill.operators.features import lag_name, past_warm_up, time_split
 from candlemill.operators.metrics import regression_metrics
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.literals import small_table
+from candlemill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -131,7 +132,7 @@ def walk_forward(
                 "prediction",
             )
         )
-    scored = reduce(DataFrame.union, parts)
+    scored = materialize(reduce(DataFrame.union, parts))
     return Experiment(scored, _metrics_by(scored, "cutoff"))
 
 

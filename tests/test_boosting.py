@@ -1,10 +1,11 @@
 """Large training sets are boosted from packed blocks, and get the trees that Spark ML would fit."""
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from candlemill.ml import boosting, trees
+from candlemill.ml import block_boosting, boosting, trees
 from candlemill.ml.experiments import search_settings
 from candlemill.ml.saved_models import load_model, save_model
 from candlemill.ml.trees import TreeSettings, fit_gbt, score
@@ -62,6 +63,25 @@ def test_packed_rows_give_the_model_of_spark_ml(spark, rows, settings, count_as_
     assert packed.ensemble.getMaxBins() == settings.bins
 
 
+@pytest.mark.parametrize(("depth", "bins"), [(0, 32), (3, 32), (4, 128), (9, 240)])
+def test_histograms_equal_those_added_up_row_by_row(depth, bins):
+    random = np.random.default_rng(1)
+    codes, residual = random.integers(0, bins, (3, 500), np.uint8), random.normal(size=500)
+    levels = [
+        (random.integers(0, 3, 2**level), random.integers(0, bins, 2**level, np.uint8))
+        for level in range(depth)
+    ]
+    expected = np.zeros((2, 2**depth, 3, bins))
+    for row, value in zip(codes.T, residual):
+        node = 0
+        for split_input, split_bin in levels:
+            node = 2 * node + int(row[split_input[node]] > split_bin[node])
+        expected[:, node, range(3), row] += [[1], [value]]
+    nodes = np.arange(0, 2**depth, 3)
+    (totals,) = block_boosting.histograms(levels, nodes, 3, bins, [(codes, residual, [])])
+    np.testing.assert_allclose(totals, expected[:, nodes], rtol=0, atol=1e-12)
+
+
 def test_a_constant_close_gets_no_split_and_nothing_stays_cached(
     spark, rows, count_as_large, monkeypatch
 ):
