@@ -1,7 +1,9 @@
 """Model jobs do their costly steps once, and keep what they read again in a cheap form."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from candlemill.ml import trees
 from candlemill.ml.trees import TreeSettings
 from candlemill.plans import models
 from candlemill.sources.tables import table_path
@@ -28,3 +30,24 @@ def test_a_backtest_scores_once_for_its_metrics_and_its_result(spark, data_dir):
     scored = models.walk_forward_backtest(spark, data_dir, [day(0), day(31)], ONE_TREE)
     assert scored.count() == 2 * 70
     assert not applies_a_model(scored)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.retrain_and_promote,
+    ],
+)
+def test_fits_read_their_rows_from_plain_columns(spark, data_dir, monkeypatch, query):
+    def noting_files(train, *arguments, **options):
+        read.append(train.inputFiles())
+        return training_set(train, *arguments, **options)
+
+    read, training_set = [], trees.training_set
+    monkeypatch.setattr(trees, "training_set", noting_files)
+    assert not query(spark, data_dir, settings=ONE_TREE).isEmpty()
+    assert read and all(read)
+    for files in read:
+        stored = pq.read_metadata(files[0])
+        month = stored.row_group(0).column(stored.schema.names.index("month"))
+        assert not month.has_dictionary_page
