@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from candlemill.operators.features import WARM_UP_BARS, lag_name, scoring_period
 from candlemill.operators.forecasts import PathSettings
 from candlemill.sources import folders
 from candlemill.sources.bar_store import BarStore
+from candlemill.sources.scratch import numeric_table
 from candlemill.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ class DailyRefresh:
         """For every symbol in the store, what each stage's written output holds."""
         spark = self.store.spark
         trainable = F.col(lag_name(WARM_UP_BARS)).isNotNull() & (F.col("date") <= self.cutoff)
-        exported = self._features()
+        exported = self._features
         history = publishing.read_history(spark, self.path("predictions"))
         forecasts = publishing.read_forecasts(spark, self.path("forecasts"))
         per_stage = [
@@ -104,13 +105,17 @@ class DailyRefresh:
             features.export_features(self.store, version.path)
 
     def _train(self) -> None:
-        export = self._exports().current().path
         training.train_model(
-            self.store.spark, export, self.cutoff, self.path("model"), settings=self.settings
+            self.store.spark,
+            self._exports().current().path,
+            self.cutoff,
+            self.path("model"),
+            settings=self.settings,
+            parsed=self._features,
         )
 
     def _predict(self) -> None:
-        recent = scoring_period(self._features(), self.cutoff)
+        recent = scoring_period(self._features, self.cutoff)
         publishing.publish_scores(recent, self.path("model"), self.path("predictions"))
 
     def _forecast(self) -> None:
@@ -126,5 +131,8 @@ class DailyRefresh:
     def _exports(self) -> VersionedFolder:
         return VersionedFolder(self.store.spark, self.path("features"))
 
+    @cached_property
     def _features(self) -> DataFrame:
-        return features.read_export(self.store.spark, self._exports().current().path)
+        """The published export, parsed once for training, scoring and the summary."""
+        export = features.read_export(self.store.spark, self._exports().current().path)
+        return numeric_table(export, "features")

@@ -54,14 +54,16 @@ def train_model(
     settings: TreeSettings = TreeSettings(),
     inputs: Sequence[str] = MODEL_INPUTS,
     infer_types: bool = False,
+    parsed: DataFrame | None = None,
 ) -> Evaluation:
     """Train on a feature export through the cutoff and test on the rest.
 
-    With ``model_dir``, the model and its metrics replace those saved there.
+    With ``model_dir``, the model and its metrics replace those saved there. A caller that has
+    already stored the export as a table passes it as ``parsed``, and the CSV is not parsed again.
     """
     export = read_export(spark, feature_dir, infer_types)
     inputs = select_features(export, inputs)
-    features = scratch_table(export, "features")
+    features = scratch_table(export, "features") if parsed is None else parsed
     evaluation = train_and_evaluate(features, cutoff, algorithm, settings, inputs)
     if model_dir is not None:
         save_model(spark, evaluation.model, model_dir, evaluation.metrics)

@@ -1,13 +1,17 @@
 """Model jobs do their costly steps once, and keep what they read again in a cheap form."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+from candlemill.jobs import daily_refresh
 from candlemill.ml import trees
 from candlemill.ml.trees import TreeSettings
 from candlemill.plans import models
+from candlemill.plans.inputs import CUTOFF, Inputs
 from candlemill.sources.tables import table_path
-from tests.support.spark import day, store_of
+from tests.support.spark import day, feed, store_of, tuples
 
 ONE_TREE = TreeSettings(trees=1, depth=2)
 
@@ -51,3 +55,22 @@ def test_fits_read_their_rows_from_plain_columns(spark, data_dir, monkeypatch, q
         stored = pq.read_metadata(files[0])
         month = stored.row_group(0).column(stored.schema.names.index("month"))
         assert not month.has_dictionary_page
+
+
+def test_a_refresh_parses_its_export_once(spark, data_dir, folder, monkeypatch):
+    def spoil_export_and_train(session, feature_dir, *arguments, **options):
+        files = list(Path(feature_dir).glob("*.csv"))
+        assert files
+        for file in files:
+            # Made up for the test, so that any further read fails.
+            file.write_text("not,an,export\n1,2,3\n")
+        return train_model(session, feature_dir, *arguments, **options)
+
+    train_model = daily_refresh.training.train_model
+    monkeypatch.setattr(daily_refresh.training, "train_model", spoil_export_and_train)
+    sources = feed(spark, [("A", str(day(71)), 121.0)]), Inputs(spark, data_dir).working_store()
+    refresh = daily_refresh.DailyRefresh(*sources, ["A"], day(71), CUTOFF, folder("work"), ONE_TREE)
+    assert tuples(refresh.run().drop("rmse")) == [
+        ("A", 1, 111, day(71), 26, 71, 10),
+        ("B", 0, 110, day(70), 26, 70, 10),
+    ]
