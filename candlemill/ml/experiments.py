@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from candlemill.ml.inputs import LABEL, assemble_features
 from candlemill.ml.trees import (
-    ALGORITHMS,
     Metrics,
     Model,
     TrainingSet,
@@ -63,8 +62,12 @@ def _metrics_by(scored: DataFrame, variant: str, actual: str = LABEL) -> dict[ob
 
 
 def _fit_all_algorithms(train: DataFrame, settings: TreeSettings) -> dict[str, Model]:
-    fits = [partial(fit, train, settings=settings) for fit in ALGORITHMS.values()]
-    return dict(zip(ALGORITHMS, run_concurrently(train.sparkSession, fits)))
+    with training_set(train, partitions=settings.partitions) as examples:
+        fits = {
+            "boosted_trees": partial(examples.fit_gbt, settings),
+            "random_forest": partial(examples.fit_random_forest, settings),
+        }
+        return dict(zip(fits, run_concurrently(train.sparkSession, fits.values())))
 
 
 def compare_methods(
