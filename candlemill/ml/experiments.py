@@ -174,7 +174,8 @@ def error_curve(
     require_test_rows(test)
     model = fit_gbt(train, settings=settings)
     train, test = assemble_features(train), assemble_features(test)
-    losses = [model.ensemble.evaluateEachIteration(rows, "squared") for rows in (train, test)]
+    measure = partial(model.ensemble.evaluateEachIteration, loss="squared")
+    losses = model.train_losses or measure(train), measure(test)
     test_rows = test.count()
     points = [
         (trees, model.train_rows, test_rows, math.sqrt(train_loss), math.sqrt(test_loss))

@@ -1,14 +1,17 @@
 """Large training sets are boosted from packed blocks, and get the trees that Spark ML would fit."""
 
+from datetime import date
+
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from candlemill.ml import block_boosting, boosting, trees
-from candlemill.ml.experiments import search_settings
+from candlemill.ml.experiments import error_curve, search_settings
 from candlemill.ml.saved_models import load_model, save_model
 from candlemill.ml.trees import TreeSettings, fit_gbt, score
+from candlemill.operators.features import MODEL_INPUTS
 from candlemill.plans import forecasts, models, publishing
 from candlemill.plans.inputs import CUTOFF
 from candlemill.plans.models import TUNING_CUTOFF
@@ -94,6 +97,23 @@ def test_a_constant_close_gets_no_split_and_nothing_stays_cached(
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_packed_fit_gives_the_error_curve_without_scoring_its_rows(
+    rows, count_as_large, monkeypatch
+):
+    def noting_rows(model, dataset, loss):
+        measured.append(dataset.count())
+        return measure(model, dataset, loss)
+
+    table = rows.withColumns({name: F.lit(1.0) for name in MODEL_INPUTS if name not in INPUTS})
+    arguments = table, date(1970, 1, 30), TreeSettings(trees=3, depth=3)
+    expected = tuples(error_curve(*arguments))
+    count_as_large()
+    measured, measure = [], GBTRegressionModel.evaluateEachIteration
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", noting_rows)
+    np.testing.assert_allclose(tuples(error_curve(*arguments)), expected, rtol=1e-9)
+    assert measured == [21_000]
+
+
 def test_a_search_bins_its_rows_once_for_all_depths(features, count_as_large, monkeypatch):
     def ranking():
         trials = search_settings(features, TUNING_CUTOFF, CUTOFF, (1, 3), (32,), ONE_TREE)
