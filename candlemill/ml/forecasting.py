@@ -26,7 +26,7 @@ from candlemill.operators.forecasts import (
 )
 from candlemill.operators.trading_calendar import TradingCalendar
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import numeric_table
 
 _PRIOR_MEANS = {f"prior_{length}_mean": length for length in AVERAGE_LENGTHS}
 _HISTORY_BARS = max(*AVERAGE_LENGTHS, *LAG_OFFSETS)
@@ -54,7 +54,7 @@ def prior_features(bars: DataFrame) -> DataFrame:
 
 def fit_recursive_model(bars: DataFrame, settings: TreeSettings = TreeSettings()) -> Model:
     """Fit boosted trees that estimate a sound bar's close from earlier closes and the calendar."""
-    return fit_gbt(materialize(prior_features(bars)), PRIOR_INPUTS, settings)
+    return fit_gbt(numeric_table(prior_features(bars), "features"), PRIOR_INPUTS, settings)
 
 
 def recursive_forecast(

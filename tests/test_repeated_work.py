@@ -8,10 +8,10 @@ import pytest
 from candlemill.jobs import daily_refresh
 from candlemill.ml import trees
 from candlemill.ml.trees import TreeSettings
-from candlemill.plans import models
+from candlemill.plans import forecasts, models
 from candlemill.plans.inputs import CUTOFF, Inputs
 from candlemill.sources.tables import table_path
-from tests.support.spark import day, feed, store_of, tuples
+from tests.support.spark import day, feed, frame, store_of, tuples
 
 ONE_TREE = TreeSettings(trees=1, depth=2)
 
@@ -23,6 +23,8 @@ def data_dir(spark, tmp_path_factory):
     starts = {"A": 50.0, "B": 500.0}
     rows = [(name, str(day(n)), starts[name] + n) for name in starts for n in range(-39, 71)]
     store_of(spark, table_path(path, "stored_bars"), rows)
+    sessions = frame(spark, [(day(n),) for n in range(-39, 81)], "session_date date")
+    sessions.write.parquet(table_path(path, "trading_days"))
     return path
 
 
@@ -40,6 +42,7 @@ def test_a_backtest_scores_once_for_its_metrics_and_its_result(spark, data_dir):
     "query",
     [
         models.retrain_and_promote,
+        forecasts.recursive_model_forecast,
     ],
 )
 def test_fits_read_their_rows_from_plain_columns(spark, data_dir, monkeypatch, query):
