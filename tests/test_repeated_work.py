@@ -85,3 +85,9 @@ def test_both_algorithms_share_one_training_set(spark, data_dir, monkeypatch):
     monkeypatch.setattr(trees, "default_partitions", lambda rows: layouts.append(rows) or 1)
     assert models.feature_importances(spark, data_dir, settings=ONE_TREE).count() == 2 * 15
     assert layouts == [2 * 26]
+
+
+def test_a_comparison_scores_once_for_its_metrics_and_its_result(spark, data_dir):
+    scored = models.compare_tree_models(spark, data_dir, settings=ONE_TREE)
+    assert scored.count() == 3 * 2 * 70
+    assert not applies_a_model(scored)
