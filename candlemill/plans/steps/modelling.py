@@ -1,5 +1,7 @@
 """Steps that fit, save and apply models, measure them and forecast with them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions import dates, numbers
@@ -10,11 +12,11 @@ from candlemill.operators.features import time_split
 from candlemill.plans.inputs import CUTOFF, Inputs
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.literals import small_table
-from candlemill.sources.scratch import materialize, scratch_folder
+from candlemill.sources.scratch import numeric_table, scratch_folder
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return time_split(materialize(Inputs(spark, data_dir).features()), CUTOFF)
+    return time_split(numeric_table(Inputs(spark, data_dir).features(), "features"), CUTOFF)
 
 
 def _tree_sizes(spark: SparkSession, model: Model) -> DataFrame:
@@ -77,11 +79,13 @@ def train_and_evaluate(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """The held-out accuracy of each algorithm."""
-    features = materialize(Inputs(spark, data_dir).features())
-    rows = []
-    for algorithm in trees.ALGORITHMS:
-        model, _, accuracy = trees.train_and_evaluate(features, CUTOFF, algorithm, settings)
-        rows.append((algorithm, model.train_rows, *accuracy))
+    features = numeric_table(Inputs(spark, data_dir).features(), "features")
+    runs = [
+        partial(trees.train_and_evaluate, features, CUTOFF, algorithm, settings)
+        for algorithm in trees.ALGORITHMS
+    ]
+    results = zip(trees.ALGORITHMS, trees.run_concurrently(spark, runs))
+    rows = [(algorithm, model.train_rows, *accuracy) for algorithm, (model, _, accuracy) in results]
     counts = "algorithm string, train_rows bigint, test_rows bigint"
     return small_table(spark, rows, f"{counts}, rmse double, mae double, r2 double")
 

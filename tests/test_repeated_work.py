@@ -10,6 +10,7 @@ from candlemill.ml import trees
 from candlemill.ml.trees import TreeSettings
 from candlemill.plans import forecasts, models, publishing
 from candlemill.plans.inputs import CUTOFF, Inputs
+from candlemill.plans.steps import modelling
 from candlemill.sources.tables import table_path
 from tests.support.spark import day, feed, frame, store_of, tuples
 
@@ -44,6 +45,7 @@ def test_a_backtest_scores_once_for_its_metrics_and_its_result(spark, data_dir):
         models.retrain_and_promote,
         forecasts.recursive_model_forecast,
         publishing.publish_predictions,
+        modelling.train_and_evaluate,
     ],
 )
 def test_fits_read_their_rows_from_plain_columns(spark, data_dir, monkeypatch, query):
