@@ -27,7 +27,7 @@ from candlemill.operators.metrics import regression_metrics
 from candlemill.sources import folders
 from candlemill.sources.files import scan_parquet, write_json, write_json_parts, write_parquet
 from candlemill.sources.literals import small_table
-from candlemill.sources.scratch import scratch_table
+from candlemill.sources.scratch import numeric_table
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def train_model(
     """
     export = read_export(spark, feature_dir, infer_types)
     inputs = select_features(export, inputs)
-    features = scratch_table(export, "features") if parsed is None else parsed
+    features = numeric_table(export, "features") if parsed is None else parsed
     evaluation = train_and_evaluate(features, cutoff, algorithm, settings, inputs)
     if model_dir is not None:
         save_model(spark, evaluation.model, model_dir, evaluation.metrics)

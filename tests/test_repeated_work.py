@@ -46,6 +46,7 @@ def test_a_backtest_scores_once_for_its_metrics_and_its_result(spark, data_dir):
         forecasts.recursive_model_forecast,
         publishing.publish_predictions,
         modelling.train_and_evaluate,
+        models.train_boosted_trees,
     ],
 )
 def test_fits_read_their_rows_from_plain_columns(spark, data_dir, monkeypatch, query):
