@@ -94,3 +94,14 @@ def test_a_comparison_scores_once_for_its_metrics_and_its_result(spark, data_dir
     scored = models.compare_tree_models(spark, data_dir, settings=ONE_TREE)
     assert scored.count() == 3 * 2 * 70
     assert not applies_a_model(scored)
+
+
+def test_forecasts_and_series_share_one_reading_of_the_history(spark, data_dir, monkeypatch):
+    def noting_files(history, starts, *arguments):
+        read.append(history.inputFiles() + starts.inputFiles())
+        publish_paths(history, starts, *arguments)
+
+    read, publish_paths = [], publishing.publishing._publish_paths
+    monkeypatch.setattr(publishing.publishing, "_publish_paths", noting_files)
+    assert publishing.publish_forecasts(spark, data_dir, settings=ONE_TREE).count() == 2 * 10
+    assert read == [[]]
