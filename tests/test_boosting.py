@@ -85,6 +85,11 @@ def test_histograms_equal_those_added_up_row_by_row(depth, bins):
     np.testing.assert_allclose(totals, expected[:, nodes], rtol=0, atol=1e-12)
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(500_000, 5), (10**8, 12), (10**9, 108)])
+def test_a_pass_takes_few_waves_of_bounded_tasks(count, tasks):
+    assert boosting._task_count(count, cores=12) == tasks
+
+
 def test_a_constant_close_gets_no_split_and_nothing_stays_cached(
     spark, rows, count_as_large, monkeypatch
 ):

@@ -84,6 +84,10 @@ def test_the_latest_bar_takes_one_shuffle(spark, tables, plan_of):
     assert nodes(plan_of(store.latest_bar(spark, tables)), "Exchange") == 1
 
 
+def test_stored_date_text_is_checked_once(spark, tables, plan_of):
+    assert plan_of(Inputs(spark, tables).bars()).count("RLIKE") == 1
+
+
 def test_unused_values_are_not_read(spark, tables, plan_of):
     plan = plan_of(features.zero_fill_impact(spark, tables))
     assert "ReadSchema: struct<bar_id:bigint,symbol:string,date:string,close:double>" in plan

@@ -105,3 +105,14 @@ def test_forecasts_and_series_share_one_reading_of_the_history(spark, data_dir,
     monkeypatch.setattr(publishing.publishing, "_publish_paths", noting_files)
     assert publishing.publish_forecasts(spark, data_dir, settings=ONE_TREE).count() == 2 * 10
     assert read == [[]]
+
+
+def test_warm_up_rows_are_not_stored_for_a_saved_model(spark, data_dir, monkeypatch):
+    def noting_rows(train, *arguments):
+        stored.append(train.count())
+        return training_set(train, *arguments)
+
+    stored, training_set = [], trees.training_set
+    monkeypatch.setattr(trees, "training_set", noting_rows)
+    models.saved_model_dir(spark, data_dir, CUTOFF, ONE_TREE)
+    assert stored == [2 * 26]

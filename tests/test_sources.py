@@ -9,7 +9,7 @@ from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.scratch import scratch_folder, shared_folder
 from candlemill.sources.tables import scan_quotes
 from candlemill.sources.versions import FULL, VersionedFolder
-from tests.support.spark import INF, NAN, day, feed, frame, tuples
+from tests.support.spark import INF, NAN, day, feed, frame, settings, tuples
 from tests.support.sql import assert_same_rows
 
 PAIRS = "key string, value double"
@@ -67,6 +67,29 @@ def test_a_plain_folder_is_read_whatever_the_layout_of_its_files(spark, folder):
     assert files.scan_json(spark, folder("plain/in dented"), PAIRS, multi_line=True).count() == 2
 
 
+def test_layouts_of_split_files_are_found_without_sorting_their_lines(spark, tmp_path, monkeypatch):
+    def noting_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    (tmp_path / "indented").write_text("\n" * 300 + "[\n" + '{"key": "a"},\n' * 99 + "{}\n]\n")
+    (tmp_path / "lines").write_text('[{"key": "b"}]\n' * 50)
+    plans, collect = [], type(spark.range(0)).collect
+    monkeypatch.setattr(type(spark.range(0)), "collect", noting_plan)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        assert files.scan_json(spark, str(tmp_path), PAIRS).count() == 150
+    assert plans and not any("Sort" in plan for plan in plans)
+
+
+# Damaged files, made up for the test.
+@pytest.mark.parametrize("body", ["<html>", "null", '7\n[\n{"key": "b"}\n]'])
+def test_a_damaged_file_among_indented_ones_fails_the_read(spark, tmp_path, body):
+    (tmp_path / "indented").write_text('[\n{"key": "a"}\n]')
+    (tmp_path / "damaged").write_text(body)
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        files.scan_json(spark, str(tmp_path), PAIRS).collect()
+
+
 def test_quotes_can_be_read_for_some_symbols_from_a_day_on(spark, folder):
     rows = [("A", "2024-01-01 23:59", 1.0), ("A", "2024-01-02", 2.0), ("B", "2024-01-02", 3.0)]
     feed(spark, rows).write.parquet(folder("quotes"))
